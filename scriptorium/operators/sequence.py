@@ -49,7 +49,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: st
     return joined.select(*[left[c] for c in left.columns], *[renamed[c] for c in keep])
 
 
-def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,
                   name: str = "ordinal", running: dict[str, Column] | None = None) -> DataFrame:
     """Add ``name``, the 1-based position of each row within its key in ``order``.
 
@@ -113,5 +113,5 @@ def dense_positions(df: DataFrame, keys: Sequence[str], tie: str, bucket_seconds
     values of its key (equal values share it, no gaps)."""
     keys = list(keys)
     distinct = df.select(*keys, tie).distinct()
-    ranked = number_within(distinct, keys, [F.col(tie)], time_bucket(tie, bucket_seconds), name=name)
+    ranked = number_within(distinct, keys, [tie], time_bucket(tie, bucket_seconds), name=name)
     return join_on_keys(df, ranked, keys + [tie], keep=[name])
