@@ -18,10 +18,16 @@ from ..session import checkpoint_dir
 
 
 def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_id",
-                    parent_col: str = "parent_id", max_depth: int = 50) -> DataFrame:
+                    parent_col: str = "parent_id", max_depth: int = 50,
+                    stop_when_settled: bool = False) -> DataFrame:
     """Map every node reachable from a root (a node whose parent is NULL) to that
     root and its depth (1 for the root).  Nodes deeper than ``max_depth``, in
-    cycles or under a missing parent are left out."""
+    cycles or under a missing parent are left out.
+
+    With ``stop_when_settled`` (for inputs known to have no cycles) the rounds
+    stop as soon as every node has reached its root, so a generous
+    ``max_depth`` costs nothing; one small existence check runs per round.
+    """
     n = nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("parent"))
     known = n.select(F.col("node").alias("_known"))
     roots = n.where(F.col("parent").isNull()).select(
@@ -41,6 +47,8 @@ def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_
             (state["done"] | nxt["_done"]).alias("done"))
         if can_checkpoint:
             state = state.checkpoint(eager=True)
+        if stop_when_settled and not state.where(~F.col("done")).limit(1).collect():
+            break
     return state.where(F.col("done") & (F.col("hops") < max_depth)).select(
         F.col("node").alias(id_col), F.col("up").alias("root_id"),
         (F.col("hops") + 1).cast("int").alias("depth"))
