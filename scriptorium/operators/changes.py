@@ -21,12 +21,11 @@ def append_with_identity(target: DataFrame, rows: DataFrame, id_col: str, order:
     in ``order`` (1, 2, ...).  Returns (appended rows with ``new_id``, new table).
 
     Positions come from chunked numbering, so no single task sees the batch;
-    the greatest id is a one-row aggregate broadcast to every task.
+    the greatest id is a scalar subquery computed once and shared by every task.
     """
-    top = target.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
+    top = target.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     numbered = number_within(rows, [], order, bucket, name="_pos")
-    appended = numbered.crossJoin(F.broadcast(top)) \
-        .withColumn("new_id", (F.col("_top") + F.col("_pos")).cast("bigint")).drop("_top", "_pos")
+    appended = numbered.withColumn("new_id", (top + F.col("_pos")).cast("bigint")).drop("_pos")
     return appended, target
 
 
@@ -37,10 +36,9 @@ def insert_if_absent(table: DataFrame, candidates: DataFrame, key: str, table_ke
     key order."""
     present = table.select(table_key.alias("_k")).distinct()
     absent = candidates.select(key).distinct().join(present, F.col(key) == F.col("_k"), "left_anti")
-    top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
+    top = table.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     ranked = number_within(absent, [], [key], bucket, name="_rank")
-    return ranked.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("_rank")).cast("bigint").alias(id_col), key)
+    return ranked.select((top + F.col("_rank")).cast("bigint").alias(id_col), key)
 
 
 def soft_delete(table: DataFrame, keys: DataFrame, key: str, flag: str = "is_deleted"

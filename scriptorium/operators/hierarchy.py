@@ -3,7 +3,8 @@
 Each round joins the node table with itself so that every node's pointer
 jumps to its pointer's pointer: the distance covered doubles per round, so
 ``ceil(log2(max_depth))`` distributed joins replace ``max_depth`` recursive
-steps.  Every round's result is checkpointed to the shared checkpoint folder,
+steps.  Nodes that have reached their root are carried past the join, so a
+large tree does not send all its settled nodes to its root's key every round.  Every round's result is checkpointed to the shared checkpoint folder,
 which keeps the plan from doubling with each round.
 """
 
@@ -40,11 +41,11 @@ def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_
     for _ in range(math.ceil(math.log2(max(max_depth, 2)))):
         nxt = state.select(F.col("node").alias("_n"), F.col("up").alias("_up"),
                            F.col("hops").alias("_hops"), F.col("done").alias("_done"))
-        state = state.join(nxt, state["up"] == nxt["_n"], "inner").select(
-            state["node"],
-            F.when(state["done"], state["up"]).otherwise(nxt["_up"]).alias("up"),
-            F.when(state["done"], state["hops"]).otherwise(state["hops"] + nxt["_hops"]).alias("hops"),
-            (state["done"] | nxt["_done"]).alias("done"))
+        todo = state.where(~F.col("done"))
+        jumped = todo.join(nxt, todo["up"] == nxt["_n"], "inner").select(
+            todo["node"], nxt["_up"].alias("up"), (todo["hops"] + nxt["_hops"]).alias("hops"),
+            nxt["_done"].alias("done"))
+        state = state.where(F.col("done")).unionByName(jumped)
         if can_checkpoint:
             state = state.checkpoint(eager=True)
         if stop_when_settled and not state.where(~F.col("done")).limit(1).collect():

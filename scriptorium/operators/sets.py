@@ -51,10 +51,10 @@ def difference_report(reference: DataFrame, others: dict[str, DataFrame], name:
     rows it has that ``reference`` lacks (both directions, distinct rows)."""
     parts = []
     for label, df in others.items():
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).crossJoin(
-            except_distinct(reference, df).agg(F.count(F.lit(1)).alias("missing"))).crossJoin(
-            except_distinct(df, reference).agg(F.count(F.lit(1)).alias("extra")))
-            .select(F.lit(label).alias(name), "row_count", "missing", "extra"))
+        missing = except_distinct(reference, df).agg(F.count(F.lit(1))).scalar()
+        extra = except_distinct(df, reference).agg(F.count(F.lit(1))).scalar()
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(label).alias(name), "row_count", missing.alias("missing"), extra.alias("extra")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

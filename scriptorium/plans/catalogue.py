@@ -83,7 +83,7 @@ def paginate_quotes(spark: SparkSession, root: str, page: int = 3, size: int = 2
     or size gives no rows.
 
     The page is a top-k (offset + size rows held per task), and the total is a
-    separate partial aggregate joined by broadcast of its single row.
+    separate partial aggregate read as a scalar subquery.
     """
     q = live_quotes(spark, root)
     schema = "position bigint, quote_id bigint, author string, text string, total bigint"
@@ -92,9 +92,9 @@ def paginate_quotes(spark: SparkSession, root: str, page: int = 3, size: int = 2
     first = (page - 1) * size + 1
     top = q.select("quote_id", "author", "text").orderBy("quote_id").limit(page * size)
     numbered = top.withColumn("position", F.row_number().over(W.orderBy("quote_id")).cast("bigint"))
-    total = q.agg(F.count(F.lit(1)).alias("total"))
-    return numbered.where(F.col("position") >= first).crossJoin(F.broadcast(total)) \
-        .select("position", "quote_id", "author", "text", "total")
+    total = q.agg(F.count(F.lit(1))).scalar()
+    return numbered.where(F.col("position") >= first) \
+        .select("position", "quote_id", "author", "text", total.alias("total"))
 
 
 PAGINATE_QUOTES_SQL = """

@@ -240,9 +240,9 @@ def null_key_contrast(spark: SparkSession, root: str) -> DataFrame:
     b = read_table(spark, root, "authors").select("full_name", "birth_year")
     cols = ["full_name", "birth_year"]
     ex = sets.except_distinct(a, b).agg(F.count(F.lit(1)).alias("except_rows"))
-    anti = sets.anti_join(a, b, cols, null_safe=False).agg(F.count(F.lit(1)).alias("anti_rows"))
-    safe = sets.anti_join(a, b, cols, null_safe=True).agg(F.count(F.lit(1)).alias("null_safe_anti_rows"))
-    return ex.crossJoin(anti).crossJoin(safe)
+    anti = sets.anti_join(a, b, cols, null_safe=False).agg(F.count(F.lit(1))).scalar()
+    safe = sets.anti_join(a, b, cols, null_safe=True).agg(F.count(F.lit(1))).scalar()
+    return ex.select("except_rows", anti.alias("anti_rows"), safe.alias("null_safe_anti_rows"))
 
 
 NULL_KEY_CONTRAST_SQL = """
