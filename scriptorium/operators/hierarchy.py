@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder.  The rows are kept in
+    memory while the checkpoint is written, so they are computed once rather
+    than once for the checkpoint job and again for the file write."""
+    df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_id",
                     parent_col: str = "parent_id", max_depth: int = 50,
                     stop_when_settled: bool = False) -> DataFrame:
@@ -47,7 +57,7 @@ def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_
             nxt["_done"].alias("done"))
         state = state.where(F.col("done")).unionByName(jumped)
         if can_checkpoint:
-            state = state.checkpoint(eager=True)
+            state = cut_lineage(state)
         if stop_when_settled and not state.where(~F.col("done")).limit(1).collect():
             break
     return state.where(F.col("done") & (F.col("hops") < max_depth)).select(
