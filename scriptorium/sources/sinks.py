@@ -37,6 +37,19 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     return path
 
 
+def stage(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under ``root`` and read it back.
+
+    Used where several outputs derive from one expensive computation (JSON
+    parsing, an ordered fold): the work runs once, and the outputs read the
+    staged columns they need.  The written table also cuts the lineage, so a
+    lost executor recomputes from the staged files, not from the raw input.
+    """
+    path = f"{root.rstrip('/')}/_staged-{name}-{uuid.uuid4().hex[:12]}"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write every table under one new version of ``root``, then mark it published.
