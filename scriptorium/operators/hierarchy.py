@@ -48,6 +48,9 @@ def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_
         .select("node", F.col("parent").alias("up"), F.lit(1).alias("hops"), F.lit(False).alias("done"))
     state = roots.union(inner)
     can_checkpoint = checkpoint_dir(spark) is not None
+    # A union adds the partitions of its inputs; merging them back keeps the
+    # count steady instead of doubling with every round.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for _ in range(math.ceil(math.log2(max(max_depth, 2)))):
         nxt = state.select(F.col("node").alias("_n"), F.col("up").alias("_up"),
                            F.col("hops").alias("_hops"), F.col("done").alias("_done"))
@@ -55,7 +58,7 @@ def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_
         jumped = todo.join(nxt, todo["up"] == nxt["_n"], "inner").select(
             todo["node"], nxt["_up"].alias("up"), (todo["hops"] + nxt["_hops"]).alias("hops"),
             nxt["_done"].alias("done"))
-        state = state.where(F.col("done")).unionByName(jumped)
+        state = state.where(F.col("done")).unionByName(jumped).coalesce(parts)
         if can_checkpoint:
             state = cut_lineage(state)
         if stop_when_settled and not state.where(~F.col("done")).limit(1).collect():
