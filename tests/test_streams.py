@@ -23,3 +23,40 @@ def test_stream_session_reuse_equals_batch(spark, tmp_path):
     replayed = sessions.replay_sessions(spark, root, out=str(tmp_path / "b"))
     want = {r.seq for r in replayed.where("outcome = 'reused'").collect()}
     assert got == want and want
+
+
+def test_repeat_flags_across_micro_batches(spark, tmp_path):
+    """Made-up requests in three arrival files: a padded name that registers
+    its trimmed spelling, a later exact repeat, a repeat inside one file, a
+    reject and a tie on time broken by request id.  Flags are checked against
+    a brute-force model of 'an earlier accepted request's trimmed name equals
+    this raw name'."""
+    import datetime as dt
+    import json
+
+    from scriptorium.streaming import orders as orders_stream
+
+    t = dt.datetime(2026, 3, 1)
+
+    def body(name):
+        return json.dumps({"customerName": name, "items": [{"sku": "A", "unitPrice": 1.0, "quantity": 1}]})
+
+    files = [
+        [(1, t, body("  Ada ")), (2, t + dt.timedelta(seconds=1), body("Bob")), (3, t, None)],
+        [(4, t + dt.timedelta(minutes=1), body("Ada")), (5, t + dt.timedelta(minutes=2), body("Bob")),
+         (6, t + dt.timedelta(minutes=2), body("Cy")), (7, t + dt.timedelta(minutes=2), body("Cy"))],
+        [(8, t + dt.timedelta(minutes=3), body("  Ada ")), (9, t + dt.timedelta(minutes=4), body(" "))],
+    ]
+    src = tmp_path / "arrivals"
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, body string") \
+            .coalesce(1).write.parquet(str(src / f"arrival-{i:05d}"))
+    orders_stream.start(spark, str(src), str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = {r.request_id: r.review_required for r in orders_stream.results(spark, str(tmp_path / "out")).collect()}
+
+    accepted = [(rid, ts, json.loads(b)["customerName"]) for f in files for rid, ts, b in f
+                if b is not None and json.loads(b)["customerName"].strip()]
+    want = {rid: any((ts2, r2) < (ts, rid) and n2.strip() == n for r2, ts2, n2 in accepted)
+            for rid, ts, n in accepted}
+    assert got == want
+    assert want == {1: False, 2: False, 4: True, 5: True, 6: False, 7: True, 8: False}
