@@ -106,17 +106,29 @@ TOKEN_COLUMNS = ["token_hash", "family_id", "user_id", "expires_at", "revoked_at
 
 
 class TokenStore:
-    """Tokens of one family group: hash -> [family, user, expires, revoked, replaced_by]."""
+    """Tokens of one family group: hash -> [family, user, expires, revoked, replaced_by].
+
+    ``live`` indexes the tokens of each family that were unrevoked when stored,
+    so revoking a family on reuse touches that family's tokens once, not the
+    whole store on every reuse.
+    """
 
     def __init__(self, ttl: dt.timedelta):
         self.ttl = ttl
         self.tokens: dict[str, list] = {}
+        self.live: dict[str, set[str]] = {}
+
+    def load(self, token_hash, family, user, expires, revoked, replaced_by) -> None:
+        """Store one token (a new one, or one restored from saved state)."""
+        self.tokens[token_hash] = [family, user, expires, revoked, replaced_by]
+        if revoked is None and family is not None:
+            self.live.setdefault(family, set()).add(token_hash)
 
     def apply(self, op: str, ts, family, user, token_hash, new_hash) -> tuple[str, object]:
         """Apply one event; returns (outcome, family of the token concerned)."""
         if op == "login":
             if new_hash is not None:
-                self.tokens[new_hash] = [family, user, ts + self.ttl, None, None]
+                self.load(new_hash, family, user, ts + self.ttl, None, None)
             return "issued", family
         stored = self.tokens.get(token_hash) if token_hash is not None else None
         if stored is None:
@@ -127,16 +139,18 @@ class TokenStore:
                 stored[3] = ts
             return "logged_out", fam
         if stored[3] is not None:
-            for tok in self.tokens.values():
-                if tok[0] == fam and fam is not None and tok[3] is None:
-                    tok[3] = ts
+            if fam is not None:
+                for h in self.live.pop(fam, ()):
+                    tok = self.tokens.get(h)
+                    if tok is not None and tok[0] == fam and tok[3] is None:
+                        tok[3] = ts
             return "reused", fam
         if stored[2] <= ts:
             return "expired", fam
         stored[3] = ts
         stored[4] = new_hash
         if new_hash is not None:
-            self.tokens[new_hash] = [fam, stored[1], ts + self.ttl, None, None]
+            self.load(new_hash, fam, stored[1], ts + self.ttl, None, None)
         return "rotated", fam
 
     def rows(self):

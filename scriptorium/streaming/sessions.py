@@ -48,7 +48,7 @@ def _fold(ttl: dt.timedelta, retention: dt.timedelta):
         if state.exists:
             tokens, buf, last = state.get
             for t in tokens or []:
-                store.tokens[t[0]] = [t[1], t[2], _dt(t[3]), _dt(t[4]), t[5]]
+                store.load(t[0], t[1], t[2], _dt(t[3]), _dt(t[4]), t[5])
             buffer = [tuple(b) for b in (buf or [])]
         watermark_us = state.getCurrentWatermarkMs() * 1000
         if state.hasTimedOut and not buffer:

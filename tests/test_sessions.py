@@ -21,34 +21,37 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
-def model_sessions(rows):
+def model_step(store, ts, fam, user, op, h, new):
+    """One event of the brute-force replay on a store the caller keeps;
+    returns (outcome, family)."""
+    if op == "login":
+        if new is not None:
+            store[new] = {"fam": fam, "user": user, "exp": ts + dt.timedelta(days=7), "rev": None}
+        return "issued", fam
+    tok = store.get(h) if h is not None else None
+    if tok is None:
+        return "unknown", None
+    if op == "logout":
+        tok["rev"] = tok["rev"] or ts
+        return "logged_out", tok["fam"]
+    if tok["rev"] is not None:
+        for t in store.values():
+            if t["fam"] is not None and t["fam"] == tok["fam"] and t["rev"] is None:
+                t["rev"] = ts
+        return "reused", tok["fam"]
+    if tok["exp"] <= ts:
+        return "expired", tok["fam"]
+    tok["rev"] = ts
+    if new is not None:
+        store[new] = {"fam": tok["fam"], "user": tok["user"], "exp": ts + dt.timedelta(days=7), "rev": None}
+    return "rotated", tok["fam"]
+
+
+def model_sessions(rows, store=None):
     """Brute-force replay over the whole log with one global store."""
-    store, out = {}, {}
-    for seq, ts, fam, user, op, h, new in sorted(rows, key=lambda r: (r[1], r[0])):
-        if op == "login":
-            if new is not None:
-                store[new] = {"fam": fam, "user": user, "exp": ts + dt.timedelta(days=7), "rev": None}
-            out[seq] = ("issued", fam)
-            continue
-        tok = store.get(h) if h is not None else None
-        if tok is None:
-            out[seq] = ("unknown", None)
-        elif op == "logout":
-            tok["rev"] = tok["rev"] or ts
-            out[seq] = ("logged_out", tok["fam"])
-        elif tok["rev"] is not None:
-            for t in store.values():
-                if t["fam"] is not None and t["fam"] == tok["fam"] and t["rev"] is None:
-                    t["rev"] = ts
-            out[seq] = ("reused", tok["fam"])
-        elif tok["exp"] <= ts:
-            out[seq] = ("expired", tok["fam"])
-        else:
-            tok["rev"] = ts
-            if new is not None:
-                store[new] = {"fam": tok["fam"], "user": tok["user"], "exp": ts + dt.timedelta(days=7), "rev": None}
-            out[seq] = ("rotated", tok["fam"])
-    return out
+    store = {} if store is None else store
+    return {seq: model_step(store, ts, fam, user, op, h, new)
+            for seq, ts, fam, user, op, h, new in sorted(rows, key=lambda r: (r[1], r[0]))}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -113,3 +116,32 @@ def test_small_cap(spark, tmp_path):
     got = {r.seq: r.outcome for r in replay_membership(coll, items, cmds, cap=2).where("kind = 'outcome'").collect()}
     assert got == {1: "added", 2: "full", 3: "full", 4: "not_member", 5: "removed", 6: "added",
                    7: "unknown_collection"}
+
+
+def test_token_store_matches_model_on_random_logs():
+    """Made-up session logs over a few hashes and families, so that tokens are
+    reused, re-issued under another family, expire and are logged out; the
+    store's outcomes and final revocation times must equal the brute-force
+    model's."""
+    import random
+
+    from scriptorium.operators.replay import TokenStore
+
+    rng = random.Random(7)
+    t0 = dt.datetime(2026, 1, 1)
+    for _ in range(300):
+        rows = []
+        for seq in range(rng.randint(1, 40)):
+            op = rng.choice(["login", "refresh", "refresh", "logout"])
+            ts = t0 + dt.timedelta(days=rng.randint(0, 20), seconds=rng.randint(0, 3))
+            h = None if op == "login" else rng.choice(["h0", "h1", "h2", "h3", "h4", None])
+            new = None if op == "logout" else rng.choice(["h0", "h1", "h2", "h3", "h4"])
+            rows.append((seq, ts, rng.choice(["f1", "f2", None]), 1, op, h, new))
+        ref = {}
+        want = model_sessions(rows, ref)
+        store, got = TokenStore(dt.timedelta(days=7)), {}
+        for seq, ts, fam, user, op, h, new in sorted(rows, key=lambda r: (r[1], r[0])):
+            got[seq] = store.apply(op, ts, fam, user, h, new)
+        assert got == want
+        assert {k: v[3] for k, v in store.tokens.items()} == {k: v["rev"] for k, v in ref.items()}
+
