@@ -1,7 +1,8 @@
 """The streaming jobs run over a stored log replayed as arriving files.
 
-Each job stages the log in arrival order as several files, runs its stream
-over the first part, stops, stages the rest (with an end-of-log marker that
+Each job cuts the log, in arrival order, into slices of bounded size (written
+once, in parallel), releases the first half as arriving files, runs its stream
+over them, stops, releases the rest (with an end-of-log marker that
 moves the watermark past the last event), restarts from the same checkpoint
 and returns everything the stream produced.  The answer equals the batch twin.
 """
@@ -20,16 +21,14 @@ from ..streaming import membership as membership_stream
 from ..streaming import orders as orders_stream
 from ..streaming import sessions as sessions_stream
 
-FILES = 4
-
-
 def _replay(spark: SparkSession, df: DataFrame, order: list[str], ts_col: str, base: str, run,
             marker_after: dt.timedelta | None, schema: str | None = None) -> None:
     src = f"{base}/arrivals"
-    first = FILES // 2
-    arrivals.stage_arrivals(df, order, ts_col, src, FILES, 0, first)
+    sliced, files = arrivals.slice_log(df, order, ts_col, f"{base}/slices")
+    first = files // 2
+    arrivals.release(sliced, src, 0, first)
     run(src)
-    arrivals.stage_arrivals(df, order, ts_col, src, FILES, first, FILES)
+    arrivals.release(sliced, src, first, files)
     if marker_after is not None:
         newest = df.agg(F.max(ts_col)).first()[0]
         for i in range(2):

@@ -1,14 +1,19 @@
 """Replaying a stored log as a stream of arriving files.
 
-A file stream source reads files in the order they appear.  ``stage_arrivals``
-writes a stored log as ``files`` files in arrival order, so a stream over the
-folder sees the log arrive in that order; ``end_of_log`` appends a marker row
-whose only purpose is to move the event-time watermark past the last event, so
-that buffered state is released when a finite log ends.
+A file stream source reads files in the order they appear.  ``slice_log``
+numbers a stored log in arrival order and writes it once, cut into slices of
+at most ``rows_per_file`` rows, one folder per slice, in a single parallel job.
+``release`` then copies slices, in order, into the folder a stream watches:
+each copy reads only its own slice's folder and writes one file, so a stream
+over the folder sees the log arrive in order, one file per micro-batch, and
+no task ever holds more than one slice.  ``end_of_log`` appends a marker row
+whose only purpose is to move the event-time watermark past the last event,
+so that buffered state is released when a finite log ends.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +22,26 @@ from pyspark.sql import functions as F
 from ..operators.sequence import number_within, time_bucket
 
 
-def stage_arrivals(df: DataFrame, order: Sequence[str], ts_col: str, folder: str, files: int,
-                   start: int = 0, stop: int | None = None) -> int:
-    """Write rows of ``df`` in ``order`` as numbered files ``start`` to ``stop``
-    (exclusive) of ``files`` equal slices under ``folder``.  Returns the number
-    of slices written."""
+def slice_log(df: DataFrame, order: Sequence[str], ts_col: str, folder: str, rows_per_file: int = 1_000_000,
+              min_files: int = 4) -> tuple[DataFrame, int]:
+    """Write ``df`` in ``order`` under ``folder`` as numbered slices of equal
+    size: at least ``min_files`` and at most ``rows_per_file`` rows each.
+    Returns the sliced log and the number of slices."""
     n = df.count()
+    files = max(min_files, math.ceil(n / rows_per_file))
     numbered = number_within(df, [], list(order), time_bucket(ts_col, 3600), name="_pos")
     sliced = numbered.withColumn("_slice", ((F.col("_pos") - 1) * files / F.greatest(F.lit(n), F.lit(1)))
-                                 .cast("int"))
-    stop = files if stop is None else stop
+                                 .cast("int")).drop("_pos")
+    sliced.repartition("_slice").write.mode("errorifexists").partitionBy("_slice").parquet(folder)
+    return df.sparkSession.read.parquet(folder), files
+
+
+def release(sliced: DataFrame, folder: str, start: int, stop: int) -> int:
+    """Copy slices ``start`` to ``stop`` (exclusive), in order, into ``folder``
+    as one file each.  Returns the number of slices released."""
     for i in range(start, stop):
-        part = sliced.where(F.col("_slice") == i).drop("_pos", "_slice")
-        part.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/arrival-{i:05d}")
+        part = sliced.where(F.col("_slice") == i).drop("_slice")
+        part.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/arrival-{i:06d}")
     return stop - start
 
 
