@@ -46,10 +46,12 @@ def write_covering(df: DataFrame, keys: Sequence[str], include: Sequence[str], p
 def write_partitioned(df: DataFrame, key: str, path: str) -> str:
     """Write one folder per value of ``key`` (NULL gets its own folder).
 
-    Rows are first clustered by the key so that each value is written by few
-    tasks, giving few files per folder.
+    Rows are rebalanced by the key before the write: adaptive execution groups
+    each value's rows into few tasks (few files per folder) but splits a value
+    holding a large share of the rows over several tasks, so a hot value is
+    never written by a single task.
     """
-    df.repartition(key).write.mode("errorifexists").partitionBy(key).parquet(path)
+    df.hint("rebalance", key).write.mode("errorifexists").partitionBy(key).parquet(path)
     return path
 
 

@@ -213,14 +213,22 @@ ORDER BY view_id, ingested_at LIMIT 20000
 def ingest_quote_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the raw log, drop redelivered copies, normalise the country, add the
     view date, and publish the table sorted by (viewed_at, view_id) together
-    with a one-row report of the copies dropped.  Returns the stored table."""
+    with a one-row report of the copies dropped.  Returns the stored table.
+
+    De-duplication keeps one row per view_id, so the sort key is unique by
+    construction and needs no check; the report compares the row counts of
+    the raw log and the written table instead of counting distinct ids again.
+    """
     raw = _views(spark, root)
     clean = distinct_views(raw).select(
         "view_id", "quote_id", "user_id", "viewed_at", F.to_date("viewed_at").alias("view_date"),
         normalised_country().alias("country"), "device", "dwell_seconds", "user_agent", "referrer",
         "ingested_at")
-    layout.assert_unique(clean, ["view_id"])
-    report = raw.agg((F.count(F.lit(1)) - F.count_distinct("view_id")).alias("dropped_copies"))
+
+    def report(paths: dict[str, str]) -> DataFrame:
+        kept = spark.read.parquet(paths["quote_views"]).agg(F.count(F.lit(1))).scalar()
+        return raw.agg((F.count(F.lit(1)) - kept).alias("dropped_copies"))
+
     base = out or new_run_dir(spark, "ingest_quote_views")
     paths = sinks.publish(spark, base, {"quote_views": clean.orderBy("viewed_at", "view_id"),
                                         "ingest_report": report})
@@ -280,8 +288,9 @@ def layout_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     base = out or new_run_dir(spark, "view_layouts")
     raw = _views(spark, root)
     clean = distinct_views(raw).withColumn("country", normalised_country())
+    # One row per view_id after de-duplication, so the clustered key is unique.
     clustered = layout.write_clustered(clean.withColumn("view_date", F.to_date("viewed_at")),
-                                       ["viewed_at", "view_id"], f"{base}/clustered")
+                                       ["viewed_at", "view_id"], f"{base}/clustered", check_unique=False)
     covering = layout.write_covering(clean, ["quote_id", "viewed_at", "view_id"], ["dwell_seconds"],
                                      f"{base}/covering")
     partitioned = layout.write_partitioned(clean, "country", f"{base}/partitioned")

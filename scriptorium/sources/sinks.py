@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,15 +51,19 @@ def stage(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+def publish(spark: SparkSession, root: str,
+            tables: dict[str, DataFrame | Callable[[dict[str, str]], DataFrame]],
             partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write every table under one new version of ``root``, then mark it published.
 
-    Returns the folder of each table.
+    A table may be given as a function of the folders written before it (for
+    a summary read from a table just written).  Returns the folder of each table.
     """
     version = f"{root.rstrip('/')}/{_new_version()}"
-    paths = {}
+    paths: dict[str, str] = {}
     for name, df in tables.items():
+        if callable(df):
+            df = df(dict(paths))
         paths[name] = write_table(df, f"{version}/{name}", partition_by=(partition_by or {}).get(name))
     fs, marker = _fs(spark, f"{version}/{MARKER}")
     out = fs.create(marker, False)
