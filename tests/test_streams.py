@@ -1,17 +1,21 @@
+import pytest
+
 from scriptorium.plans import orders, sessions, streams
 
 from .conftest import data_dir, rows_of_spark
 
 
-def test_stream_orders_equals_batch(spark, tmp_path):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_orders_equals_batch(spark, folder, tmp_path):
+    root = data_dir(folder)
     got = streams.stream_orders(spark, root, out=str(tmp_path / "o"))
     want = orders.price_orders(spark, root, out=str(tmp_path / "b")).select(*got.columns)
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_stream_membership_equals_batch(spark, tmp_path):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_membership_equals_batch(spark, folder, tmp_path):
+    root = data_dir(folder)
     got = streams.stream_membership(spark, root, out=str(tmp_path / "m"))
     want = sessions.replay_membership(spark, root, out=str(tmp_path / "b"))
     assert rows_of_spark(got) == rows_of_spark(want)
