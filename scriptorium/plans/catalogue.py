@@ -73,30 +73,50 @@ FROM quotes WHERE NOT is_deleted GROUP BY author
 """
 
 
-class PageError(ValueError):
-    """Raised for a page below 1 or a size outside 1-100."""
-
-
-def paginate_quotes(spark: SparkSession, root: str, page: int = 3, size: int = 25) -> DataFrame:
+def paginate_quotes(spark: SparkSession, root: str, page: int = 3, size: int = 25,
+                    top_k_rows: int = 100_000, block: int = 65_536) -> DataFrame:
     """One page of live quotes in id order, each row with its position and the
     total number of live quotes.  A page past the end is empty; an invalid page
-    or size gives no rows.
-
-    The page is a top-k (offset + size rows held per task), and the total is a
-    separate partial aggregate read as a scalar subquery.
+    or size gives no rows.  The total is a partial aggregate read as a scalar
+    subquery.
+
+    A page ending within the first ``top_k_rows`` rows is a top-k: every task
+    keeps at most ``page * size`` rows.  A deeper page would make every task,
+    and the final merge, hold all rows before it, so instead live quotes are
+    counted per block of ``block`` consecutive ids, each block gets the count
+    of the blocks before it, and only the blocks the page overlaps (at most
+    ``size + 1`` of them, so their broadcast is bounded) are read and numbered.
     """
     q = live_quotes(spark, root)
     schema = "position bigint, quote_id bigint, author string, text string, total bigint"
     if page < 1 or not 1 <= size <= 100:
         return spark.createDataFrame([], schema)
-    first = (page - 1) * size + 1
-    top = q.select("quote_id", "author", "text").orderBy("quote_id").limit(page * size)
-    numbered = top.withColumn("position", F.row_number().over(W.orderBy("quote_id")).cast("bigint"))
+    first, last = (page - 1) * size + 1, page * size
     total = q.agg(F.count(F.lit(1))).scalar()
-    return numbered.where(F.col("position") >= first) \
+    if last <= top_k_rows:
+        top = q.select("quote_id", "author", "text").orderBy("quote_id").limit(last)
+        numbered = top.withColumn("position", F.row_number().over(W.orderBy("quote_id")).cast("bigint"))
+    else:
+        numbered = _deep_page(q, first, last, block)
+    return numbered.where(F.col("position").between(first, last)) \
         .select("position", "quote_id", "author", "text", total.alias("total"))
 
 
+def _deep_page(q: DataFrame, first: int, last: int, block: int) -> DataFrame:
+    """Rows of ``q`` whose position in id order may fall in [first, last],
+    numbered exactly, reading only the id blocks that hold those positions.
+    The block table has one row per block, so its running count is small."""
+    blk = F.floor(F.col("quote_id") / F.lit(block))
+    counts = q.groupBy(blk.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(W.orderBy("_b").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select("_b", "_n", before.alias("_before"))
+    wanted = offsets.where((F.col("_before") < last) & (F.col("_before") + F.col("_n") >= first)) \
+        .select("_b", "_before")
+    rows = q.select("quote_id", "author", "text", blk.alias("_b")).join(F.broadcast(wanted), "_b")
+    local = F.row_number().over(W.partitionBy("_b").orderBy("quote_id"))
+    return rows.withColumn("position", (F.col("_before") + local).cast("bigint"))
+
+
 PAGINATE_QUOTES_SQL = """
 WITH live AS (SELECT quote_id, author, text FROM quotes WHERE NOT is_deleted),
 numbered AS (SELECT row_number() OVER (ORDER BY quote_id) AS position, * FROM live)
