@@ -23,7 +23,8 @@ def _utf16_sql(expr: str) -> str:
 
 def validate_collections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Check each collection: name present, trimmed name of 3-80 UTF-16 units,
-    owner present; publish accepted and rejected collections separately."""
+    owner present; publish accepted and rejected collections separately and
+    return the checks read back from them (the rules run once)."""
     c = read_table(spark, root, "quote_collections")
     name = trimmed_or_null("name")
     checked = c.select("collection_id", name.alias("name"), "owner_id", "created_at",
@@ -32,10 +33,13 @@ def validate_collections(spark: SparkSession, root: str, out: str | None = None)
                            ("name_length", (utf16_length(name) < NAME_MIN) | (utf16_length(name) > NAME_MAX)),
                            ("owner_required", is_blank("owner_id")),
                        ]).alias("error"))
-    sinks.publish(spark, out or new_run_dir(spark, "collection_checks"), {
+    paths = sinks.publish(spark, out or new_run_dir(spark, "collection_checks"), {
         "collections": checked.where(F.col("error").isNull()).drop("error"),
         "rejected_collections": checked.where(F.col("error").isNotNull())})
-    return checked.select("collection_id", "name", "error")
+    accepted = spark.read.parquet(paths["collections"]).select(
+        "collection_id", "name", F.lit(None).cast("string").alias("error"))
+    rejected = spark.read.parquet(paths["rejected_collections"]).select("collection_id", "name", "error")
+    return accepted.unionByName(rejected)
 
 
 _TRIM_NAME = f"regexp_replace(name, '^{WHITE_SQL}+|{WHITE_SQL}+$', '', 'g')"

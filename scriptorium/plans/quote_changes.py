@@ -47,10 +47,15 @@ def checked_quotes(quotes: DataFrame) -> DataFrame:
 
 def validate_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Check every stored quote and publish accepted rows and a quarantine of
-    rejected rows with their error."""
-    checked = checked_quotes(read_table(spark, root, "quotes"))
+    rejected rows with their error.
+
+    The rules trim and measure texts of up to thousands of characters, so the
+    checked rows are staged once and both tables and the result read them.
+    """
+    run = out or new_run_dir(spark, "quote_checks")
+    checked = sinks.stage(checked_quotes(read_table(spark, root, "quotes")), run, "checked")
     result = checked.select("quote_id", F.col("_author").alias("author"), F.col("_text").alias("text"), "error")
-    sinks.publish(spark, out or new_run_dir(spark, "quote_checks"), {
+    sinks.publish(spark, run, {
         "accepted_quotes": checked.where(F.col("error").isNull())
         .drop("author", "text", "error").withColumnRenamed("_author", "author").withColumnRenamed("_text", "text"),
         "rejected_quotes": checked.where(F.col("error").isNotNull()).drop("_author", "_text")})
