@@ -78,17 +78,21 @@ FROM quotes
 def append_quotes_with_identity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append the valid quotes, in (created_at, quote_id) order, to the live
     quotes with new ids above the greatest live id; write the new snapshot and
-    return new_id, source_id and trimmed author of each appended quote."""
+    return new_id, source_id and trimmed author of each appended quote.  The
+    numbered rows are staged once, so the snapshot and the report carry the
+    same ids without numbering twice."""
+    run = out or new_run_dir(spark, "quotes_snapshot")
     quotes = read_table(spark, root, "quotes")
     batch = checked_quotes(quotes).where(F.col("error").isNull())
     target = quotes.where(~F.col("is_deleted"))
     appended, _ = changes.append_with_identity(
         target, batch, "quote_id", ["created_at", "quote_id"], time_bucket("created_at", 60))
+    appended = sinks.stage(appended, run, "appended")
     new_rows = appended.select(
         F.col("new_id").alias("quote_id"), "author_id", F.col("_author").alias("author"), "category_id",
         F.col("_text").alias("text"), "created_at", F.lit(False).alias("is_deleted"), "owner_id",
         F.lit(0).cast("bigint").alias("like_count"))
-    sinks.publish(spark, out or new_run_dir(spark, "quotes_snapshot"), {"quotes": target.unionByName(new_rows)})
+    sinks.publish(spark, run, {"quotes": target.unionByName(new_rows)})
     return appended.select("new_id", F.col("quote_id").alias("source_id"), F.col("_author").alias("author"))
 
 
@@ -110,13 +114,15 @@ FROM ok
 def insert_missing_authors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Authors named on quotes (trimmed, non-blank) with no author of the same
     trimmed name, each inserted once with a new id in name order; the new
-    author snapshot is written and the inserted rows returned."""
+    author snapshot is written and the inserted rows returned (staged once,
+    so both carry the same ids)."""
+    run = out or new_run_dir(spark, "authors_snapshot")
     authors = read_table(spark, root, "authors")
     names = read_table(spark, root, "quotes").select(trimmed_or_null("author").alias("full_name")) \
         .where(F.col("full_name").isNotNull())
-    added = changes.insert_if_absent(authors, names, "full_name", trim_white("full_name"), "author_id",
-                                     F.substring("full_name", 1, 2))
-    sinks.publish(spark, out or new_run_dir(spark, "authors_snapshot"), {
+    added = sinks.stage(changes.insert_if_absent(authors, names, "full_name", trim_white("full_name"), "author_id",
+                                                 F.substring("full_name", 1, 2)), run, "added")
+    sinks.publish(spark, run, {
         "authors": authors.unionByName(added.withColumn("birth_year", F.lit(None).cast("int")))})
     return added
 
