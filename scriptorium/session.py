@@ -33,11 +33,18 @@ def build_session(app: str = "scriptorium", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    found = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the cluster names, if any.  A folder named
+    only in the session's ``spark.checkpoint.dir`` is applied to the context,
+    so that ``DataFrame.checkpoint`` writes there."""
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if found:
         return found
-    return spark.conf.get("spark.checkpoint.dir", None)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir()
+    return None
 
 
 def output_root(spark: SparkSession) -> str:
