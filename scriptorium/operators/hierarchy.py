@@ -4,8 +4,10 @@ Each round joins the node table with itself so that every node's pointer
 jumps to its pointer's pointer: the distance covered doubles per round, so
 ``ceil(log2(max_depth))`` distributed joins replace ``max_depth`` recursive
 steps.  Nodes that have reached their root are carried past the join, so a
-large tree does not send all its settled nodes to its root's key every round.  Every round's result is checkpointed to the shared checkpoint folder,
-which keeps the plan from doubling with each round.
+large tree does not send all its settled nodes to its root's key every round.
+Every round's result is checkpointed to the shared checkpoint folder (or, if
+the session names none, written as a table under the job output folder),
+which keeps the plan from growing with each round.
 """
 
 from __future__ import annotations
@@ -15,17 +17,26 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, output_root
+from ..sources.sinks import stage
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder.  The rows are kept in
-    memory while the checkpoint is written, so they are computed once rather
-    than once for the checkpoint job and again for the file write."""
-    df.persist()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df``.  With a checkpoint folder the rows are kept
+    in memory while the checkpoint is written, so they are computed once
+    rather than once for the checkpoint job and again for the file write.
+    Without one they are written once under the job output folder; with
+    neither the lineage is left as it is."""
+    if checkpoint_dir(spark) is not None:
+        df.persist()
+        out = df.checkpoint(eager=True)
+        df.unpersist()
+        return out
+    try:
+        base = output_root(spark)
+    except RuntimeError:
+        return df
+    return stage(df, f"{base}/lineage", "round")
 
 
 def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_id",
@@ -47,7 +58,6 @@ def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_
         .join(known, F.col("parent") == F.col("_known"), "left_semi") \
         .select("node", F.col("parent").alias("up"), F.lit(1).alias("hops"), F.lit(False).alias("done"))
     state = roots.union(inner)
-    can_checkpoint = checkpoint_dir(spark) is not None
     # A union adds the partitions of its inputs; merging them back keeps the
     # count steady instead of doubling with every round.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,8 +69,7 @@ def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_
             todo["node"], nxt["_up"].alias("up"), (todo["hops"] + nxt["_hops"]).alias("hops"),
             nxt["_done"].alias("done"))
         state = state.where(F.col("done")).unionByName(jumped).coalesce(parts)
-        if can_checkpoint:
-            state = cut_lineage(state)
+        state = cut_lineage(spark, state)
         if stop_when_settled and not state.where(~F.col("done")).limit(1).collect():
             break
     return state.where(F.col("done") & (F.col("hops") < max_depth)).select(
