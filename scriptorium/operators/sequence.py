@@ -56,7 +56,10 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     ``order`` must be a total order within the key and ``bucket`` must never
     decrease along it.  ``running`` maps output names to measures whose running
     sum (this row included) is added as well.  ``keys`` may be empty, which
-    numbers the whole table without a single-task window over it.
+    numbers the whole table without a single-task window over its rows: the
+    only unpartitioned window then runs over the chunk table, one small row
+    per bucket (for minute buckets, at most 525,600 rows per year of data,
+    whatever the number of rows in each minute).
     """
     keys = list(keys)
     running = running or {}
