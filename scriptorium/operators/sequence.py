@@ -63,24 +63,29 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     keys = list(keys)
     running = running or {}
-    chunk = keys + ["_bucket"]
-    d = df.withColumn("_bucket", bucket)
-    local = W.partitionBy(*chunk).orderBy(*order)
+    # One struct column names the chunk.  It is never NULL itself and NULL
+    # fields compare equal inside it, so joining rows back to their chunk's
+    # offsets is a plain equi-join on the column the numbering window already
+    # partitioned the rows by: the rows are not shuffled a second time.
+    base = df.withColumn("_bucket", bucket) \
+        .withColumn("_chunk", F.struct(*[F.col(k) for k in keys], F.col("_bucket")))
+    local = W.partitionBy("_chunk").orderBy(*order)
     upto = local.rowsBetween(W.unboundedPreceding, W.currentRow)
-    d = d.withColumn("_local", F.row_number().over(local))
+    d = base.withColumn("_local", F.row_number().over(local))
     for out, measure in running.items():
         d = d.withColumn(f"_lsum_{out}", F.sum(measure).over(upto))
 
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(m).alias(f"_csum_{o}") for o, m in running.items()]
-    chunks = df.withColumn("_bucket", bucket).groupBy(*chunk).agg(*aggs)
-    before = (W.partitionBy(*keys) if keys else W).orderBy("_bucket") \
+    chunks = base.groupBy("_chunk").agg(*aggs)
+    key_fields = [F.col("_chunk").getField(k) for k in keys]
+    before = (W.partitionBy(*key_fields) if keys else W).orderBy(F.col("_chunk").getField("_bucket")) \
         .rowsBetween(W.unboundedPreceding, -1)
     offsets = chunks.select(
-        *chunk,
+        "_chunk",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         *[F.sum(f"_csum_{o}").over(before).alias(f"_bsum_{o}") for o in running])
 
-    joined = join_on_keys(d, offsets, chunk, keep=["_before", *[f"_bsum_{o}" for o in running]])
+    joined = d.join(offsets, "_chunk")
     return joined.select(
         *df.columns,
         (F.col("_before") + F.col("_local")).alias(name),
