@@ -50,3 +50,15 @@ def test_layout_report(spark, tmp_path):
     assert set(rep) == {"raw", "clustered", "covering", "partitioned"}
     assert rep["clustered"].rows == rep["covering"].rows == rep["partitioned"].rows < rep["raw"].rows
     assert rep["covering"].bytes < rep["clustered"].bytes
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_report_counts_dropped_copies(spark, folder, tmp_path):
+    from scriptorium.sources.sinks import read_published
+
+    root = data_dir(folder)
+    stored = v.ingest_quote_views(spark, root, out=str(tmp_path / "ingest"))
+    report = read_published(spark, str(tmp_path / "ingest"), "ingest_report").collect()
+    want = duck(root).sql("SELECT count(*) - count(DISTINCT view_id) FROM quote_views").fetchall()[0][0]
+    assert [r.dropped_copies for r in report] == [want]
+    assert stored.count() == stored.select("view_id").distinct().count()
