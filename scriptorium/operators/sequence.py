@@ -89,7 +89,14 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return joined.select(
         *df.columns,
         (F.col("_before") + F.col("_local")).alias(name),
-        *[(F.coalesce(F.col(f"_bsum_{o}"), F.lit(0)) + F.col(f"_lsum_{o}")).alias(o) for o in running])
+        *[_running_total(F.col(f"_bsum_{o}"), F.col(f"_lsum_{o}")).alias(o) for o in running])
+
+
+def _running_total(before: Column, local: Column) -> Column:
+    """Sum of earlier chunks plus the running sum inside the chunk, NULL only
+    when every value so far is NULL (as SQL's running SUM)."""
+    return F.when(before.isNull() & local.isNull(), F.lit(None)) \
+        .otherwise(F.coalesce(before, F.lit(0)) + F.coalesce(local, F.lit(0)))
 
 
 def attach_offset(numbered: DataFrame, keys: Sequence[str], ordinal: str, k: int,
