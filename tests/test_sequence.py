@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from scriptorium.operators.sequence import attach_offset, number_within, time_bucket
+from scriptorium.operators.sequence import (attach_offset, dense_positions, number_within, tie_positions,
+                                           time_bucket)
 
 from .conftest import rows_of_spark
 
@@ -42,3 +43,15 @@ def test_whole_table_numbering_matches_window(spark):
     got = number_within(df, [], ["ts", "id"], time_bucket("ts", 60), name="pos")
     want = df.select("id", F.row_number().over(W.orderBy("ts", "id")).alias("pos"))
     assert rows_of_spark(got.select("id", "pos")) == rows_of_spark(want)
+
+
+def test_rank_and_dense_rank_match_windows(spark):
+    df = spark.createDataFrame(_rows(), "id bigint, k bigint, ts timestamp_ntz, m int")
+    n = number_within(df, ["k"], ["ts", "id"], time_bucket("ts", 3600), name="pos")
+    n = tie_positions(n, ["k"], "ts", "pos")
+    n = dense_positions(n, ["k"], "ts", 3600, name="dense")
+    w = W.partitionBy("k").orderBy("ts")
+    want = df.select("id", F.rank().over(w).alias("rank"), F.dense_rank().over(w).alias("dense"),
+                     F.count(F.lit(1)).over(w).alias("range_count"))
+    got = n.select("id", F.col("_tie_first").alias("rank"), "dense", F.col("_tie_last").alias("range_count"))
+    assert rows_of_spark(got) == rows_of_spark(want)
