@@ -9,6 +9,7 @@ with few values lets equality reads open only one folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,16 @@ def write_clustered(df: DataFrame, keys: Sequence[str], path: str, check_unique:
     return path
 
 
+def time_range(df: DataFrame, ts_col: str, date_col: str, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
+    """Rows with ``lo <= ts_col < hi`` from a table that stores ``date_col``,
+    the date of ``ts_col``.  The same range is also stated on the date column:
+    Parquet row-group statistics skip files on a date predicate, whereas a
+    predicate on a timestamp without time zone alone still reads every file."""
+    last = (hi - dt.timedelta(microseconds=1)).date()
+    return df.where(F.col(date_col).between(lo.date(), last)
+                    & (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi)))
+
+
 def write_covering(df: DataFrame, keys: Sequence[str], include: Sequence[str], path: str) -> str:
     """Write a narrow copy holding only ``keys`` and ``include``, sorted by ``keys``."""
     df.select(*keys, *[c for c in include if c not in keys]).orderBy(*keys) \

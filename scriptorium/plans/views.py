@@ -60,6 +60,16 @@ FROM v WHERE viewed_at >= TIMESTAMP '2026-02-01' AND viewed_at < TIMESTAMP '2026
 """
 
 
+def stored_day_view_stats(spark: SparkSession, stored: str, day: dt.date = dt.date(2026, 2, 1)) -> DataFrame:
+    """Views and mean dwell over one day, read from the log as stored by
+    ``ingest_quote_views`` (de-duplicated, sorted by time, with a date column):
+    only the files holding that day are read."""
+    lo = dt.datetime.combine(day, dt.time())
+    v = layout.time_range(spark.read.parquet(stored).select("viewed_at", "view_date", "dwell_seconds"),
+                          "viewed_at", "view_date", lo, lo + dt.timedelta(days=1))
+    return v.agg(F.count(F.lit(1)).alias("views"), _mean_dwell().alias("mean_dwell"))
+
+
 def device_country_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every (device, country) pair of the fixed lists with its number of views,
     0 where none; the 15-cell grid is broadcast to the aggregated counts."""

@@ -62,3 +62,17 @@ def test_ingest_report_counts_dropped_copies(spark, folder, tmp_path):
     want = duck(root).sql("SELECT count(*) - count(DISTINCT view_id) FROM quote_views").fetchall()[0][0]
     assert [r.dropped_copies for r in report] == [want]
     assert stored.count() == stored.select("view_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_day_stats_read_only_that_day(spark, folder, tmp_path):
+    import datetime as dt
+
+    root = data_dir(folder)
+    stored = v.ingest_quote_views(spark, root, out=str(tmp_path / "ingest"))
+    path = stored.inputFiles()[0].rsplit("/", 1)[0]
+    for day in [dt.date(2026, 2, 1), dt.date(2026, 3, 15), dt.date(2025, 1, 1)]:
+        got = v.stored_day_view_stats(spark, path, day)
+        assert rows_of_spark(got) == rows_of_spark(v.day_view_stats(spark, root, day))
+    plan = v.stored_day_view_stats(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "view_date" in plan[plan.index("PushedFilters"):]
