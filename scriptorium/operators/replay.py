@@ -59,18 +59,22 @@ def _membership_partition(cap: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state, out = None, None, []
         for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                if r.collection_id != current:
+            # Plain lists per column: iterating them is several times faster
+            # than row tuples, which matters for a collection with a large
+            # share of the commands.
+            columns = [pdf[c].tolist() for c in ("collection_id", "kind", "quote_id", "seq", "op")]
+            for cid, kind, quote, seq, op in zip(*columns):
+                if cid != current:
                     if state is not None and state.known:
                         out.extend(("member", None, current, None, q, None) for q in sorted(state.members))
-                    current, state = r.collection_id, Membership(False, cap=cap)
-                if r.kind == 0:
+                    current, state = cid, Membership(False, cap=cap)
+                if kind == 0:
                     state.known = True
-                elif r.kind == 1:
-                    state.members.add(int(r.quote_id))
+                elif kind == 1:
+                    state.members.add(int(quote))
                 else:
-                    out.append(("outcome", int(r.seq), current, r.op, int(r.quote_id),
-                                state.apply(r.op, int(r.quote_id))))
+                    quote = int(quote)
+                    out.append(("outcome", int(seq), current, op, quote, state.apply(op, quote)))
             if len(out) >= 10_000:
                 yield pd.DataFrame(out, columns=["kind", "seq", "collection_id", "op", "quote_id", "outcome"])
                 out = []
@@ -179,16 +183,18 @@ def _session_partition(ttl: dt.timedelta):
                 out.append(("token", None, None, None, fam, h, user, exp, rev, rep))
 
         for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                if r.group != current:
+            columns = [pdf[c].tolist() for c in ("group", "seq", "op", "family_id", "user_id", "token_hash",
+                                                 "new_hash")]
+            times = list(pdf["ts"].dt.to_pydatetime())
+            for (group, seq, op, family, user, token_hash, new_hash), ts in zip(zip(*columns), times):
+                if group != current:
                     if store is not None:
                         flush_tokens()
-                    current, store = r.group, TokenStore(ttl)
-                ts = r.ts.to_pydatetime() if hasattr(r.ts, "to_pydatetime") else r.ts
-                user = _none(r.user_id)
-                outcome, fam = store.apply(r.op, ts, _none(r.family_id), None if user is None else int(user),
-                                           _none(r.token_hash), _none(r.new_hash))
-                out.append(("event", int(r.seq), r.op, outcome, fam, None, None, None, None, None))
+                    current, store = group, TokenStore(ttl)
+                user = _none(user)
+                outcome, fam = store.apply(op, ts, _none(family), None if user is None else int(user),
+                                           _none(token_hash), _none(new_hash))
+                out.append(("event", int(seq), op, outcome, fam, None, None, None, None, None))
             if len(out) >= 10_000:
                 yield pd.DataFrame(out, columns=_SESSION_COLS)
                 out = []
