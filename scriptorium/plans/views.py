@@ -70,6 +70,18 @@ def stored_day_view_stats(spark: SparkSession, stored: str, day: dt.date = dt.da
     return v.agg(F.count(F.lit(1)).alias("views"), _mean_dwell().alias("mean_dwell"))
 
 
+def clustered_day_view_stats(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 2, 1),
+                             out: str | None = None) -> DataFrame:
+    """Store the view log in its time-clustered layout (``ingest_quote_views``),
+    then count one day's views and mean dwell from it, reading only that
+    day's files.  The answer equals ``day_view_stats`` on the raw log."""
+    stored = ingest_quote_views(spark, root, out)
+    return stored_day_view_stats(spark, stored.inputFiles()[0].rsplit("/", 1)[0], day)
+
+
+CLUSTERED_DAY_VIEW_STATS_SQL = DAY_VIEW_STATS_SQL
+
+
 def device_country_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every (device, country) pair of the fixed lists with its number of views,
     0 where none; the 15-cell grid is broadcast to the aggregated counts."""

@@ -7,6 +7,7 @@ from .conftest import assert_same, data_dir, duck, rows_of_spark
 
 CASES = [
     (v.day_view_stats, v.DAY_VIEW_STATS_SQL),
+    (v.clustered_day_view_stats, v.CLUSTERED_DAY_VIEW_STATS_SQL),
     (v.device_country_grid, v.DEVICE_COUNTRY_GRID_SQL),
     (v.most_recent_views, v.MOST_RECENT_VIEWS_SQL),
     (v.rare_country_views, v.RARE_COUNTRY_VIEWS_SQL),
