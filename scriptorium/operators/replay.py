@@ -21,7 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.sinks import write_table
 from .hierarchy import hierarchy_roots
 
 ADD, REMOVE = "add", "remove"
@@ -239,10 +238,3 @@ def replay_sessions(spark, events: DataFrame, ttl: dt.timedelta = dt.timedelta(d
     final token table)."""
     grouped = session_groups(spark, events).repartition("group").sortWithinPartitions("group", "ts", "seq")
     return grouped.mapInPandas(_session_partition(ttl), SESSION_FOLD_SCHEMA)
-
-
-def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write a fold's output once and read it back, so that its several parts
-    are split from one computation and its lineage is cut."""
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)

@@ -130,8 +130,8 @@ def replay_sessions(spark: SparkSession, root: str, out: str | None = None,
     expired or unknown tokens change nothing, logouts are idempotent.  Publishes
     the final token table; returns each event's outcome and family."""
     base = out or new_run_dir(spark, "session_replay")
-    folded = replay.materialise(replay.replay_sessions(spark, read_table(spark, root, "session_events"), ttl),
-                                f"{base}/fold")
+    folded = sinks.stage(replay.replay_sessions(spark, read_table(spark, root, "session_events"), ttl),
+                         base, "fold")
     sinks.publish(spark, f"{base}/tables",
                   {"tokens": folded.where(F.col("kind") == "token").select(*replay.TOKEN_COLUMNS)})
     return folded.where(F.col("kind") == "event").select("seq", "op", "outcome", "family_id")
@@ -142,9 +142,9 @@ def replay_membership(spark: SparkSession, root: str, out: str | None = None, ca
     most ``cap`` members; publishes the final member table and returns each
     distinct command's outcome."""
     base = out or new_run_dir(spark, "membership_replay")
-    folded = replay.materialise(replay.replay_membership(
+    folded = sinks.stage(replay.replay_membership(
         read_table(spark, root, "quote_collections"), read_table(spark, root, "collection_items"),
-        read_table(spark, root, "membership_commands"), cap), f"{base}/fold")
+        read_table(spark, root, "membership_commands"), cap), base, "fold")
     sinks.publish(spark, f"{base}/tables",
                   {"members": folded.where(F.col("kind") == "member").select("collection_id", "quote_id")})
     return folded.where(F.col("kind") == "outcome").select("seq", "collection_id", "op", "quote_id", "outcome")
