@@ -28,6 +28,8 @@ SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 #: Words that a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Texts handled together.
+BATCH = 500
 SPANNED = T.StructType([T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ids", "starts", "ends")])
 
 
@@ -188,6 +190,12 @@ def _encoder(model: bytes) -> Encoder:
     return _ENCODERS[key]
 
 
+def _small(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts in batches whose tokens take little memory."""
+    for batch in batches:
+        yield from (batch[at:at + BATCH] for at in range(0, len(batch), BATCH))
+
+
 def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces") -> DataFrame:
     """Add column ``into``: token ids with the begin and end ids around them,
     and the source bytes [start, end) of each.
@@ -201,7 +209,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "piece
     def pieces(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
         first, last = encoder.library.bos_id(), encoder.library.eos_id()
-        for batch in texts:
+        for batch in _small(texts):
             columns, counts = ([], [], []), [0]
             for t in batch.to_pylist():
                 ids = encoder.ids(t)
@@ -226,7 +234,7 @@ def decode(docs: DataFrame, model: bytes, ids: str = "pieces.ids", into: str = "
     @F.arrow_udf(T.StringType())
     def texts(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = _encoder(model).library
-        for batch in lists:
+        for batch in _small(lists):
             values, at = batch.values.to_numpy(), batch.offsets.to_numpy()
             known = batch.is_valid().to_numpy(zero_copy_only=False)
             yield pa.array([library.decode(values[a:b].tolist()) if k else None
