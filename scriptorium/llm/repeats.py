@@ -35,7 +35,7 @@ LENGTH, ANCHOR = 100, 48
 PIECE, BUCKET_ROWS = 1 << 22, 1_000_000
 BYTE_CODES = np.random.default_rng(5).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
-FOUND = "doc long, removed binary, open binary"
+PACKED, FOUND = "bucket int, records binary", "doc long, removed binary, open binary"
 
 
 def _anchors(raw: np.ndarray) -> np.ndarray:
@@ -108,28 +108,33 @@ def _received(group: pa.Table) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _sorted_out(group: pa.Table) -> pa.Table:
-    """Per document: the runs known to be repeats, and those still open."""
-    rows = _received(group)
+def _repeated(rows: np.ndarray) -> np.ndarray:
+    """The records known to be repeats, and with digest 1 those still open."""
     keys = np.sort(rows["key"])
     rows = rows[np.isin(rows["key"], keys[1:][keys[1:] == keys[:-1]])]
     rows = rows[np.lexsort([rows[name] for name in ("start", "doc", "digest", "key")])]
     if not len(rows):
-        return pa.table({"doc": pa.array([], pa.int64()), "removed": pa.array([], pa.binary()), "open": pa.array([], pa.binary())})
+        return rows
     new_key = np.append(True, rows["key"][1:] != rows["key"][:-1])
     first = new_key | np.append(True, rows["digest"][1:] != rows["digest"][:-1])
     number = np.cumsum(new_key) - 1
     still = first & (np.bincount(number, first)[number] > 1)
-    rows, first, still = rows[~first | still], first[~first | still], still[~first | still]
-    order = np.argsort(rows["doc"], kind="stable")
-    rows, still = rows[order], still[order]
-    cuts = np.flatnonzero(np.append(True, rows["doc"][1:] != rows["doc"][:-1])) if len(rows) else np.empty(0, np.int64)
-    spans = np.column_stack([rows["start"], rows["size"]]).astype(np.uint32)
-    docs, removed, left = rows["doc"][cuts], [], []
-    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(rows)]):
-        removed.append(spans[a:b][~still[a:b]].tobytes())
-        left.append(spans[a:b][still[a:b]].tobytes())
-    return pa.table({"doc": pa.array(docs, pa.int64()), "removed": pa.array(removed, pa.binary()), "open": pa.array(left, pa.binary())})
+    rows["digest"] = still
+    return rows[~first | still]
+
+
+def _by_document(group: pa.Table) -> pa.Table:
+    """Each document's repeated and open runs, packed as starts and sizes."""
+    rows = np.sort(_received(group), order=["doc", "start"])
+    still = rows["digest"] == 1
+    spans = np.column_stack([rows["start"], rows["size"]])
+    docs = np.unique(rows["doc"])
+    columns = [pa.array(docs, pa.int64())]
+    for part in (~still, still):
+        cuts = [np.searchsorted(rows["doc"][part], docs, side).tolist() for side in ("left", "right")]
+        own = spans[part]
+        columns.append(pa.array([own[a:b].tobytes() for a, b in zip(*cuts)], pa.binary()))
+    return pa.table(columns, ["doc", "removed", "open"])
 
 
 def _spans(packed: list[bytes] | None) -> np.ndarray:
@@ -151,8 +156,13 @@ def _exchange(rows: DataFrame, records: Callable[..., list[np.ndarray]], buckets
             if held:
                 yield _dealt(parts, buckets)
 
-    found = rows.mapInArrow(sent, "bucket int, records binary").groupBy("bucket").applyInArrow(_sorted_out, FOUND)
-    return staged(found.groupBy("doc").agg(F.collect_list("removed").alias("removed"), F.collect_list("open").alias("open")), name)
+    def returned(group: pa.Table) -> pa.Table:
+        found = _repeated(_received(group))
+        found["key"] = found["doc"].copy().view(np.uint64) * np.uint64(BASE)
+        return pa.Table.from_batches([_dealt([found], buckets)])
+
+    return staged(rows.mapInArrow(sent, PACKED).groupBy("bucket").applyInArrow(returned, PACKED)
+                  .groupBy("bucket").applyInArrow(_by_document, FOUND), name)
 
 
 def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -171,16 +181,16 @@ def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     def by_run(doc: int, raw: bytes) -> Iterator[np.ndarray]:
         yield _records(doc, *runs(raw))
 
-    def by_suffix(doc: int, raw: bytes, left: list[bytes]) -> Iterator[np.ndarray]:
-        for start, size in _spans(left).tolist():
+    def by_suffix(doc: int, raw: bytes, left: bytes) -> Iterator[np.ndarray]:
+        for start, size in _spans([left]).tolist():
             digests = np.array([xxhash.xxh3_64_intdigest(raw[a:a + LENGTH]) for a in range(start, start + size)], np.uint64)
             yield _records(doc, np.arange(start, start + size), 1, digests, 0)
 
     first = _exchange(rows, by_run, buckets, "repeated-runs")
-    left = first.select(F.col("doc").alias("doc_id"), F.filter("open", lambda x: F.length(x) > 0).alias("open")).where(F.size("open") > 0)
+    left = first.select(F.col("doc").alias("doc_id"), "open").where(F.octet_length("open") > 0)
     second = _exchange(rows.join(left, "doc_id").select("doc_id", "raw", "open"), by_suffix, buckets, "repeated-suffixes")
     spans = first.select("doc", "removed").unionByName(second.select("doc", "removed")) \
-        .groupBy(F.col("doc").alias("doc_id")).agg(F.flatten(F.collect_list("removed")).alias("removed"))
+        .groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("removed").alias("removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
