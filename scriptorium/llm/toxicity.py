@@ -16,7 +16,7 @@ chance of a toxic label.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import nlargest
 
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from .tables import held_out, read
 
 #: Labelled documents learned from, of either label, and their words.
-TRAINING_ROWS, TRAINING_WORDS, LANDMARKS = 3000, 20_000, 400
+TRAINING_ROWS, TRAINING_WORDS, LANDMARKS = 2000, 20_000, 400
 DECAY, WINDOW, LETTERS, LONGEST = 0.6, 5, 64, 24
 REMEMBERED_WORDS, THRESHOLD = 400_000, 0.3
 TURNS, COST, SUSPECT, WORST = 3, 1e-4, 0.7, 3
@@ -89,6 +89,16 @@ def _image(words: list[str], triples: np.ndarray) -> np.ndarray:
     return np.bincount(word[known] * len(triples) + at[known], weight[known], len(words) * len(triples)).reshape(len(words), -1)
 
 
+def _margins(words: Sequence[str], weights: np.ndarray, power: int = 1) -> np.ndarray:
+    """The sum of each word's subsequences' weights, a few thousand words at a time."""
+    out = []
+    for at in range(0, len(words), 10_000):
+        part = words[at:at + 10_000]
+        word, triple, weight = subsequences(part)
+        out.append(np.bincount(word, weight ** power * weights[triple], len(part)))
+    return np.concatenate([np.empty(0), *out])
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -97,19 +107,13 @@ class ToxicityModel:
     def __post_init__(self):
         self.known: dict[str, float] = {}
 
-    def margins(self, words: list[str]) -> np.ndarray:
-        word, triple, weight = subsequences(words)
-        return np.bincount(word, weight * self.weights[triple], len(words))
-
     def worst(self, texts: list[str | None]) -> np.ndarray:
         """The highest margins among the different words of each text, 0 at least."""
         split = [words_of(t.lower() if t else t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         new = list({w for words in split for w in words if w not in self.known})
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            self.known.update(zip(part, self.margins(part).tolist()))
+        self.known.update(zip(new, _margins(new, self.weights).tolist()))
         return _highest([list(map(self.known.__getitem__, set(words))) for words in split])
 
     def chance(self, margin: np.ndarray) -> np.ndarray:
@@ -164,19 +168,22 @@ def fit(examples: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxici
     sample = rows.where(draw < limit).select(split("text").alias("words"), "toxic", draw.alias("draw")).toPandas() \
         .sort_values("draw", kind="stable")
     labels = sample["toxic"].to_numpy(bool)
-    every, number = np.unique(np.concatenate([*sample["words"], np.array([""], object)]).astype(str), return_inverse=True)
-    ends = np.cumsum([len(w) for w in sample["words"]])
-    held = [number[a:b] for a, b in zip([0, *ends[:-1]], ends)]
-    word, triple, weight = subsequences(every.tolist())
+    numbers: dict[str, int] = {}
+    held = [np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64) for words in sample.pop("words")]
+    every = list(numbers)
 
     # At first a word is as suspicious as toxic documents have more of it, and
     # of the subsequences that it is made of.
     frequent = np.stack([np.bincount(np.concatenate([np.empty(0, np.int64), *(w for w, l in zip(held, labels) if l == label)]),
                                      minlength=len(every)) for label in (False, True)])
     odds = [np.log((n + 1) / (n.sum() + len(n))) for n in frequent]
-    parts = [np.bincount(triple, weight * n[word], LETTERS ** 3) for n in frequent]
-    parts = [np.log((n + 1) / (n.sum() + len(n))) for n in parts]
-    margin = np.bincount(word, weight ** 2 * (parts[1] - parts[0])[triple], len(every)) + odds[1] - odds[0]
+    parts = np.ones((2, LETTERS ** 3))
+    for at in range(0, len(every), 10_000):
+        word, triple, weight = subsequences(every[at:at + 10_000])
+        for part, n in zip(parts, frequent):
+            part += np.bincount(triple, weight * n[at + word], len(part))
+    parts = np.log(parts / parts.sum(1, keepdims=True))
+    margin = _margins(every, parts[1] - parts[0], 2) + odds[1] - odds[0]
 
     clean = np.flatnonzero(frequent[0] > 0)
     clean = clean[np.argsort(-frequent[0, clean], kind="stable")[:TRAINING_WORDS]]
@@ -188,13 +195,13 @@ def fit(examples: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxici
         worst = worst[frequent[1, worst] > 1] if (frequent[1, worst] > 1).any() else worst
         bad, times = np.unique(worst, return_counts=True)
         marks = np.unique(np.concatenate([bad[np.argsort(-times, kind="stable")[:LANDMARKS // 2]], rng.choice(clean, min(LANDMARKS // 2, len(clean)), replace=False)]))
-        triples = np.unique(subsequences(every[marks].tolist())[1])
-        basis = _image(every[marks].tolist(), triples)
+        triples = np.unique(subsequences(chosen := [every[i] for i in marks])[1])
+        basis = _image(chosen, triples)
         values, vectors = np.linalg.eigh(basis @ basis.T)
         keep = values > 1e-6 * values[-1]
         root = vectors[:, keep] / np.sqrt(values[keep])
         taught = np.concatenate([bad, clean])
-        mapped = np.concatenate([_image(every[taught[i:i + 1000]].tolist(), triples) @ basis.T for i in range(0, len(taught), 1000)]) @ root
+        mapped = np.concatenate([_image([every[w] for w in taught[i:i + 500]], triples) @ basis.T for i in range(0, len(taught), 500)]) @ root
         mapped = np.column_stack([mapped, np.ones(len(mapped))])
         y = np.repeat([1.0, -1.0], [len(bad), len(clean)])
         # One wrong word is enough to condemn a document, so each weighs as many
@@ -203,7 +210,7 @@ def fit(examples: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxici
         solved = _machine(mapped, y, share)
         weights = np.zeros(LETTERS ** 3)
         weights[triples] = basis.T @ (root @ solved[:-1])
-        margin = np.bincount(word, weight * weights[triple], len(every)) + solved[-1]
+        margin = _margins(every, weights) + solved[-1]
     curve = _calibrated(_highest([(margin[w] - solved[-1]).tolist() for w in held]), labels.astype(float))
     # The sample has as many toxic as clean documents; the corpus has not.
     drawn = np.minimum(1.0, [TRAINING_ROWS / counts[False], TRAINING_ROWS / counts[True]])
