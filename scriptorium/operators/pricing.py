@@ -49,10 +49,11 @@ def classify(name: Column, notes: Column) -> dict[str, Column]:
 
 def line_rollup(items: Column, rates: Rates = Rates()) -> dict[str, Column]:
     """Line count, subtotal (price x quantity) and tax (rate x unit price,
-    ignoring quantity) folded over the item array, exactly."""
+    ignoring quantity) folded over the item array, exactly.  A line without a
+    price or a quantity adds nothing."""
     zero = F.lit(Decimal("0")).cast(AMOUNT)
-    subtotal = F.aggregate(items, zero, lambda acc, x: (acc + x["unit_price"] * x["quantity"]).cast(AMOUNT))
-    tax = F.aggregate(items, zero, lambda acc, x: (acc + x["unit_price"] * D(rates.tax)).cast(AMOUNT))
+    subtotal = F.aggregate(items, zero, lambda acc, x: (acc + F.coalesce(x["unit_price"] * x["quantity"], zero)).cast(AMOUNT))
+    tax = F.aggregate(items, zero, lambda acc, x: (acc + F.coalesce(x["unit_price"] * D(rates.tax), zero)).cast(AMOUNT))
     return {"line_count": F.size(items).cast("int"), "subtotal": subtotal, "tax": tax}
 
 

@@ -65,7 +65,7 @@ def _membership_partition(cap: int):
             for cid, kind, quote, seq, op in zip(*columns):
                 if cid != current:
                     if state is not None and state.known:
-                        out.extend(("member", None, current, None, q, None) for q in sorted(state.members))
+                        out.extend(("member", 0, current, None, q, None) for q in sorted(state.members))
                     current, state = cid, Membership(False, cap=cap)
                 if kind == 0:
                     state.known = True
@@ -78,7 +78,7 @@ def _membership_partition(cap: int):
                 yield pd.DataFrame(out, columns=["kind", "seq", "collection_id", "op", "quote_id", "outcome"])
                 out = []
         if state is not None and state.known:
-            out.extend(("member", None, current, None, q, None) for q in sorted(state.members))
+            out.extend(("member", 0, current, None, q, None) for q in sorted(state.members))
         yield pd.DataFrame(out, columns=["kind", "seq", "collection_id", "op", "quote_id", "outcome"])
     return fold
 
@@ -89,12 +89,14 @@ def replay_membership(collections: DataFrame, items: DataFrame, commands: DataFr
     distinct quote ids of its items.  Redelivered commands (same seq) count
     once.  Output rows of kind 'outcome' (one per distinct seq) and 'member'
     (the final members)."""
-    known = collections.select("collection_id", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("quote_id"),
-                               F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("bigint").alias("seq"),
+    # Unused ids are 0: a null would turn pandas' whole column into floats.
+    unused = F.lit(0).cast("bigint")
+    known = collections.select("collection_id", F.lit(0).alias("kind"), unused.alias("quote_id"),
+                               F.lit(None).cast("timestamp_ntz").alias("ts"), unused.alias("seq"),
                                F.lit(None).cast("string").alias("op"))
     members = items.select("collection_id", "quote_id").distinct().select(
         "collection_id", F.lit(1).alias("kind"), "quote_id", F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("op"))
+        unused.alias("seq"), F.lit(None).cast("string").alias("op"))
     cmds = commands.dropDuplicates(["seq"]).select("collection_id", F.lit(2).alias("kind"), "quote_id", "ts",
                                                    "seq", "op")
     events = known.unionByName(members).unionByName(cmds) \
@@ -173,18 +175,25 @@ def _none(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
+def whole_numbers(rows: list[tuple], columns: list[str], *ids: str) -> pd.DataFrame:
+    """Rows as a frame whose ``ids``, where some are missing, stay exact."""
+    numbers = {c: pd.array([row[columns.index(c)] for row in rows], dtype="Int64") for c in ids}
+    rest = [None if c in ids else i for i, c in enumerate(columns)]
+    return pd.DataFrame({c: numbers[c] if i is None else [row[i] for row in rows] for c, i in zip(columns, rest)})
+
+
 def _session_partition(ttl: dt.timedelta):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, store, out = object(), None, []
 
         def flush_tokens():
             for h, fam, user, exp, rev, rep in store.rows():
-                out.append(("token", None, None, None, fam, h, user, exp, rev, rep))
+                out.append(("token", 0, None, None, fam, h, user, exp, rev, rep))
 
         for pdf in batches:
             columns = [pdf[c].tolist() for c in ("group", "seq", "op", "family_id", "user_id", "token_hash",
                                                  "new_hash")]
-            times = list(pdf["ts"].dt.to_pydatetime())
+            times = [t.to_pydatetime() for t in pdf["ts"]]
             for (group, seq, op, family, user, token_hash, new_hash), ts in zip(zip(*columns), times):
                 if group != current:
                     if store is not None:
@@ -195,11 +204,11 @@ def _session_partition(ttl: dt.timedelta):
                                            _none(token_hash), _none(new_hash))
                 out.append(("event", int(seq), op, outcome, fam, None, None, None, None, None))
             if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=_SESSION_COLS)
+                yield whole_numbers(out, _SESSION_COLS, "user_id")
                 out = []
         if store is not None:
             flush_tokens()
-        yield pd.DataFrame(out, columns=_SESSION_COLS)
+        yield whole_numbers(out, _SESSION_COLS, "user_id")
     return fold
 
 
@@ -236,5 +245,5 @@ def replay_sessions(spark, events: DataFrame, ttl: dt.timedelta = dt.timedelta(d
     """Fold the session log per family group in (ts, seq) order.  Output rows of
     kind 'event' (one per event with its outcome and family) and 'token' (the
     final token table)."""
-    grouped = session_groups(spark, events).repartition("group").sortWithinPartitions("group", "ts", "seq")
+    grouped = session_groups(spark, events).withColumn("user_id", F.col("user_id").cast("string")).repartition("group").sortWithinPartitions("group", "ts", "seq")
     return grouped.mapInPandas(_session_partition(ttl), SESSION_FOLD_SCHEMA)

@@ -25,10 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970 to a timestamp without time zone, read as it
+    stands, so that the session's time zone and its clock changes don't matter."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    minutes = F.unix_date(c.cast("date")).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def time_bucket(ts: str | Column, seconds: int) -> Column:
     """Bucket number of a timestamp for chunks of ``seconds`` seconds."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(seconds * 1_000_000))
+    return F.floor(epoch_micros(ts) / F.lit(seconds * 1_000_000))
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner",

@@ -74,16 +74,14 @@ FROM quotes WHERE NOT is_deleted GROUP BY author
 
 
 def paginate_quotes(spark: SparkSession, root: str, page: int = 3, size: int = 25,
-                    top_k_rows: int = 100_000, block: int = 65_536) -> DataFrame:
+                    block: int = 65_536) -> DataFrame:
     """One page of live quotes in id order, each row with its position and the
     total number of live quotes.  A page past the end is empty; an invalid page
     or size gives no rows.  The total is a partial aggregate read as a scalar
     subquery.
 
-    A page ending within the first ``top_k_rows`` rows is a top-k: every task
-    keeps at most ``page * size`` rows.  A deeper page would make every task,
-    and the final merge, hold all rows before it, so instead live quotes are
-    counted per block of ``block`` consecutive ids, each block gets the count
+    A top-k would make every task, and the final merge, hold all rows before a
+    deep page, so live quotes are counted per block of ``block`` consecutive ids, each block gets the count
     of the blocks before it, and only the blocks the page overlaps (at most
     ``size + 1`` of them, so their broadcast is bounded) are read and numbered.
     """
@@ -93,16 +91,11 @@ def paginate_quotes(spark: SparkSession, root: str, page: int = 3, size: int = 2
         return spark.createDataFrame([], schema)
     first, last = (page - 1) * size + 1, page * size
     total = q.agg(F.count(F.lit(1))).scalar()
-    if last <= top_k_rows:
-        top = q.select("quote_id", "author", "text").orderBy("quote_id").limit(last)
-        numbered = top.withColumn("position", F.row_number().over(W.orderBy("quote_id")).cast("bigint"))
-    else:
-        numbered = _deep_page(q, first, last, block)
-    return numbered.where(F.col("position").between(first, last)) \
+    return _numbered_blocks(q, first, last, block).where(F.col("position").between(first, last)) \
         .select("position", "quote_id", "author", "text", total.alias("total"))
 
 
-def _deep_page(q: DataFrame, first: int, last: int, block: int) -> DataFrame:
+def _numbered_blocks(q: DataFrame, first: int, last: int, block: int) -> DataFrame:
     """Rows of ``q`` whose position in id order may fall in [first, last],
     numbered exactly, reading only the id blocks that hold those positions.
     The block table has one row per block, so its running count is small."""

@@ -11,37 +11,49 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.replay import session_groups
+from ..operators.sequence import time_bucket
 from ..session import new_run_dir
+from ..sources.sinks import stage
 from ..sources.tables import SCHEMAS, read_table
 from ..streaming import arrivals
 from ..streaming import membership as membership_stream
 from ..streaming import orders as orders_stream
 from ..streaming import sessions as sessions_stream
 
-def _replay(spark: SparkSession, df: DataFrame, order: list[str], ts_col: str, base: str, run,
+
+def _seq_bucket() -> Column:
+    """Chunks of the arrival order for logs numbered by it."""
+    return F.floor(F.col("seq") / 65_536)
+
+
+def _replay(spark: SparkSession, df: DataFrame, order: list[str], bucket: Column, ts_col: str, base: str, run,
             marker_after: dt.timedelta | None, schema: str | None = None) -> None:
+    """Feed the log through the stream with a stop and restart, and write how
+    many events came too late to ``dropped_late``."""
     src = f"{base}/arrivals"
-    sliced, files = arrivals.slice_log(df, order, ts_col, f"{base}/slices")
+    sliced, files = arrivals.slice_log(df, order, bucket, f"{base}/slices")
     first = files // 2
     arrivals.release(sliced, src, 0, first)
-    run(src)
+    late = arrivals.dropped_late(run(src))
     arrivals.release(sliced, src, first, files)
     if marker_after is not None:
         newest = df.agg(F.max(ts_col)).first()[0]
         for i in range(2):
             arrivals.end_of_log(spark, schema, ts_col, src, newest + marker_after * (i + 1),
                                 f"end-of-log-{i}")
-    run(src)
+    late += arrivals.dropped_late(run(src))
+    spark.createDataFrame([(late,)], "dropped_late bigint").write.parquet(f"{base}/dropped_late")
 
 
 def stream_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Price order requests as a stream with a stop and restart in the middle."""
     base = out or new_run_dir(spark, "order_stream")
     reqs = read_table(spark, root, "order_requests")
-    _replay(spark, reqs, ["received_at", "request_id"], "received_at", base,
+    _replay(spark, reqs, ["received_at", "request_id"], time_bucket("received_at", 3600), "received_at", base,
             lambda src: orders_stream.start(spark, src, f"{base}/out", f"{base}/checkpoint"), None)
     return orders_stream.results(spark, f"{base}/out")
 
@@ -52,9 +64,10 @@ def stream_membership(spark: SparkSession, root: str, out: str | None = None) ->
     cmds = read_table(spark, root, "membership_commands")
     coll = read_table(spark, root, "quote_collections")
     items = read_table(spark, root, "collection_items")
-    _replay(spark, cmds, ["ts", "seq"], "ts", base,
+    _replay(spark, cmds, ["seq", "ts"], _seq_bucket(), "ts", base,
             lambda src: membership_stream.start(spark, src, coll, items, f"{base}/out", f"{base}/checkpoint"),
             dt.timedelta(days=1), SCHEMAS["membership_commands"])
+    membership_stream.final_members(spark, f"{base}/out", coll, items).write.parquet(f"{base}/final_members")
     return membership_stream.outcomes(spark, f"{base}/out")
 
 
@@ -62,7 +75,10 @@ def stream_session_reuse(spark: SparkSession, root: str, out: str | None = None)
     """Raise one alert per refresh-token reuse from the session log as a stream."""
     base = out or new_run_dir(spark, "session_stream")
     events = read_table(spark, root, "session_events")
-    _replay(spark, events, ["ts", "seq"], "ts", base,
-            lambda src: sessions_stream.start(spark, src, f"{base}/out", f"{base}/checkpoint"),
+    families = stage(session_groups(spark, events).where(F.col("new_hash").isNotNull()).select(
+        F.col("new_hash").alias("issued_hash"), F.col("group").alias("issued_family")).dropDuplicates(["issued_hash"]),
+        base, "families")
+    _replay(spark, events, ["seq", "ts"], _seq_bucket(), "ts", base,
+            lambda src: sessions_stream.start(spark, src, families, f"{base}/out", f"{base}/checkpoint"),
             dt.timedelta(days=1), SCHEMAS["session_events"])
     return sessions_stream.alerts(spark, f"{base}/out")

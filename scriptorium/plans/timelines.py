@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import rounded_ratio
 from ..operators.sequence import (attach_offset, dense_positions, join_on_keys, number_within,
-                                  tie_positions, time_bucket)
+                                  epoch_micros, tie_positions, time_bucket)
 from ..sources.tables import read_table
 from ._common import live_quotes
 
@@ -158,8 +158,7 @@ def longest_gaps(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     q = _numbered(spark, root, ["quote_id", "author_id", "created_at"])
     q = attach_offset(q, KEY, "ordinal", 1, {"prev_created_at": "created_at", "prev_quote_id": "quote_id"})
     q = attach_offset(q, KEY, "ordinal", -1, {"next_created_at": "created_at"})
-    seconds = F.unix_seconds(F.col("created_at").cast("timestamp")) - \
-        F.unix_seconds(F.col("prev_created_at").cast("timestamp"))
+    seconds = F.floor(epoch_micros("created_at") / 1_000_000) - F.floor(epoch_micros("prev_created_at") / 1_000_000)
     gaps = q.where(F.col("prev_created_at").isNotNull()).select(
         "quote_id", "author_id", "prev_quote_id",
         F.datediff("created_at", "prev_created_at").alias("calendar_days"),

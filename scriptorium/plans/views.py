@@ -19,7 +19,7 @@ from ..operators.sequence import number_within, time_bucket
 from ..session import new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
-from ..sources.views import distinct_views, normalised_country
+from ..sources.views import distinct_views, exact_copies_dropped, normalised_country
 
 DEVICES = ["mobile", "desktop", "tablet"]
 COUNTRIES = ["IN", "US", "GB", "DE", "MT"]
@@ -237,12 +237,12 @@ def ingest_quote_views(spark: SparkSession, root: str, out: str | None = None) -
     view date, and publish the table sorted by (viewed_at, view_id) together
     with a one-row report of the copies dropped.  Returns the stored table.
 
-    De-duplication keeps one row per view_id, so the sort key is unique by
-    construction and needs no check; the report compares the row counts of
-    the raw log and the written table instead of counting distinct ids again.
+    Only exact copies are dropped: two different rows under one view_id fail the
+    write.  The report compares the row counts of the raw log and the written
+    table instead of counting distinct ids again.
     """
     raw = _views(spark, root)
-    clean = distinct_views(raw).select(
+    clean = exact_copies_dropped(raw).select(
         "view_id", "quote_id", "user_id", "viewed_at", F.to_date("viewed_at").alias("view_date"),
         normalised_country().alias("country"), "device", "dwell_seconds", "user_agent", "referrer",
         "ingested_at")

@@ -16,20 +16,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.sequence import number_within, time_bucket
+from ..operators.sequence import number_within
 
 
-def slice_log(df: DataFrame, order: Sequence[str], ts_col: str, folder: str, rows_per_file: int = 1_000_000,
+def slice_log(df: DataFrame, order: Sequence[str], bucket: Column, folder: str, rows_per_file: int = 1_000_000,
               min_files: int = 4) -> tuple[DataFrame, int]:
     """Write ``df`` in ``order`` under ``folder`` as numbered slices of equal
     size: at least ``min_files`` and at most ``rows_per_file`` rows each.
+    ``bucket`` never decreases along the order.
     Returns the sliced log and the number of slices."""
     n = df.count()
     files = max(min_files, math.ceil(n / rows_per_file))
-    numbered = number_within(df, [], list(order), time_bucket(ts_col, 3600), name="_pos")
+    numbered = number_within(df, [], list(order), bucket, name="_pos")
     sliced = numbered.withColumn("_slice", ((F.col("_pos") - 1) * files / F.greatest(F.lit(n), F.lit(1)))
                                  .cast("int")).drop("_pos")
     sliced.repartition("_slice").write.mode("errorifexists").partitionBy("_slice").parquet(folder)
@@ -67,3 +68,13 @@ def run_to_end(writer) -> object:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def dropped_late(query) -> int:
+    """Rows the watermark dropped as too late, over the query's progress."""
+    total = 0
+    for p in query.recentProgress:
+        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
+            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
+                      else op.numRowsDroppedByWatermark)
+    return total

@@ -90,23 +90,15 @@ def start(spark: SparkSession, arrivals_dir: str, collections: DataFrame, items:
     return arrivals.run_to_end(writer)
 
 
-def dropped_late(query) -> int:
-    """Rows the watermark dropped as too late, over the query's progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                      else op.numRowsDroppedByWatermark)
-    return total
-
-
 def outcomes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events").where(F.col("kind") == "outcome") \
         .select("seq", "collection_id", "op", "quote_id", "outcome")
 
 
-def final_members(spark: SparkSession, out: str) -> DataFrame:
-    """Latest member list of each collection the stream touched."""
+def final_members(spark: SparkSession, out: str, collections: DataFrame, items: DataFrame) -> DataFrame:
+    """Members of every known collection after the stream: the latest list of
+    those it touched, and the initial members of the others."""
     snaps = spark.read.parquet(f"{out}/events").where(F.col("kind") == "members")
     last = snaps.groupBy("collection_id").agg(F.max_by("members", "seq").alias("members"))
-    return last.select("collection_id", F.explode("members").alias("quote_id"))
+    return starting_points(collections, items).join(last, "collection_id", "left") \
+        .select("collection_id", F.explode(F.coalesce("members", "init_members")).alias("quote_id"))

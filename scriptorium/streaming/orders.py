@@ -93,13 +93,16 @@ def flag_repeats(requests: DataFrame) -> DataFrame:
 
 
 def price_batch(flagged: DataFrame, batch_id: int, out: str) -> None:
-    """Price one micro-batch of flagged requests and write its outputs idempotently."""
+    """Price one micro-batch of flagged requests and write its outputs idempotently.
+    The batch is kept while it is written twice, so its keyed step runs once."""
+    flagged = flagged.persist()
     flagged.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
     ok = parse_requests(flagged.where(F.col("reason").isNull()), carry=("review_required",)) \
         .where(F.col("reason").isNull())
     price(ok, flagged=True).select(*STREAM_COLUMNS) \
         .write.mode("overwrite").parquet(f"{out}/priced/batch_id={batch_id}")
+    flagged.unpersist()
 
 
 def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str, files_per_batch: int = 1):

@@ -1,6 +1,7 @@
 """Refresh-token reuse alerts as a keyed stream.
 
-Events are grouped by the family id the log gives them and buffered in the
+Events are grouped by the family of the token they present or issue, else by the
+family id the log gives them, and buffered in the
 family's state until the event-time watermark (12 hours behind the newest
 event) passes; they are then applied in (ts, seq) order with the batch
 replay's token store.  One alert row is emitted per reuse.  A family idle for
@@ -17,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..operators.replay import TokenStore
+from ..operators.replay import TokenStore, whole_numbers
 from ..sources.tables import SCHEMAS
 from . import arrivals
 
 ALERT_SCHEMA = "seq bigint, ts timestamp_ntz, family_id string, user_id bigint"
 STATE_SCHEMA = ("tokens array<struct<h:string,fam:string,user:bigint,exp:bigint,rev:bigint,rep:string>>, "
-                "buffer array<struct<seq:bigint,ts:bigint,op:string,user:bigint,h:string,new:string>>, "
+                "buffer array<struct<seq:bigint,ts:bigint,op:string,user:bigint,h:string,new:string,fam:string>>, "
                 "last bigint")
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -42,7 +43,6 @@ def _none(v):
 
 def _fold(ttl: dt.timedelta, retention: dt.timedelta):
     def fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (family,) = key
         store = TokenStore(ttl)
         buffer, last = [], None
         if state.exists:
@@ -59,12 +59,13 @@ def _fold(ttl: dt.timedelta, retention: dt.timedelta):
                 for r in pdf.itertuples(index=False):
                     user = _none(r.user_id)
                     buffer.append((int(r.seq), _us(pd.Timestamp(r.ts).to_pydatetime()), r.op,
-                                   None if user is None else int(user), _none(r.token_hash), _none(r.new_hash)))
+                                   None if user is None else int(user), _none(r.token_hash), _none(r.new_hash),
+                                   _none(r.family_id)))
         buffer.sort(key=lambda b: (b[1], b[0]))
         ready = [b for b in buffer if b[1] < watermark_us]
         buffer = [b for b in buffer if b[1] >= watermark_us]
         alerts = []
-        for seq, ts, op, user, h, new in ready:
+        for seq, ts, op, user, h, new, family in ready:
             outcome, fam = store.apply(op, _dt(ts), family, user, h, new)
             if outcome == "reused":
                 alerts.append((seq, _dt(ts), fam, store.tokens[h][1]))
@@ -80,20 +81,30 @@ def _fold(ttl: dt.timedelta, retention: dt.timedelta):
             elif expiry is not None:
                 state.setTimeoutTimestamp(expiry)
         if alerts:
-            yield pd.DataFrame(alerts, columns=["seq", "ts", "family_id", "user_id"])
+            yield whole_numbers(alerts, ["seq", "ts", "family_id", "user_id"], "user_id")
     return fold
 
 
-def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str,
+def start(spark: SparkSession, arrivals_dir: str, families: DataFrame, out: str, checkpoint: str,
           ttl: dt.timedelta = dt.timedelta(days=7), retention: dt.timedelta = dt.timedelta(days=30),
           delay: str = "12 hours", files_per_batch: int = 1):
-    """Run the reuse-alert stream over everything that has arrived, then stop."""
+    """Run the reuse-alert stream over everything that has arrived, then stop.
+
+    ``families`` is the register of issued tokens: ``issued_hash``, ``issued_family``.
+    An event without a family in either place concerns no token ever issued, so
+    it can't raise an alert.
+    """
     events = arrivals.source(spark, SCHEMAS["session_events"], arrivals_dir, files_per_batch) \
         .withColumn("event_time", F.col("ts").cast("timestamp")) \
         .withWatermark("event_time", delay) \
         .dropDuplicates(["seq", "event_time"])
-    keyed = events.where(F.col("seq").isNotNull() & F.col("family_id").isNotNull())
-    alerts = keyed.groupBy("family_id").applyInPandasWithState(
+    token = F.when(F.col("op") == "login", F.col("new_hash")).otherwise(F.col("token_hash"))
+    keyed = events.where(F.col("seq").isNotNull()).withColumn("_token", token) \
+        .join(families, F.col("_token") == F.col("issued_hash"), "left") \
+        .withColumn("family", F.coalesce("issued_family", "family_id")).where(F.col("family").isNotNull()) \
+        .select("family", "family_id", "seq", "ts", "op", F.col("user_id").cast("string").alias("user_id"), "token_hash", "new_hash",
+                "event_time")
+    alerts = keyed.groupBy("family").applyInPandasWithState(
         _fold(ttl, retention), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     writer = alerts.writeStream.format("parquet").option("path", f"{out}/alerts") \
         .option("checkpointLocation", checkpoint).outputMode("append")

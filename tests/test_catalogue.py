@@ -39,7 +39,7 @@ def test_invalid_page_is_empty(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_deep_pages_match_a_slice_of_all_live_quotes(spark, folder):
-    """Pages served by counting id blocks (forced with top_k_rows=0) equal the
+    """Pages served by counting id blocks equal the
     brute-force slice of every live quote in id order, for blocks smaller and
     larger than a page, pages straddling block edges, the last partial page
     and a page past the end."""
@@ -50,7 +50,7 @@ def test_deep_pages_match_a_slice_of_all_live_quotes(spark, folder):
     for size, block in [(25, 7), (25, 1000), (100, 64), (1, 3)]:
         last_page = (n + size - 1) // size
         for page in sorted({1, 2, 3, last_page // 2, last_page, last_page + 1}):
-            got = c.paginate_quotes(spark, root, page=page, size=size, top_k_rows=0, block=block) \
+            got = c.paginate_quotes(spark, root, page=page, size=size, block=block) \
                 .orderBy("position").collect()
             want = [(i + 1, *row, n) for i, row in enumerate(live)][(page - 1) * size:page * size]
             assert [tuple(r) for r in got] == want, (size, block, page)

@@ -1,6 +1,7 @@
 import pytest
 
 from scriptorium.plans import orders, sessions, streams
+from scriptorium.sources.tables import read_table
 
 from .conftest import data_dir, rows_of_spark
 
@@ -19,14 +20,20 @@ def test_stream_membership_equals_batch(spark, folder, tmp_path):
     got = streams.stream_membership(spark, root, out=str(tmp_path / "m"))
     want = sessions.replay_membership(spark, root, out=str(tmp_path / "b"))
     assert rows_of_spark(got) == rows_of_spark(want)
+    (members,) = (tmp_path / "b").rglob("members")
+    streamed = spark.read.parquet(str(tmp_path / "m" / "final_members"))
+    assert rows_of_spark(streamed) == rows_of_spark(spark.read.parquet(str(members)).select(*streamed.columns))
+    assert spark.read.parquet(str(tmp_path / "m" / "dropped_late")).first()[0] == 0
 
 
-def test_stream_session_reuse_equals_batch(spark, tmp_path):
-    root = data_dir("sf0.01")
-    got = {r.seq for r in streams.stream_session_reuse(spark, root, out=str(tmp_path / "s")).collect()}
-    replayed = sessions.replay_sessions(spark, root, out=str(tmp_path / "b"))
-    want = {r.seq for r in replayed.where("outcome = 'reused'").collect()}
-    assert got == want and want
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_session_reuse_equals_batch(spark, folder, tmp_path):
+    root = data_dir(folder)
+    alerts = {r.seq: r for r in streams.stream_session_reuse(spark, root, out=str(tmp_path / "s")).collect()}
+    replayed = sessions.replay_sessions(spark, root, out=str(tmp_path / "b")).where("outcome = 'reused'").collect()
+    times = {r.seq: r.ts for r in read_table(spark, root, "session_events").select("seq", "ts").collect()}
+    assert alerts and {(r.seq, r.ts, r.family_id) for r in alerts.values()} == {(r.seq, times[r.seq], r.family_id) for r in replayed}
+    assert spark.read.parquet(str(tmp_path / "s" / "dropped_late")).first()[0] == 0
 
 
 def test_repeat_flags_across_micro_batches(spark, tmp_path):
