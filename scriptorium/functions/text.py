@@ -43,8 +43,3 @@ def utf16_length(c: Column | str) -> Column:
 def length_without_trailing_spaces(c: Column | str) -> Column:
     """Character count ignoring trailing spaces (the SQL ``LEN`` convention)."""
     return F.length(F.rtrim(col(c)))
-
-
-def normalise_code(c: Column | str) -> Column:
-    """Trim and upper-case a short code such as a country; NULL stays NULL."""
-    return F.upper(F.trim(col(c)))

@@ -124,13 +124,13 @@ SELECT count(*) AS all_rows, count(DISTINCT tag_id) AS distinct_rows FROM u
 def set_precedence(spark: SparkSession, root: str) -> DataFrame:
     """T1 union (T2 intersect T3) beside (T1 union T2) intersect T3, for the tag
     sets T1-T3 of trees 1-3: intersection binds tighter unless bracketed."""
-    r = rooted_live_quotes(spark, root)
-    bridge = read_table(spark, root, "quote_tags")
-    t1, t2, t3 = (_tags(r, bridge, i) for i in (1, 2, 3))
-    first = sets.union_distinct(t1, sets.intersect_distinct(t2, t3))
-    left_to_right = sets.intersect_distinct(sets.union_distinct(t1, t2), t3)
-    return first.select(F.lit("intersect_first").alias("variant"), "tag_id") \
-        .union(left_to_right.select(F.lit("left_to_right").alias("variant"), "tag_id"))
+    tagged = read_table(spark, root, "quote_tags") \
+        .join(rooted_live_quotes(spark, root).where(F.col("root_id").isin(1, 2, 3)).select("quote_id", "root_id"), "quote_id")
+    # One row per tag knows which trees use it; the set operations are then tests.
+    used = tagged.groupBy("tag_id").agg(*[F.bool_or(F.col("root_id") == i).alias(f"t{i}") for i in (1, 2, 3)])
+    variants = F.array(F.when(F.expr("t1 OR (t2 AND t3)"), F.lit("intersect_first")),
+                       F.when(F.expr("(t1 OR t2) AND t3"), F.lit("left_to_right")))
+    return used.select(F.explode(F.array_compact(variants)).alias("variant"), "tag_id")
 
 
 SET_PRECEDENCE_SQL = _ROOTED_SQL + """,

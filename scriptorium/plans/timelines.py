@@ -23,7 +23,7 @@ ORDER = ["created_at", "quote_id"]
 BUCKET_SECONDS = 3600
 
 
-def _numbered(spark: SparkSession, root: str, cols: list[str], running: dict[str, Column] | None = None,
+def _numbered(spark: SparkSession, root: str, cols: list[str | Column], running: dict[str, Column] | None = None,
               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     q = live_quotes(spark, root).select(*cols)
     return number_within(q, KEY, ORDER, time_bucket("created_at", bucket_seconds), running=running)
@@ -193,8 +193,8 @@ FROM d ORDER BY exact_days DESC, quote_id DESC LIMIT 20
 def lag_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Lengths one and two quotes back, and the change from the previous length
     (the row's own length standing in on an author's first quote)."""
-    q = _numbered(spark, root, ["quote_id", "author_id", "created_at", "text"])
-    q = q.withColumn("length", _length()).withColumn("_exists", F.lit(True))
+    q = _numbered(spark, root, ["quote_id", "author_id", "created_at", _length().alias("length")])
+    q = q.withColumn("_exists", F.lit(True))
     q = attach_offset(q, KEY, "ordinal", 1, {"len_prev1": "length", "_has_prev": "_exists"})
     q = attach_offset(q, KEY, "ordinal", 2, {"len_prev2": "length"})
     prev = F.when(F.col("_has_prev").isNull(), F.col("length")).otherwise(F.col("len_prev1"))
@@ -243,8 +243,8 @@ FROM r
 def moving_average_length(spark: SparkSession, root: str) -> DataFrame:
     """Trailing mean of text length over this quote and up to two before it
     (one place, half up), from running sums: sum(n) - sum(n - 3)."""
-    length = F.coalesce(_length(), F.lit(0)).cast("bigint")
-    q = _numbered(spark, root, ["quote_id", "author_id", "created_at", "text"], running={"_run": length})
+    length = F.coalesce(_length(), F.lit(0)).cast("bigint").alias("length")
+    q = _numbered(spark, root, ["quote_id", "author_id", "created_at", length], running={"_run": F.col("length")})
     q = attach_offset(q, KEY, "ordinal", 3, {"_run3": "_run"})
     window_sum = F.col("_run") - F.coalesce(F.col("_run3"), F.lit(0))
     window_len = F.least(F.col("ordinal"), F.lit(3))
