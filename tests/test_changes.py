@@ -36,15 +36,16 @@ def test_collection_details_against_flat_rows(spark, folder):
     counts = dict(con.sql("SELECT c.collection_id, count(i.item_id) FROM quote_collections c "
                           "LEFT JOIN collection_items i USING (collection_id) GROUP BY 1").fetchall())
     lists = {}
-    for cid, qid, added in con.sql(
-            "SELECT i.collection_id, q.quote_id, i.added_at FROM collection_items i "
+    names = dict(con.sql("SELECT collection_id, name FROM quote_collections").fetchall())
+    for cid, *item in con.sql(
+            "SELECT i.collection_id, q.quote_id, i.added_at, q.author, q.text FROM collection_items i "
             "JOIN quotes q ON q.quote_id = i.quote_id AND NOT q.is_deleted "
             "ORDER BY i.collection_id, i.added_at, i.item_id").fetchall():
-        lists.setdefault(cid, []).append((qid, added))
+        lists.setdefault(cid, []).append(tuple(item))
     assert set(got) == set(counts)
     for cid, row in got.items():
-        assert row.item_count == counts[cid]
-        assert [(x.quote_id, x.added_at) for x in row["items"]] == lists.get(cid, [])
+        assert row.item_count == counts[cid] and row.name == names[cid]
+        assert [(x.quote_id, x.added_at, x.author, x.text) for x in row["items"]] == lists.get(cid, [])
         assert row.item_count >= len(row["items"])
 
 
