@@ -148,10 +148,12 @@ def _calibrated(margin: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return b
 
 
-def fit(examples: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+def fit(examples: DataFrame, text: str = "text", toxic: str = "toxic", drawn_from: dict[bool, int] | None = None) -> ToxicityModel:
     """Learn from labelled documents; rows without a label are left out.
 
     About TRAINING_ROWS documents of each label are drawn by a hash of the text.
+    ``drawn_from`` tells how many rows of each label there were if the examples
+    are a sample themselves.
     Without both labels every document scores as the only one there is.
     """
     rows = examples.where(F.col(toxic).isNotNull()).select(F.coalesce(text, F.lit("")).alias("text"), (F.col(toxic) == 1).alias("toxic"))
@@ -213,7 +215,8 @@ def fit(examples: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxici
         margin = _margins(every, weights) + solved[-1]
     curve = _calibrated(_highest([(margin[w] - solved[-1]).tolist() for w in held]), labels.astype(float))
     # The sample has as many toxic as clean documents; the corpus has not.
-    drawn = np.minimum(1.0, [TRAINING_ROWS / counts[False], TRAINING_ROWS / counts[True]])
+    whole = drawn_from or counts
+    drawn = [min(counts[label], TRAINING_ROWS) / whole[label] for label in (False, True)]
     curve[-1] += np.log(drawn[0] / drawn[1])
     return ToxicityModel(weights, curve)
 
@@ -235,6 +238,14 @@ def document_toxicity(spark, root: str) -> DataFrame:
     that are not held out."""
     docs = read(spark, root, "documents")
     labels = read(spark, root, "labels").select(F.col("doc_id").alias("__labelled"), "toxic").where(~held_out(F.col("__labelled")))
-    model = fit(docs.join(labels, docs["doc_id"] == labels["__labelled"]).select("text", "toxic"))
+    labels = labels.where("toxic is not null").withColumn("toxic", F.col("toxic") == 1)
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    # Ids are drawn before texts are read: about TRAINING_ROWS of each label, few
+    # enough to send to where the texts are.
+    draw = F.pmod(F.xxhash64("__labelled"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = F.broadcast(labels.where(draw < F.when(F.col("toxic"), TRAINING_ROWS / counts.get(True, 1))
+                                     .otherwise(TRAINING_ROWS / counts.get(False, 1))))
+    examples = docs.join(drawn, docs["doc_id"] == drawn["__labelled"]).select("text", F.col("toxic").cast("int").alias("toxic"))
+    model = fit(examples, drawn_from=counts)
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
