@@ -110,5 +110,6 @@ def documents_like_good_ones(spark, root: str) -> DataFrame:
     """How much every document reads like those that people labelled good."""
     good = read(spark, root, "labels").where("quality = 1").select(F.col("doc_id").alias("__good")).distinct()
     docs = read(spark, root, "documents").select("doc_id", "text")
-    marked = docs.join(good, docs["doc_id"] == good["__good"], "left").withColumn("target", F.col("__good").isNotNull())
+    # The good documents grow with the corpus, so they are never broadcast.
+    marked = docs.join(good.hint("merge"), docs["doc_id"] == good["__good"], "left").withColumn("target", F.col("__good").isNotNull())
     return losses(marked).select("doc_id", "losses.*").withColumn("score", F.col("target_loss") - F.col("background_loss"))
