@@ -75,3 +75,20 @@ def hierarchy_roots(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_
     return state.where(F.col("done") & (F.col("hops") < max_depth)).select(
         F.col("node").alias(id_col), F.col("up").alias("root_id"),
         (F.col("hops") + 1).cast("int").alias("depth"))
+
+
+def ancestor_pairs(spark: SparkSession, nodes: DataFrame, id_col: str = "topic_id",
+                   parent_col: str = "parent_id", max_depth: int = 50) -> DataFrame:
+    """``id_col`` and ``ancestor_id`` of every node that ``hierarchy_roots``
+    reaches: a row for the node itself and one for each node above it.  The
+    known part of a node's line upwards doubles with every round."""
+    roots = hierarchy_roots(spark, nodes, id_col, parent_col, max_depth)
+    deepest = roots.agg(F.max("depth")).first()[0] or 1
+    state = nodes.join(roots, id_col, "left_semi").select(
+        F.col(id_col).alias("node"), F.col(parent_col).alias("up"), F.array(id_col).alias("line"))
+    for _ in range(math.ceil(math.log2(deepest))):
+        ahead = state.select(F.col("node").alias("_n"), F.col("up").alias("_up"), F.col("line").alias("_line"))
+        longer = F.when(F.col("_n").isNull(), F.col("line")).otherwise(F.concat("line", "_line"))
+        state = cut_lineage(spark, state.join(ahead, state["up"] == ahead["_n"], "left").select(
+            "node", F.col("_up").alias("up"), longer.alias("line")))
+    return state.select(F.col("node").alias(id_col), F.explode("line").alias("ancestor_id"))

@@ -23,6 +23,7 @@ from ..streaming import arrivals
 from ..streaming import membership as membership_stream
 from ..streaming import orders as orders_stream
 from ..streaming import sessions as sessions_stream
+from ..streaming import views as views_stream
 
 
 def _seq_bucket() -> Column:
@@ -82,3 +83,21 @@ def stream_session_reuse(spark: SparkSession, root: str, out: str | None = None)
             lambda src: sessions_stream.start(spark, src, families, f"{base}/out", f"{base}/checkpoint"),
             dt.timedelta(days=1), SCHEMAS["session_events"])
     return sessions_stream.alerts(spark, f"{base}/out")
+
+
+def stream_view_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly views and dwell time per quote, kept up to date while the view
+    log arrives in the order of its rows."""
+    base = out or new_run_dir(spark, "view_stream")
+    log = read_table(spark, root, "quote_views").select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    _replay(spark, log, ["_file", "_row"], F.struct("_file", F.floor(F.col("_row") / 65_536).alias("chunk")), "viewed_at", base,
+            lambda src: views_stream.start(spark, src, f"{base}/out", f"{base}/checkpoint"), None)
+    return views_stream.totals(spark, f"{base}/out")
+
+
+STREAM_VIEW_TOTALS_SQL = """
+SELECT date_trunc('hour', viewed_at) AS hour, quote_id, count(*) AS views, sum(dwell_seconds) AS dwell_seconds
+FROM (SELECT DISTINCT view_id, quote_id, viewed_at, dwell_seconds FROM quote_views)
+GROUP BY ALL
+"""
