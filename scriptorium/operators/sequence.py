@@ -120,20 +120,49 @@ def attach_offset(numbered: DataFrame, keys: Sequence[str], ordinal: str, k: int
     return join_on_keys(numbered, src, keys + [ordinal], how="left", keep=list(values))
 
 
-def tie_positions(numbered: DataFrame, keys: Sequence[str], tie: str, ordinal: str) -> DataFrame:
-    """Add ``_tie_first`` and ``_tie_last``: the least and greatest position among
-    rows of the key that share the value of ``tie``."""
-    keys = list(keys)
-    ties = numbered.groupBy(*keys, tie).agg(F.min(ordinal).alias("_tie_first"),
-                                           F.max(ordinal).alias("_tie_last"))
-    return join_on_keys(numbered, ties, keys + [tie], keep=["_tie_first", "_tie_last"])
-
+def ranks_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], tie: str, bucket: Column) -> DataFrame:
+    """Add four positions within the key: ``ordinal`` in ``order``, and by ``tie``
+    alone ``rank``, ``dense_rank`` and ``range_count``, the rows up to and with
+    all those that share its value.
 
-def dense_positions(df: DataFrame, keys: Sequence[str], tie: str, bucket_seconds: int,
-                    name: str = "dense_rank") -> DataFrame:
-    """Add ``name``: the position of the row's ``tie`` value among the distinct
-    values of its key (equal values share it, no gaps)."""
+    ``tie`` comes first in ``order`` and decides the ``bucket``, so tied rows lie
+    in one chunk, and a chunk's own ranks need only the totals before it.
+    """
     keys = list(keys)
-    distinct = df.select(*keys, tie).distinct()
-    ranked = number_within(distinct, keys, [tie], time_bucket(tie, bucket_seconds), name=name)
-    return join_on_keys(df, ranked, keys + [tie], keep=[name])
+    base = df.withColumn("_chunk", F.struct(*keys, bucket.alias("_bucket")))
+    rows, ties = W.partitionBy("_chunk").orderBy(*order), W.partitionBy("_chunk").orderBy(tie)
+    local = {"ordinal": F.row_number().over(rows), "rank": F.rank().over(ties),
+             "dense_rank": F.dense_rank().over(ties), "range_count": F.count("*").over(ties)}
+    before = (W.partitionBy(*[F.col("_chunk").getField(k) for k in keys]) if keys else W) \
+        .orderBy(F.col("_chunk").getField("_bucket")).rowsBetween(W.unboundedPreceding, -1)
+    offsets = base.groupBy("_chunk", tie).agg(F.count("*").alias("_n")).groupBy("_chunk") \
+        .agg(F.sum("_n").alias("_rows"), F.count("*").alias("_values")) \
+        .select("_chunk", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_rows", "_values")])
+    return base.select("*", *[c.alias(f"_{name}") for name, c in local.items()]).join(offsets, "_chunk").select(
+        *df.columns, *[(F.col(f"_{name}") + F.col("_values" if name == "dense_rank" else "_rows")).alias(name) for name in local])
+
+
+def neighbours_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                      values: dict[str, tuple[str, int]]) -> DataFrame:
+    """Add columns taken from nearby rows of the same key.  ``values`` maps each
+    new name to a column and how many rows earlier (or, negative, later) it is
+    read; NULL where there is no such row.
+
+    Nearly all neighbours lie in the row's own chunk.  Only rows at the edges of
+    chunks look further, in a window that holds nothing but such rows.
+    """
+    def read(window) -> dict[str, Column]:
+        return {new: (F.lag(c, k) if k > 0 else F.lead(c, -k)).over(window) for new, (c, k) in values.items()}
+
+    reach = max(abs(k) for _, k in values.values())
+    chunk = W.partitionBy("_chunk")
+    rows = df.withColumn("_chunk", F.struct(*keys, bucket.alias("_bucket"))).select(
+        "*", (F.row_number().over(chunk.orderBy(*order)) - 1).alias("_before"), F.count("*").over(chunk).alias("_size"),
+        *[c.alias(new) for new, c in read(chunk.orderBy(*order)).items()]) \
+        .withColumn("_after", F.col("_size") - F.col("_before") - 1)
+    at_edge = F.least("_before", "_after") < reach
+    across = read(W.partitionBy(*keys).orderBy(*order))
+    edges = rows.where(at_edge).select(*df.columns, *[
+        F.when(F.col("_before" if k > 0 else "_after") >= abs(k), F.col(new)).otherwise(across[new]).alias(new)
+        for new, (_, k) in values.items()])
+    return rows.where(~at_edge).select(*df.columns, *values).unionByName(edges)

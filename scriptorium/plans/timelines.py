@@ -13,8 +13,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.numbers import rounded_ratio
-from ..operators.sequence import (attach_offset, dense_positions, join_on_keys, number_within,
-                                  epoch_micros, tie_positions, time_bucket)
+from ..operators.sequence import (attach_offset, epoch_micros, join_on_keys, neighbours_within, number_within,
+                                  ranks_within, time_bucket)
 from ..sources.tables import read_table
 from ._common import live_quotes
 
@@ -29,6 +29,16 @@ def _numbered(spark: SparkSession, root: str, cols: list[str | Column], running:
     return number_within(q, KEY, ORDER, time_bucket("created_at", bucket_seconds), running=running)
 
 
+def _ranked(spark: SparkSession, root: str) -> DataFrame:
+    q = live_quotes(spark, root).select("quote_id", "author_id", "created_at")
+    return ranks_within(q, KEY, ORDER, "created_at", time_bucket("created_at", BUCKET_SECONDS))
+
+
+def _beside(spark: SparkSession, root: str, cols: list[str | Column], values: dict[str, tuple[str, int]]) -> DataFrame:
+    q = live_quotes(spark, root).select(*cols)
+    return neighbours_within(q, KEY, ORDER, time_bucket("created_at", BUCKET_SECONDS), values)
+
+
 def _length(text: str = "text") -> Column:
     """Characters of the text without trailing spaces; NULL for NULL text."""
     return F.length(F.rtrim(F.col(text)))
@@ -60,11 +70,8 @@ WINDOW w AS (PARTITION BY author_id ORDER BY created_at, quote_id)
 def running_count_frames(spark: SparkSession, root: str) -> DataFrame:
     """Running count under a row frame, and under a range frame on created_at in
     which tied times all count (tied rows share the value)."""
-    n = _numbered(spark, root, ["quote_id", "author_id", "created_at"])
-    n = tie_positions(n, KEY, "created_at", "ordinal")
-    return n.select("quote_id", "author_id",
-                    F.col("ordinal").cast("bigint").alias("rows_count"),
-                    F.col("_tie_last").cast("bigint").alias("range_count"))
+    return _ranked(spark, root).select("quote_id", "author_id", F.col("ordinal").cast("bigint").alias("rows_count"),
+                                       F.col("range_count").cast("bigint").alias("range_count"))
 
 
 RUNNING_COUNT_FRAMES_SQL = """
@@ -102,13 +109,10 @@ WINDOW w AS (PARTITION BY author_id ORDER BY created_at, quote_id
 
 def rank_within_author(spark: SparkSession, root: str) -> DataFrame:
     """Row number by (created_at, quote_id); rank and dense rank by created_at alone."""
-    n = _numbered(spark, root, ["quote_id", "author_id", "created_at"])
-    n = tie_positions(n, KEY, "created_at", "ordinal")
-    n = dense_positions(n, KEY, "created_at", BUCKET_SECONDS)
-    return n.select("quote_id", "author_id",
-                    F.col("ordinal").cast("int").alias("row_num"),
-                    F.col("_tie_first").cast("int").alias("rank"),
-                    F.col("dense_rank").cast("int").alias("dense_rank"))
+    return _ranked(spark, root).select("quote_id", "author_id",
+                                       F.col("ordinal").cast("int").alias("row_num"),
+                                       F.col("rank").cast("int").alias("rank"),
+                                       F.col("dense_rank").cast("int").alias("dense_rank"))
 
 
 RANK_WITHIN_AUTHOR_SQL = """
@@ -155,9 +159,8 @@ def longest_gaps(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` longest silences between consecutive live quotes of one author:
     calendar days, exact days (whole seconds / 86400, two places, half up),
     calendar days to the next quote, and the previous quote's id."""
-    q = _numbered(spark, root, ["quote_id", "author_id", "created_at"])
-    q = attach_offset(q, KEY, "ordinal", 1, {"prev_created_at": "created_at", "prev_quote_id": "quote_id"})
-    q = attach_offset(q, KEY, "ordinal", -1, {"next_created_at": "created_at"})
+    q = _beside(spark, root, ["quote_id", "author_id", "created_at"], {
+        "prev_created_at": ("created_at", 1), "prev_quote_id": ("quote_id", 1), "next_created_at": ("created_at", -1)})
     seconds = F.floor(epoch_micros("created_at") / 1_000_000) - F.floor(epoch_micros("prev_created_at") / 1_000_000)
     gaps = q.where(F.col("prev_created_at").isNotNull()).select(
         "quote_id", "author_id", "prev_quote_id",
@@ -193,11 +196,9 @@ FROM d ORDER BY exact_days DESC, quote_id DESC LIMIT 20
 def lag_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Lengths one and two quotes back, and the change from the previous length
     (the row's own length standing in on an author's first quote)."""
-    q = _numbered(spark, root, ["quote_id", "author_id", "created_at", _length().alias("length")])
-    q = q.withColumn("_exists", F.lit(True))
-    q = attach_offset(q, KEY, "ordinal", 1, {"len_prev1": "length", "_has_prev": "_exists"})
-    q = attach_offset(q, KEY, "ordinal", 2, {"len_prev2": "length"})
-    prev = F.when(F.col("_has_prev").isNull(), F.col("length")).otherwise(F.col("len_prev1"))
+    q = _beside(spark, root, ["quote_id", "author_id", "created_at", _length().alias("length")], {
+        "len_prev1": ("length", 1), "len_prev2": ("length", 2), "_prev_id": ("quote_id", 1)})
+    prev = F.when(F.col("_prev_id").isNull(), F.col("length")).otherwise(F.col("len_prev1"))
     return q.select("quote_id", "author_id", "length", "len_prev1", "len_prev2",
                     (F.col("length") - prev).alias("delta"))
 
@@ -242,12 +243,12 @@ FROM r
 
 def moving_average_length(spark: SparkSession, root: str) -> DataFrame:
     """Trailing mean of text length over this quote and up to two before it
-    (one place, half up), from running sums: sum(n) - sum(n - 3)."""
+    (one place, half up)."""
     length = F.coalesce(_length(), F.lit(0)).cast("bigint").alias("length")
-    q = _numbered(spark, root, ["quote_id", "author_id", "created_at", length], running={"_run": F.col("length")})
-    q = attach_offset(q, KEY, "ordinal", 3, {"_run3": "_run"})
-    window_sum = F.col("_run") - F.coalesce(F.col("_run3"), F.lit(0))
-    window_len = F.least(F.col("ordinal"), F.lit(3))
+    q = _beside(spark, root, ["quote_id", "author_id", "created_at", length], {
+        "_prev1": ("length", 1), "_prev2": ("length", 2)})
+    window_sum = F.col("length") + F.coalesce("_prev1", F.lit(0)) + F.coalesce("_prev2", F.lit(0))
+    window_len = 1 + F.col("_prev1").isNotNull().cast("int") + F.col("_prev2").isNotNull().cast("int")
     return q.select("quote_id", "author_id", rounded_ratio(window_sum, window_len, 1, 6).alias("moving_avg"))
 
 

@@ -54,6 +54,16 @@ def test_view_reports_prune_and_push_down(spark, job, filtered):
             assert filtered in pushed, scan
 
 
+@pytest.mark.parametrize("job", [timelines.rank_within_author, timelines.running_count_frames, timelines.longest_gaps,
+                                 timelines.lag_offsets, timelines.moving_average_length])
+def test_timelines_read_quotes_twice_at_most_and_shuffle_no_text(spark, job):
+    plan = job(spark, data_dir("sf0.001"))
+    assert 1 <= len(_scans(plan, "quotes")) <= 2
+    for node in _walk(_physical(plan)):
+        if node.getClass().getSimpleName() == "ShuffleExchangeExec":
+            assert "text" not in [a.name() for a in map(node.output().apply, range(node.output().size()))]
+
+
 def _source_below(node):
     """The first node under ``node`` that is not a sort, exchange, projection
     or another window."""

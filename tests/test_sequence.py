@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from scriptorium.operators.sequence import (attach_offset, dense_positions, number_within, tie_positions,
+from scriptorium.operators.sequence import (attach_offset, neighbours_within, number_within, ranks_within,
                                            time_bucket)
 
 from .conftest import rows_of_spark
@@ -47,11 +48,21 @@ def test_whole_table_numbering_matches_window(spark):
 
 def test_rank_and_dense_rank_match_windows(spark):
     df = spark.createDataFrame(_rows(), "id bigint, k bigint, ts timestamp_ntz, m int")
-    n = number_within(df, ["k"], ["ts", "id"], time_bucket("ts", 3600), name="pos")
-    n = tie_positions(n, ["k"], "ts", "pos")
-    n = dense_positions(n, ["k"], "ts", 3600, name="dense")
+    got = ranks_within(df, ["k"], ["ts", "id"], "ts", time_bucket("ts", 3600))
     w = W.partitionBy("k").orderBy("ts")
-    want = df.select("id", F.rank().over(w).alias("rank"), F.dense_rank().over(w).alias("dense"),
+    want = df.select("id", F.rank().over(w).alias("rank"), F.dense_rank().over(w).alias("dense_rank"),
                      F.count(F.lit(1)).over(w).alias("range_count"))
-    got = n.select("id", F.col("_tie_first").alias("rank"), "dense", F.col("_tie_last").alias("range_count"))
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+    numbered = df.select("id", F.row_number().over(W.partitionBy("k").orderBy("ts", "id")).alias("ordinal"))
+    assert rows_of_spark(got.select("id", "ordinal")) == rows_of_spark(numbered)
+
+
+@pytest.mark.parametrize("seconds", [60, 3600, 86400, 10**9])
+def test_neighbours_match_windows(spark, seconds):
+    """From chunks of single rows to one chunk for all."""
+    df = spark.createDataFrame(_rows(), "id bigint, k bigint, ts timestamp_ntz, m int")
+    got = neighbours_within(df, ["k"], ["ts", "id"], time_bucket("ts", seconds), {
+        "one": ("m", 1), "three": ("id", 3), "next": ("id", -1), "next_two": ("m", -2)})
+    w = W.partitionBy("k").orderBy("ts", "id")
+    want = df.select("*", F.lag("m").over(w), F.lag("id", 3).over(w), F.lead("id").over(w), F.lead("m", 2).over(w))
     assert rows_of_spark(got) == rows_of_spark(want)
