@@ -78,21 +78,26 @@ def losses(docs: DataFrame, text: str = "text", target: str = "target", into: st
                                              ["pair", "every", "target"])
 
     found = docs.select(text, target).mapInArrow(counted, "pair int, every long, target long") \
-        .groupBy("pair").agg(F.sum("every").cast("float").alias("every"), F.sum("target").cast("float").alias("target")).toPandas()
+        .groupBy("pair").agg(F.sum("every").cast("float").alias("every"), F.sum("target").cast("float").alias("target")).toArrow()
+    found = {name: found[name].to_numpy() for name in found.column_names}
     models = []
-    scale = found["target"].sum() / max(found["every"].sum(), 1)
+    scale = found["target"].sum(dtype=np.float64) / max(found["every"].sum(dtype=np.float64), 1)
     for column, factor in (("target", 1.0), ("every", scale)):
         counts = np.zeros(size * size, np.float32)
-        counts[found["pair"].to_numpy(np.int64)] = found[column] * factor
+        counts[found["pair"]] = found[column] * factor
         counts = counts.reshape(size, size)
         words = counts.sum(0, dtype=np.float64) + 0.5
         words = (words / words.sum()).astype(np.float32)
         counts += SMOOTHING * words
         counts /= counts.sum(1, keepdims=True)
-        models.append(-np.log(counts, out=counts).ravel())
+        models.append(np.negative(np.log(counts, out=counts), out=counts).ravel())
+    # Broadcast once, the models are files to the driver, and each Python worker
+    # loads them once rather than with every task.
+    shared = docs.sparkSession.sparkContext.broadcast((numbers, models))
 
     @F.arrow_udf(LOSSES)
     def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers, models = shared.value
         for batch in texts:
             tokens, means = [], ([], [])
             for t in batch.to_pylist():
