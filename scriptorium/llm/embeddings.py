@@ -117,11 +117,13 @@ def linked(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_id", v
                     for home, dx, dy in [(True, 0, 0), *((False, *d) for d in AROUND)]:
                         for other in range(parts):
                             part, one = (nodes[own] % parts).astype(np.int32), np.full(len(own), other, np.int32)
-                            yield pa.RecordBatch.from_arrays([
+                            sending = pa.RecordBatch.from_arrays([
                                 pa.array(np.full(len(own), dims, np.int32)), pa.array(np.full(len(own), block, np.int32)),
                                 pa.array(first + dx), pa.array(second + dy), *map(pa.array, (part, one) if home else (one, part)),
                                 pa.array(np.full(len(own), home)), pa.array(nodes[own]), pa.array(copies[own]), text],
                                 ["dims", "block", "x", "y", "part", "other", "home", "node", "copies", "vector"])
+                            # Two parts of one cell meet once, not as home and guest both ways.
+                            yield sending if home or dx or dy else sending.filter(pa.array(one <= part))
 
     def met(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         dims, block = key[0].as_py(), key[1].as_py()

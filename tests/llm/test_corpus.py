@@ -187,7 +187,9 @@ def test_repeated_passages(docs, rows, spark):
     assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == want
 
 
-def test_embedding_links(spark):
+@pytest.mark.parametrize("cell_rows", [embeddings.CELL_ROWS, 70])
+def test_embedding_links(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(1)
     base = rng.standard_normal((40, 19))
     vectors = [(i, (base[i % 40] + rng.standard_normal(19) * 0.2 * (i % 3)).tolist()) for i in range(200)]
