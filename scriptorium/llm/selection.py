@@ -6,33 +6,49 @@ so that smoothing weighs on both alike.  A document's score is the mean over its
 tokens of the target's loss less the background's: the lower, the more it reads
 like the target.
 
-The vocabulary is the corpus's most frequent words; all others are one token.
-The models thus have a fixed size, while their counts come from every document.
+Both models know every word and every pair of neighbouring words.  Counts of
+pairs of the most frequent words fit a matrix that each task holds.  All others
+stay distributed: each occurrence of a rarer word goes, with its neighbours, to
+the task that holds all occurrences of that word, and so all counts it needs.
+No word there is frequent enough to outweigh the others.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import read
+from .tables import read, staged
 
+#: Numbers for frequent words, those of START and OTHER included.
 VOCABULARY = 2048
 #: Weight of the unigram model in counts, and words counted before they are passed on.
 SMOOTHING, COUNTED_WORDS = 20.0, 500_000
+#: Occurrences of rarer words that are packed, and later counted, at a time.
+BUCKET_TOKENS = 2_000_000
 START, OTHER = 0, 1
 LOSSES = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("target_loss", T.DoubleType()),
                        T.StructField("background_loss", T.DoubleType())])
 
 
-def vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> dict[str, int]:
-    """Token numbers of the most frequent lower-cased words of all documents."""
+class _Numbers(dict):
+    """Numbers of the frequent words.  Any other word has a negative one, from
+    63 bits of its hash."""
+
+    def __missing__(self, word: str) -> int:
+        return ~(xxhash.xxh3_64_intdigest(word) >> 1)
+
+
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``word``, ``n``: how often each lower-cased word occurs in all documents."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[str] = Counter()
         for batch in batches:
@@ -44,32 +60,78 @@ def vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> d
         yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())],
                                          ["word", "n"])
 
-    top = docs.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "word").limit(size - 2).collect()
-    return {r["word"]: i + 2 for i, r in enumerate(top)}
+    return docs.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pairs(text: str | None, numbers: dict[str, int], size: int) -> np.ndarray:
-    """Each token with the one before it, as one number."""
+def _numbered(text: str | None, numbers: _Numbers) -> np.ndarray:
+    """START and the numbers of a text's words."""
     words = (text or "").lower().split()
-    ids = np.array([START, *(numbers.get(w, OTHER) for w in words)], np.int64)
+    return np.fromiter(chain([START], map(numbers.__getitem__, words)), np.int64, len(words) + 1)
+
+
+def _pairs(ids: np.ndarray, size: int) -> np.ndarray:
+    """Each token with the one before it, as one number; rarer words are OTHER."""
+    ids = np.where(ids < 0, OTHER, ids)
     return ids[:-1] * size + ids[1:]
 
 
+def _packed(columns: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers, compressed with bytes of equal weight together."""
+    return pa.compress(np.ascontiguousarray(columns).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(packed, n * 5 * 8, "zstd"), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(flat.T).view(np.int64).reshape(5, n)
+
+
+def _groups(*keys: np.ndarray) -> np.ndarray:
+    """For each row the number of its group of equal keys."""
+    order = np.lexsort(keys)
+    new = np.zeros(len(order), bool)
+    for key in keys:
+        new[1:] |= np.diff(key[order]) != 0
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new)
+    return number
+
+
+def _rare_losses(tokens: np.ndarray, scale: float, total: float, unigrams: list[np.ndarray]) -> list[np.ndarray]:
+    """Both models' losses at all occurrences of some rarer words: of the word
+    itself, and what it adds to the loss of the word after it."""
+    word, before, after, _, aimed = tokens
+    same, pair, next_pair = _groups(word), _groups(word, before), _groups(word, after)
+    followed, frequent, found = after != START, after > OTHER, []
+    for weight, unigram in zip((aimed.astype(float), np.full(len(word), scale)), unigrams):
+        counts = np.bincount(same, weight)[same]
+        loss = -np.log(np.bincount(pair, weight)[pair] + SMOOTHING * (counts + 0.5) / total)
+        loss += followed * np.log(np.bincount(same, weight * followed)[same] + SMOOTHING)
+        loss -= frequent * np.log(np.bincount(next_pair, weight)[next_pair] + SMOOTHING * unigram[after])
+        found.append(loss)
+    return found
+
+
 def losses(docs: DataFrame, text: str = "text", target: str = "target", into: str = "losses",
            size: int = VOCABULARY) -> DataFrame:
     """Add column ``into``: number of tokens and both models' mean loss in nats.
 
     ``target`` marks the rows of the target corpus; null counts as false.
     Texts without words, and null ones, have no tokens and losses of 0.
+    ``size`` bounds what each task holds of the models; losses don't depend on it.
     """
-    numbers = vocabulary(docs, text, size)
+    # Written once, the rows have numbers that stay the same in every pass.
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "selection-rows")
+    words = staged(word_counts(rows, text), "words")
+    top = words.orderBy(F.desc("n"), "word").limit(size - 2).collect()
+    numbers = _Numbers((r["word"], i + 2) for i, r in enumerate(top))
+    n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    buckets = (n_tokens - sum(r["n"] for r in top)) // BUCKET_TOKENS + 1
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, size * size), np.int64)
         for batch in batches:
             for t, aimed in zip(*(column.to_pylist() for column in batch.columns)):
-                pairs, n = np.unique(_pairs(t, numbers, size), return_counts=True)
+                pairs, n = np.unique(_pairs(_numbered(t, numbers), size), return_counts=True)
                 seen[0, pairs] += n
                 if aimed:
                     seen[1, pairs] += n
@@ -77,19 +139,23 @@ def losses(docs: DataFrame, text: str = "text", target: str = "target", into: st
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, seen[:, part])],
                                              ["pair", "every", "target"])
 
-    found = docs.select(text, target).mapInArrow(counted, "pair int, every long, target long") \
+    found = rows.select(text, target).mapInArrow(counted, "pair int, every long, target long") \
         .groupBy("pair").agg(F.sum("every").cast("float").alias("every"), F.sum("target").cast("float").alias("target")).toArrow()
     found = {name: found[name].to_numpy() for name in found.column_names}
-    models = []
-    scale = found["target"].sum(dtype=np.float64) / max(found["every"].sum(dtype=np.float64), 1)
+    models, unigrams = [], []
+    aimed_tokens = found["target"].sum(dtype=np.float64)
+    scale, total = float(aimed_tokens / max(n_tokens, 1)), float(aimed_tokens + 0.5 * max(n_words, 1))
     for column, factor in (("target", 1.0), ("every", scale)):
         counts = np.zeros(size * size, np.float32)
         counts[found["pair"]] = found[column] * factor
         counts = counts.reshape(size, size)
-        words = counts.sum(0, dtype=np.float64) + 0.5
-        words = (words / words.sum()).astype(np.float32)
-        counts += SMOOTHING * words
-        counts /= counts.sum(1, keepdims=True)
+        unigrams.append((counts.sum(0, dtype=np.float64) + 0.5) / total)
+        contexts = (counts.sum(1, dtype=np.float64) + SMOOTHING).astype(np.float32)
+        counts += (SMOOTHING * unigrams[-1]).astype(np.float32)
+        # Of a pair with a rarer word, only a frequent first word's share is known here.
+        counts[:, OTHER] = 1
+        counts /= contexts[:, None]
+        counts[OTHER] = 1
         models.append(np.negative(np.log(counts, out=counts), out=counts).ravel())
     # Broadcast once, the models are files to the driver, and each Python worker
     # loads them once rather than with every task.
@@ -99,16 +165,55 @@ def losses(docs: DataFrame, text: str = "text", target: str = "target", into: st
     def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         numbers, models = shared.value
         for batch in texts:
-            tokens, means = [], ([], [])
+            tokens, sums = [], ([], [])
             for t in batch.to_pylist():
-                pairs = _pairs(t, numbers, size)
+                pairs = _pairs(_numbered(t, numbers), size)
                 tokens.append(len(pairs))
-                for mean, model in zip(means, models):
-                    mean.append(float(model[pairs].mean(dtype=np.float64)) if len(pairs) else 0.0)
-            yield pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), *(pa.array(m, pa.float64()) for m in means)],
+                for found, model in zip(sums, models):
+                    found.append(float(model[pairs].sum(dtype=np.float64)))
+            yield pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), *(pa.array(x, pa.float64()) for x in sums)],
                                              LOSSES.names)
 
-    return docs.withColumn(into, scored(text))
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Occurrences of rarer words: word, word before, word after, row, target."""
+        def packed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            tokens = np.concatenate(held, axis=1)
+            bucket = tokens[0] % buckets
+            order = np.lexsort((tokens[1], tokens[0], bucket))
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                yield pa.RecordBatch.from_pydict({"bucket": [int(bucket[part[0]])], "n": [len(part)], "packed": [_packed(tokens[:, part])]})
+
+        held, n = [], 0
+        for batch in batches:
+            for t, aimed, row in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = _numbered(t, numbers)
+                at = np.flatnonzero(ids < 0)
+                if len(at):
+                    after = np.append(np.where(ids < 0, OTHER, ids), START)[at + 1]
+                    held.append(np.stack([ids[at], ids[at - 1], after, np.full(len(at), row), np.full(len(at), int(bool(aimed)))]))
+                    n += len(at)
+                if n >= BUCKET_TOKENS:
+                    yield from packed(held)
+                    held, n = [], 0
+        if held:
+            yield from packed(held)
+
+    def met(group: pa.Table) -> pa.Table:
+        tokens = np.concatenate([_unpacked(p, n) for p, n in zip(group["packed"].to_pylist(), group["n"].to_pylist())], axis=1)
+        own, at = np.unique(tokens[3], return_inverse=True)
+        return pa.table([own, *(np.bincount(at, x) for x in _rare_losses(tokens, scale, total, unigrams))],
+                        ["__row", "__target", "__every"])
+
+    rare = rows.select(text, target, "__row").mapInArrow(sent, "bucket long, n long, packed binary") \
+        .groupBy("bucket").applyInArrow(met, "__row long, __target double, __every double") \
+        .groupBy("__row").agg(F.sum("__target").alias("__target"), F.sum("__every").alias("__every"))
+
+    def mean(known: str, more: str) -> Column:
+        return (F.col(f"__known.{known}") + F.coalesce(more, F.lit(0.0))) / F.greatest("__known.n_tokens", F.lit(1))
+
+    return rows.withColumn("__known", scored(text)).join(rare, "__row", "left").withColumn(into, F.struct(
+        "__known.n_tokens", mean("target_loss", "__target").alias("target_loss"), mean("background_loss", "__every").alias("background_loss"))) \
+        .drop("__row", "__known", "__target", "__every")
 
 
 def documents_like_good_ones(spark, root: str) -> DataFrame:

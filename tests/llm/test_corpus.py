@@ -232,6 +232,31 @@ def test_losses_are_lower_for_the_target_s_kind(spark):
     assert gain[rows[0][0]] < 0 < gain[rows[9][0]] and gain[None] == gain[""] == 0
 
 
+@pytest.mark.parametrize("size", [5, selection.VOCABULARY])
+def test_losses_count_every_word_and_pair(docs, rows, monkeypatch, size):
+    monkeypatch.setattr(selection, "BUCKET_TOKENS", 700)
+    texts = {i: ["", *(text or "").lower().split()] for i, text, *_ in rows}
+    pairs, words, starts = ([Counter(), Counter()] for _ in range(3))
+    for i, found in texts.items():
+        for model in (0, 1) if i % 3 == 0 else (1,):
+            pairs[model].update(zip(found, found[1:]))
+            words[model].update(found[1:])
+            starts[model].update(found[:-1])
+    aimed, every = (sum(w.values()) for w in words)
+
+    def loss(found: list[str], model: int) -> float:
+        scale = aimed / every if model else 1
+        likely = [(scale * pairs[model][a, b] + selection.SMOOTHING * (scale * words[model][b] + 0.5) / (aimed + 0.5 * len(words[1])))
+                  / (scale * starts[model][a] + selection.SMOOTHING) for a, b in zip(found, found[1:])]
+        return -float(np.mean(np.log(likely))) if likely else 0.0
+
+    found = selection.losses(docs.withColumn("target", F.col("doc_id") % 3 == 0), size=size).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        words_of = texts[r["doc_id"]]
+        assert tuple(r["losses"]) == pytest.approx((len(words_of) - 1, loss(words_of, 0), loss(words_of, 1)), abs=1e-5)
+
+
 def test_empty_tables(spark, empty):
     model = tokens.read_model()
     unlabelled = empty.withColumn("toxic", F.lit(None).cast("int")).withColumn("target", F.lit(True))
