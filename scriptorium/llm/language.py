@@ -30,14 +30,13 @@ PREDICTION = T.StructType([T.StructField("lang", T.StringType()), T.StructField(
 
 
 def grams(text: str) -> np.ndarray:
-    """The distinct n-grams of a text as numbers.  Characters beyond Latin-1
-    stand for their block of 128, which tells scripts apart."""
+    """The distinct n-grams of a text as numbers: 21 bits a character hold every
+    code point, so different n-grams never share a number."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(codes < 256, codes, 128 | codes >> 7 & 127)
-    padded = np.concatenate([[np.uint32(0)] * 2, codes]).astype(np.uint32)
-    triples = np.unique(padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:])
+    padded = np.concatenate([[0, 0], codes]).astype(np.int64)
+    triples = np.unique(padded[:-2] << 42 | padded[1:-1] << 21 | padded[2:])
     # A gram that starts with 0 is a shorter one, or stands at the text's start.
-    return np.unique(np.concatenate([triples, triples & 0xFFFF, triples & 0xFF]))
+    return np.unique(np.concatenate([triples, triples & (1 << 42) - 1, triples & (1 << 21) - 1]))
 
 
 @dataclass(frozen=True)
@@ -80,7 +79,7 @@ def fit(examples: DataFrame, text: str = "text", lang: str = "lang") -> Language
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.empty(0, np.uint32), np.empty((0, 0)))
+        return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0)))
 
     @F.arrow_udf(T.BinaryType())
     def packed(texts: pa.Array) -> pa.Array:
@@ -90,7 +89,7 @@ def fit(examples: DataFrame, text: str = "text", lang: str = "lang") -> Language
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sample = rows.where(draw < share[F.col("lang")]).select("lang", packed("text").alias("grams"), draw.alias("draw")) \
         .toPandas().sort_values(["draw", "lang", "grams"])
-    found = [np.frombuffer(x, np.uint32) for x in sample["grams"]]
+    found = [np.frombuffer(x, np.int64) for x in sample["grams"]]
     marks = np.flatnonzero(sample.groupby("lang").cumcount().to_numpy() < LANDMARKS)
     vocabulary = np.unique(np.concatenate([found[i] for i in marks]))
     basis = _kernel([found[i] for i in marks], vocabulary)

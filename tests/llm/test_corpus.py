@@ -214,6 +214,16 @@ def test_language_of_texts_not_learned_from(spark):
     assert {tuple(r[0]) for r in odd.select(language.identify(F.col("text"), model)).collect()} == {("und", 0.0)}
 
 
+def test_languages_of_one_alphabet_are_told_apart(spark):
+    rng = random.Random(12)
+    syllables = {"aa": ["жи", "до", "ка"], "bb": ["лу", "не", "мя"]}
+    texts = [(" ".join("".join(rng.choices(syllables[k], k=3)) for _ in range(9)), k) for k in syllables for _ in range(60)]
+    frame = spark.createDataFrame(texts, "text string, lang string")
+    model = language.fit(frame.where(F.crc32("text") % 3 != 0))
+    found = frame.where(F.crc32("text") % 3 == 0).select("lang", language.identify(F.col("text"), model).alias("found")).collect()
+    assert len(found) > 20 and all(r["found"]["lang"] == r["lang"] for r in found)
+
+
 def test_insults_are_recognised_with_letters_inserted(spark):
     rng = random.Random(9)
     harmless = ["".join(rng.choices("aeionrstlm", k=6)) for _ in range(300)]
