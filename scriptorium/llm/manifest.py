@@ -158,8 +158,9 @@ def proven(leaves: DataFrame, source: str = "source", doc_id: str = "doc_id", di
     id are ordered by digest.  Columns of those names are replaced.
     """
     kept = leaves.drop("subroot", "root", "siblings", "turns")
-    rows = in_order(kept.select(F.col(source).alias("source"), F.col(doc_id).alias("doc_id"), F.col(digest).alias("digest"),
-                                F.struct(*kept.columns).alias("row")), "source", "doc_id", "digest")
+    # Written first, since dealing by range reads its input twice.
+    rows = in_order(staged(kept.select(F.col(source).alias("source"), F.col(doc_id).alias("doc_id"), F.col(digest).alias("digest"),
+                                F.struct(*kept.columns).alias("row")), "digests"), "source", "doc_id", "digest")
     trees = in_order(rows.groupBy("source").agg(F.min("place").alias("start"), F.count("*").alias("size")), "source") \
         .select(F.col("source").alias("__source"), F.col("place").alias("tree"), "start", "size")
     trees = staged(trees, "sources")
