@@ -176,10 +176,12 @@ def _none(v):
 
 
 def whole_numbers(rows: list[tuple], columns: list[str], *ids: str) -> pd.DataFrame:
-    """Rows as a frame whose ``ids``, where some are missing, stay exact."""
+    """Rows as a frame whose ``ids``, where some are missing, stay exact, and
+    whose other columns keep Python's types, also when there are no rows."""
     numbers = {c: pd.array([row[columns.index(c)] for row in rows], dtype="Int64") for c in ids}
     rest = [None if c in ids else i for i, c in enumerate(columns)]
-    return pd.DataFrame({c: numbers[c] if i is None else [row[i] for row in rows] for c, i in zip(columns, rest)})
+    return pd.DataFrame({c: numbers[c] if i is None else pd.Series([row[i] for row in rows], dtype=object)
+                         for c, i in zip(columns, rest)})
 
 
 def _session_partition(ttl: dt.timedelta):

@@ -158,7 +158,9 @@ FROM top
 def longest_gaps(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` longest silences between consecutive live quotes of one author:
     calendar days, exact days (whole seconds / 86400, two places, half up),
-    calendar days to the next quote, and the previous quote's id."""
+    calendar days to the next quote, and the previous quote's id.  Longest first
+    by calendar days, then by the author's stored name, missing authors last,
+    then by quote id."""
     q = _beside(spark, root, ["quote_id", "author_id", "created_at"], {
         "prev_created_at": ("created_at", 1), "prev_quote_id": ("quote_id", 1), "next_created_at": ("created_at", -1)})
     seconds = F.floor(epoch_micros("created_at") / 1_000_000) - F.floor(epoch_micros("prev_created_at") / 1_000_000)
@@ -167,9 +169,11 @@ def longest_gaps(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
         F.datediff("created_at", "prev_created_at").alias("calendar_days"),
         rounded_ratio(seconds, F.lit(86400), 2, 10).alias("exact_days"),
         F.datediff("next_created_at", "created_at").alias("next_gap_days"))
-    top = gaps.orderBy(F.col("exact_days").desc(), F.col("quote_id").desc()).limit(n)
+    names = read_table(spark, root, "authors").select("author_id", "full_name")
+    order = [F.desc("calendar_days"), F.asc_nulls_last("full_name"), F.asc("quote_id")]
+    top = gaps.join(names, "author_id", "left").orderBy(*order).limit(n)
     return top.select(
-        F.row_number().over(W.orderBy(F.col("exact_days").desc(), F.col("quote_id").desc())).alias("position"),
+        F.row_number().over(W.orderBy(*order)).alias("position"),
         "quote_id", "author_id", "prev_quote_id", "calendar_days", "exact_days", "next_gap_days")
 
 
@@ -181,15 +185,15 @@ WITH g AS (
   FROM quotes WHERE NOT is_deleted
   WINDOW w AS (PARTITION BY author_id ORDER BY created_at, quote_id)),
 d AS (
-  SELECT quote_id, author_id, prev_quote_id,
+  SELECT quote_id, g.author_id, a.full_name, prev_quote_id,
     CAST(date_diff('day', CAST(prev_at AS DATE), CAST(created_at AS DATE)) AS INTEGER) AS calendar_days,
     CAST(CAST((2 * 100 * (epoch(date_trunc('second', created_at)) - epoch(date_trunc('second', prev_at)))::BIGINT + 86400)
               // (2 * 86400) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS exact_days,
     CAST(date_diff('day', CAST(created_at AS DATE), CAST(next_at AS DATE)) AS INTEGER) AS next_gap_days
-  FROM g WHERE prev_at IS NOT NULL)
-SELECT CAST(row_number() OVER (ORDER BY exact_days DESC, quote_id DESC) AS INTEGER) AS position,
+  FROM g LEFT JOIN authors a ON a.author_id = g.author_id WHERE prev_at IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY calendar_days DESC, full_name NULLS LAST, quote_id) AS INTEGER) AS position,
   quote_id, author_id, prev_quote_id, calendar_days, exact_days, next_gap_days
-FROM d ORDER BY exact_days DESC, quote_id DESC LIMIT 20
+FROM d ORDER BY position LIMIT 20
 """
 
 

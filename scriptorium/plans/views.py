@@ -8,6 +8,7 @@ filter reaches the Parquet scan), then drops copies, then aggregates.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -20,6 +21,7 @@ from ..session import new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..sources.views import distinct_views, exact_copies_dropped, normalised_country
+from ._common import live_quotes
 
 DEVICES = ["mobile", "desktop", "tablet"]
 COUNTRIES = ["IN", "US", "GB", "DE", "MT"]
@@ -303,10 +305,63 @@ SELECT view_id, quote_id, user_id, viewed_at, country, device, dwell_seconds FRO
 """
 
 
+def save_counts(viewers: DataFrame, savers: DataFrame) -> DataFrame:
+    """Per quote: its viewers, its savers, and how many users are both.  Each side
+    names a quote and user once; bucketed by quote, neither is shuffled."""
+    kept = savers.select("quote_id", "user_id", F.lit(1).alias("_saver"))
+    seen = viewers.select("quote_id", "user_id").join(kept.hint("merge"), ["quote_id", "user_id"], "left").groupBy("quote_id").agg(
+        F.count("*").alias("viewers"), F.count("_saver").alias("saving_viewers"))
+    saved = savers.groupBy("quote_id").agg(F.count("*").alias("savers"))
+    return seen.join(saved.hint("merge"), "quote_id", "full_outer")
+
+
+def quote_save_rate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For every live quote, the share of its viewers who keep it in a collection
+    of their own.
+
+    Who viewed and who saved each quote is stored in two tables bucketed by
+    quote, so that this join, and any later one on quotes, moves none of their
+    rows.  Repeated views are dropped before rows are dealt to buckets: a much
+    viewed quote weighs its viewers there, not its views.
+    """
+    base = out or new_run_dir(spark, "quote_savers")
+    owner = F.when(F.col("owner_id").rlike("^[0-9]+$"), F.col("owner_id").try_cast("bigint"))
+    owners = read_table(spark, root, "quote_collections").select("collection_id", owner.alias("user_id")).where("user_id IS NOT NULL")
+    pairs = {"viewers": _views(spark, root).select("quote_id", "user_id"),
+             "savers": read_table(spark, root, "collection_items").join(owners, "collection_id").select("quote_id", "user_id")}
+    run = uuid.uuid4().hex[:12]
+    viewers, savers = (layout.write_bucketed(rows.distinct(), "quote_id", ["quote_id", "user_id"], f"quote_{name}_{run}", f"{base}/{name}")
+                       for name, rows in pairs.items())
+    with layout.buckets_joined_in_place(spark):
+        counts = sinks.stage(save_counts(viewers, savers), base, "counts")
+    found = live_quotes(spark, root).select("quote_id").join(counts, "quote_id", "left").select(
+        "quote_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("viewers", "savers", "saving_viewers")])
+    return found.withColumn("save_rate", rounded_ratio(F.col("saving_viewers"), F.col("viewers"), 4, 5))
+
+
+QUOTE_SAVE_RATE_SQL = """
+WITH savers AS (
+  SELECT DISTINCT i.quote_id, TRY_CAST(c.owner_id AS BIGINT) AS user_id
+  FROM collection_items i JOIN quote_collections c USING (collection_id)
+  WHERE regexp_full_match(c.owner_id, '[0-9]+') AND TRY_CAST(c.owner_id AS BIGINT) IS NOT NULL),
+viewers AS (SELECT DISTINCT quote_id, user_id FROM quote_views),
+n AS (
+  SELECT q.quote_id,
+    (SELECT count(*) FROM viewers v WHERE v.quote_id = q.quote_id) AS viewers,
+    (SELECT count(*) FROM savers s WHERE s.quote_id = q.quote_id) AS savers,
+    (SELECT count(*) FROM savers s JOIN viewers v USING (quote_id, user_id) WHERE s.quote_id = q.quote_id) AS kept
+  FROM quotes q WHERE NOT q.is_deleted)
+SELECT quote_id, viewers, savers, kept AS saving_viewers,
+  CASE WHEN viewers > 0 THEN CAST(((20000 * kept + viewers) // (2 * viewers)) * 0.0001 AS DECIMAL(5,4)) END AS save_rate
+FROM n
+"""
+
+
 def layout_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store the view log as raw, clustered by time, covering by quote and
-    partitioned by country, and report rows, files, bytes and bytes per row of
-    each layout."""
+    """Store the view log clustered by time, covering by quote, partitioned by
+    country and bucketed by quote, and report the rows, files and bytes of each
+    and of the raw log, and what keeping it beside the clustered log adds to
+    every load."""
     base = out or new_run_dir(spark, "view_layouts")
     raw = _views(spark, root)
     clean = distinct_views(raw).withColumn("country", normalised_country())
@@ -316,6 +371,8 @@ def layout_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     covering = layout.write_covering(clean, ["quote_id", "viewed_at", "view_id"], ["dwell_seconds"],
                                      f"{base}/covering")
     partitioned = layout.write_partitioned(clean, "country", f"{base}/partitioned")
+    layout.write_bucketed(clean.select("quote_id", "user_id").distinct(), "quote_id", ["quote_id", "user_id"],
+                          f"quote_viewers_{uuid.uuid4().hex[:12]}", f"{base}/bucketed")
     return layout.layout_report(spark, {"raw": f"{root.rstrip('/')}/quote_views.parquet",
                                         "clustered": clustered, "covering": covering,
-                                        "partitioned": partitioned})
+                                        "partitioned": partitioned, "bucketed": f"{base}/bucketed"}, base="clustered")

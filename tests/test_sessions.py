@@ -54,13 +54,33 @@ def model_sessions(rows, store=None):
             for seq, ts, fam, user, op, h, new in sorted(rows, key=lambda r: (r[1], r[0]))}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_replay_sessions_matches_model(spark, folder, tmp_path):
+    from scriptorium.sources.sinks import read_published
+
     root = data_dir(folder)
     rows = duck(root).sql("SELECT seq, ts, family_id, user_id, op, token_hash, new_hash FROM session_events").fetchall()
-    want = model_sessions(rows)
+    store = {}
+    want = model_sessions(rows, store)
     got = {r.seq: (r.outcome, r.family_id) for r in s.replay_sessions(spark, root, out=str(tmp_path / "r")).collect()}
     assert got == want
+    tokens = read_published(spark, str(tmp_path / "r" / "tables"), "tokens").collect()
+    assert {r.token_hash: (r.family_id, r.user_id, r.expires_at, r.revoked_at) for r in tokens} == {
+        h: (t["fam"], t["user"], t["exp"], t["rev"]) for h, t in store.items()}
+
+
+def test_a_last_part_without_tokens_keeps_its_types():
+    """A made-up log of more than 10,000 logouts fills a whole batch of output and
+    leaves none for the last one."""
+    import pandas as pd
+
+    from scriptorium.operators import replay
+
+    n = 10_001
+    log = pd.DataFrame({"group": "g", "seq": range(n), "op": "logout", "family_id": None, "user_id": None, "token_hash": "h",
+                        "new_hash": None, "ts": pd.Timestamp(2026, 1, 1)})
+    parts = list(replay._session_partition(dt.timedelta(days=7))(iter([log])))
+    assert [len(p) for p in parts] == [n, 0] and parts[-1]["expires_at"].dtype == object
 
 
 def model_membership(collections, items, commands, cap=50):

@@ -19,6 +19,7 @@ CASES = [
     (v.ingest_quote_views, v.INGEST_QUOTE_VIEWS_SQL),
     (v.write_views_covering, v.WRITE_VIEWS_COVERING_SQL),
     (v.write_views_partitioned, v.WRITE_VIEWS_PARTITIONED_SQL),
+    (v.quote_save_rate, v.QUOTE_SAVE_RATE_SQL),
 ]
 
 
@@ -48,9 +49,29 @@ def test_partition_read_returns_one_country(spark, tmp_path):
 
 def test_layout_report(spark, tmp_path):
     rep = {r.layout: r for r in v.layout_report(spark, data_dir("sf0.01"), out=str(tmp_path / "l")).collect()}
-    assert set(rep) == {"raw", "clustered", "covering", "partitioned"}
+    assert set(rep) == {"raw", "clustered", "covering", "partitioned", "bucketed"}
     assert rep["clustered"].rows == rep["covering"].rows == rep["partitioned"].rows < rep["raw"].rows
     assert rep["covering"].bytes < rep["clustered"].bytes
+    for name, r in rep.items():
+        on_disk = [f.stat().st_size for f in (tmp_path / "l" / name).rglob("*.parquet")] if name != "raw" else None
+        assert on_disk is None or (r.files, r.bytes) == (len(on_disk), sum(on_disk))
+        assert r.extra_bytes == (0 if name == "clustered" else r.bytes)
+        assert float(r.times_base) == pytest.approx(1 + r.extra_bytes / rep["clustered"].bytes, abs=0.01)
+
+
+def test_tables_bucketed_alike_join_without_moving_rows(spark, tmp_path, monkeypatch):
+    stored, plans = [], []
+    write, stage = v.layout.write_bucketed, v.sinks.stage
+    monkeypatch.setattr(v.layout, "write_bucketed", lambda *args: stored.append(write(*args)) or stored[-1])
+    monkeypatch.setattr(v.sinks, "stage", lambda df, *args: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stage(df, *args))
+    v.quote_save_rate(spark, data_dir("sf0.01"), out=str(tmp_path / "s"))
+    (plan,) = plans
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+    on_quote = stored[0].join(stored[1].hint("merge"), "quote_id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in on_quote and "Exchange" not in on_quote
+    for name in ("viewers", "savers"):
+        files = list((tmp_path / "s" / name).glob("*.parquet"))
+        assert 1 <= len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
