@@ -30,6 +30,10 @@ SCHEMAS: dict[str, str] = {
     "api_requests": ("request_id bigint, ts timestamp_ntz, trace_id string, method string, path string, "
                      "status int, latency_ms double, authorization string, "
                      "claims map<string,string>, statements array<string>"),
+    "counter_log": "seq bigint, ts timestamp_ntz, txn_id bigint, op string, quote_id bigint, like_count bigint",
+    "running_requests": ("row_id bigint, sample_id bigint, sampled_at timestamp_ntz, spid int, blocked_by int, "
+                         "wait_type string, is_sampler boolean"),
+    "deadlock_reports": "doc_id bigint, server string, captured_at timestamp_ntz, document string",
 }
 
 

@@ -16,7 +16,7 @@ from scriptorium.session import build_session
 
 TABLES = ["topics", "authors", "quotes", "quote_tags", "quote_views", "quote_collections",
           "collection_items", "membership_commands", "refresh_tokens", "session_events",
-          "order_requests", "api_requests"]
+          "order_requests", "api_requests", "counter_log", "running_requests", "deadlock_reports"]
 
 
 def data_dir(name: str) -> str:

@@ -1,50 +1,83 @@
 import datetime as dt
+import re
+import xml.etree.ElementTree as ET
+
+import pytest
 
 from scriptorium.plans import diagnostics as d
 
-# A made-up ring buffer: one deadlock between two processes, with bulky
-# stack and input-buffer parts, and one unrelated error event.
-DOC = (
-    '<RingBufferTarget>'
-    '<event name="xml_deadlock_report" timestamp="2026-03-01T10:00:00.000"><data name="xml_report"><value>'
-    '<deadlock><victim-list><victimProcess id="b"/></victim-list><process-list>'
-    '<process id="a" spid="51" waitresource="KEY: 1"><executionStack><frame>f</frame></executionStack>'
-    '<inputbuf>UPDATE</inputbuf></process><process id="b" spid="52" waitresource="KEY: 2"/></process-list>'
-    '<resource-list>'
-    '<keylock objectname="t" mode="X"><owner-list><owner id="a"/></owner-list><waiter-list><waiter id="b"/>'
-    '</waiter-list></keylock>'
-    '<keylock objectname="t" mode="X"><owner-list><owner id="b"/></owner-list><waiter-list><waiter id="a"/>'
-    '</waiter-list></keylock>'
-    '</resource-list></deadlock></value></data></event>'
-    '<event name="xml_deadlock_report" timestamp="2026-02-01T10:00:00.000"><data name="xml_report"><value>'
-    '<deadlock><victim-list><victimProcess id="z"/></victim-list><resource-list>'
-    '<keylock objectname="t" mode="X"><owner-list><owner id="y"/></owner-list><waiter-list><waiter id="z"/>'
-    '</waiter-list></keylock></resource-list></deadlock></value></data></event>'
-    '<event name="error_reported" timestamp="2026-03-02T00:00:00.000"><data><value>x</value></data></event>'
-    '</RingBufferTarget>')
-
-
-def test_latest_event_and_edges(spark):
-    docs = spark.createDataFrame([(1, DOC)], "source_id bigint, xml string")
-    latest = d.latest_xml_event(docs, since=dt.datetime(2026, 1, 1)).collect()
-    assert len(latest) == 1 and latest[0].victims == ["b"]
-    assert [p.spid for p in latest[0].processes] == [51, 52]
-    assert d.latest_xml_event(docs, since=dt.datetime(2026, 4, 1)).count() == 0
-    edges = {(r.waiter, r.owner, r.mutual, r.waiter_is_victim) for r in d.wait_for_edges(docs).collect()}
-    assert edges == {("b", "a", True, True), ("a", "b", True, False), ("z", "y", False, True)}
-
-
-def test_blocked_summary_placeholder(spark):
-    samples = spark.createDataFrame(
-        [(1, 10, None, None), (1, 11, 10, "LCK_M_X"), (1, 12, 10, "LCK_M_S"), (2, 20, 0, None)],
-        "sample_id bigint, session_id int, blocking_session_id int, wait_type string")
-    got = {r.sample_id: (r.blocked_sessions, r.wait_types) for r in d.blocked_summary(samples).collect()}
-    assert got == {1: (2, "LCK_M_S, LCK_M_X"), 2: (0, "(none)")}
-
-
-def test_set_counter_values_last_committed_wins(spark):
-    table = spark.createDataFrame([(1, 5), (2, 7), (3, 9)], "quote_id bigint, like_count bigint")
-    ch = spark.createDataFrame([(1, 1, 10, True), (2, 1, 11, False), (3, 2, 1, True), (4, 2, 2, True)],
-                               "seq bigint, quote_id bigint, like_count bigint, committed boolean")
-    got = dict(tuple(r) for r in d.set_counter_values(table, ch).collect())
-    assert got == {1: 10, 2: 2, 3: 9}
+from .conftest import assert_same, data_dir, duck
+
+REPORTS = "doc_id bigint, server string, captured_at timestamp_ntz, document string"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(d.blocked_summary, d.BLOCKED_SUMMARY_SQL), (d.set_counter_values, d.SET_COUNTER_VALUES_SQL)],
+                         ids=["blocked_summary", "set_counter_values"])
+def test_matches_sql(spark, folder, job, sql):
+    root = data_dir(folder)
+    assert_same(job(spark, root), duck(root), sql)
+
+
+def parsed(root: str) -> list[tuple]:
+    """Deadlocks by an XML parser: server, document, event, time and graph."""
+    found = []
+    for doc_id, server, document in duck(root).sql("SELECT doc_id, server, document FROM deadlock_reports").fetchall():
+        try:
+            events = list(ET.fromstring(document or ""))
+        except ET.ParseError:
+            continue
+        found += [(server, doc_id, i, dt.datetime.fromisoformat(e.get("timestamp")).replace(tzinfo=None), e.find("data/value/deadlock"))
+                  for i, e in enumerate(events) if e.get("name") == d.DEADLOCK]
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_edges_equal_those_of_an_xml_parser(spark, folder):
+    root, want = data_dir(folder), set()
+    for server, doc_id, i, ts, graph in parsed(root):
+        victims = {v.get("id") for v in graph.findall("victim-list/victimProcess")}
+        edges = {(k.tag, k.get("objectname"), w.get("id"), o.get("id")) for k in graph.find("resource-list")
+                 for w in k.findall("waiter-list/waiter") for o in k.findall("owner-list/owner") if w.get("id") != o.get("id")}
+        waits = {e[2:] for e in edges}
+        want |= {(server, doc_id, i, ts, *e, (e[3], e[2]) in waits, e[2] in victims) for e in edges}
+    found = d.wait_for_edges(spark, root).collect()
+    assert {tuple(r) for r in found} == want and want
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_newest_report_of_every_server(spark, folder):
+    root, want = data_dir(folder), {}
+    for server, doc_id, i, ts, graph in sorted(parsed(root), key=lambda r: (r[3], r[1], r[2])):
+        want[server] = (doc_id, ts, [v.get("id") for v in graph.findall("victim-list/victimProcess")],
+                        [int(p.get("spid")) for p in graph.findall("process-list/process")], [k.tag for k in graph.find("resource-list")])
+    found = {r.server: (r.doc_id, r.ts, r.victims, [p.spid for p in r.processes], [k.kind for k in r.locks])
+             for r in d.latest_xml_event(spark, root).collect()}
+    assert found == want and want
+    assert d.latest_xml_event(spark, root, since=dt.datetime(2030, 1, 1)).count() == 0
+
+
+def test_odd_documents_have_no_events(spark, tmp_path):
+    """Made-up documents: none, empty, cut short, and one event without a graph."""
+    texts = [None, "", "<RingBufferTarget>", "<RingBufferTarget><event name=\"xml_deadlock_report\" timesta",
+             '<RingBufferTarget><event name="xml_deadlock_report" timestamp="2026-03-01T10:00:00.000Z"/></RingBufferTarget>']
+    spark.createDataFrame([(i, "a", None, x) for i, x in enumerate(texts)], REPORTS).write.parquet(f"{tmp_path}/deadlock_reports.parquet")
+    assert d.wait_for_edges(spark, str(tmp_path)).count() == 0
+    (newest,) = d.latest_xml_event(spark, str(tmp_path)).collect()
+    assert (newest.doc_id, newest.ts, newest.victims) == (4, dt.datetime(2026, 3, 1, 10), [])
+
+
+def test_bulky_parts_are_not_read():
+    assert not re.search("stackFrames|executionStack|inputbuf", d.RING_BUFFER_SCHEMA)
+
+
+def test_the_last_transaction_to_commit_wins(spark, tmp_path):
+    log = [(1, 1, "set", 1, 10), (2, 2, "set", 1, 20), (3, 2, "set", 1, 21), (4, 2, "commit", None, None), (5, 1, "commit", None, None),
+           (6, 3, "set", 1, 30), (7, 3, "rollback", None, None), (8, 4, "set", 2, 40), (9, 5, "set", 3, 50), (10, 5, "commit", None, None)]
+    spark.createDataFrame([(s, None, *rest) for s, *rest in log + log[:4]],
+                          "seq bigint, ts timestamp_ntz, txn_id bigint, op string, quote_id bigint, like_count bigint") \
+        .write.parquet(f"{tmp_path}/counter_log.parquet")
+    spark.range(1, 3).selectExpr("id AS quote_id", "1L AS author_id", "'a' AS author", "1L AS category_id", "'t' AS text",
+                                 "timestamp_ntz'2026-01-01' AS created_at", "false AS is_deleted", "'1' AS owner_id", "7L AS like_count") \
+        .write.parquet(f"{tmp_path}/quotes.parquet")
+    assert {tuple(r) for r in d.set_counter_values(spark, str(tmp_path)).collect()} == {(1, 10), (2, 7)}
