@@ -1,23 +1,19 @@
 """The streaming jobs run over a stored log replayed as arriving files.
 
-Each job cuts the log, in arrival order, into slices of bounded size (written
-once, in parallel), releases the first half as arriving files, runs its stream
-over them, stops, releases the rest (with an end-of-log marker that
-moves the watermark past the last event), restarts from the same checkpoint
-and returns everything the stream produced.  The answer equals the batch twin.
+Each job cuts the log, in arrival order, into slices.  It releases a slice, runs
+its stream over it and stops; the next run resumes from the same checkpoint.  The
+last slice comes with an end-of-log marker that moves the watermark past the last
+event.  The answer equals the batch twin.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.replay import session_groups
-from ..operators.sequence import time_bucket
 from ..session import new_run_dir
-from ..sources.sinks import stage
 from ..sources.tables import SCHEMAS, read_table
 from ..streaming import arrivals
 from ..streaming import membership as membership_stream
@@ -25,28 +21,21 @@ from ..streaming import orders as orders_stream
 from ..streaming import sessions as sessions_stream
 from ..streaming import views as views_stream
 
-
-def _seq_bucket() -> Column:
-    """Chunks of the arrival order for logs numbered by it."""
-    return F.floor(F.col("seq") / 65_536)
-
-
-def _replay(spark: SparkSession, df: DataFrame, order: list[str], bucket: Column, ts_col: str, base: str, run,
-            marker_after: dt.timedelta | None, schema: str | None = None) -> None:
-    """Feed the log through the stream with a stop and restart, and write how
-    many events came too late to ``dropped_late``."""
-    src = f"{base}/arrivals"
-    sliced, files = arrivals.slice_log(df, order, bucket, f"{base}/slices")
-    first = files // 2
-    arrivals.release(sliced, src, 0, first)
-    late = arrivals.dropped_late(run(src))
-    arrivals.release(sliced, src, first, files)
-    if marker_after is not None:
-        newest = df.agg(F.max(ts_col)).first()[0]
-        for i in range(2):
-            arrivals.end_of_log(spark, schema, ts_col, src, newest + marker_after * (i + 1),
-                                f"end-of-log-{i}")
-    late += arrivals.dropped_late(run(src))
+SLICES = 3
+
+
+def _replay(spark: SparkSession, log: DataFrame, order: str, base: str, run, ends: str | None = None) -> None:
+    """Feed the log through the stream slice by slice, and write how many events
+    came too late to ``dropped_late``.  ``ends`` names the log's table if its
+    stream waits for later events."""
+    late, src = 0, f"{base}/arrivals"
+    parts = list(arrivals.slices(log, order, SLICES))
+    for i, part in enumerate(parts):
+        part.drop("_position").write.mode("errorifexists").parquet(f"{src}/slice-{i:06d}")
+        if ends and i == len(parts) - 1:
+            newest = log.agg(F.max("ts")).first()[0] or dt.datetime(1970, 1, 1)
+            arrivals.end_of_log(spark, SCHEMAS[ends], "ts", f"{src}/end", newest + dt.timedelta(days=1))
+        late += arrivals.dropped_late(run(src))
     spark.createDataFrame([(late,)], "dropped_late bigint").write.parquet(f"{base}/dropped_late")
 
 
@@ -54,8 +43,7 @@ def stream_orders(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Price order requests as a stream with a stop and restart in the middle."""
     base = out or new_run_dir(spark, "order_stream")
     reqs = read_table(spark, root, "order_requests")
-    _replay(spark, reqs, ["received_at", "request_id"], time_bucket("received_at", 3600), "received_at", base,
-            lambda src: orders_stream.start(spark, src, f"{base}/out", f"{base}/checkpoint"), None)
+    _replay(spark, reqs, "received_at", base, lambda src: orders_stream.start(spark, src, f"{base}/out", f"{base}/checkpoint"))
     return orders_stream.results(spark, f"{base}/out")
 
 
@@ -65,9 +53,8 @@ def stream_membership(spark: SparkSession, root: str, out: str | None = None) ->
     cmds = read_table(spark, root, "membership_commands")
     coll = read_table(spark, root, "quote_collections")
     items = read_table(spark, root, "collection_items")
-    _replay(spark, cmds, ["seq", "ts"], _seq_bucket(), "ts", base,
-            lambda src: membership_stream.start(spark, src, coll, items, f"{base}/out", f"{base}/checkpoint"),
-            dt.timedelta(days=1), SCHEMAS["membership_commands"])
+    _replay(spark, cmds, "seq", base, lambda src: membership_stream.start(
+        spark, src, coll, items, f"{base}/out", f"{base}/checkpoint"), "membership_commands")
     membership_stream.final_members(spark, f"{base}/out", coll, items).write.parquet(f"{base}/final_members")
     return membership_stream.outcomes(spark, f"{base}/out")
 
@@ -75,13 +62,8 @@ def stream_membership(spark: SparkSession, root: str, out: str | None = None) ->
 def stream_session_reuse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Raise one alert per refresh-token reuse from the session log as a stream."""
     base = out or new_run_dir(spark, "session_stream")
-    events = read_table(spark, root, "session_events")
-    families = stage(session_groups(spark, events).where(F.col("new_hash").isNotNull()).select(
-        F.col("new_hash").alias("issued_hash"), F.col("group").alias("issued_family")).dropDuplicates(["issued_hash"]),
-        base, "families")
-    _replay(spark, events, ["seq", "ts"], _seq_bucket(), "ts", base,
-            lambda src: sessions_stream.start(spark, src, families, f"{base}/out", f"{base}/checkpoint"),
-            dt.timedelta(days=1), SCHEMAS["session_events"])
+    _replay(spark, read_table(spark, root, "session_events"), "seq", base,
+            lambda src: sessions_stream.start(spark, src, f"{base}/out", f"{base}/checkpoint"), "session_events")
     return sessions_stream.alerts(spark, f"{base}/out")
 
 
@@ -89,10 +71,8 @@ def stream_view_totals(spark: SparkSession, root: str, out: str | None = None) -
     """Hourly views and dwell time per quote, kept up to date while the view
     log arrives in the order of its rows."""
     base = out or new_run_dir(spark, "view_stream")
-    log = read_table(spark, root, "quote_views").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    _replay(spark, log, ["_file", "_row"], F.struct("_file", F.floor(F.col("_row") / 65_536).alias("chunk")), "viewed_at", base,
-            lambda src: views_stream.start(spark, src, f"{base}/out", f"{base}/checkpoint"), None)
+    _replay(spark, arrivals.in_row_order(read_table(spark, root, "quote_views")), "_position", base,
+            lambda src: views_stream.start(spark, src, f"{base}/out", f"{base}/checkpoint"))
     return views_stream.totals(spark, f"{base}/out")
 
 

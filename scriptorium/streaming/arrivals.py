@@ -1,63 +1,56 @@
 """Replaying a stored log as a stream of arriving files.
 
-A file stream source reads files in the order they appear.  ``slice_log``
-numbers a stored log in arrival order and writes it once, cut into slices of
-at most ``rows_per_file`` rows, one folder per slice, in a single parallel job.
-``release`` then copies slices, in order, into the folder a stream watches:
-each copy reads only its own slice's folder and writes one file, so a stream
-over the folder sees the log arrive in order, one file per micro-batch, and
-no task ever holds more than one slice.  ``end_of_log`` appends a marker row
-whose only purpose is to move the event-time watermark past the last event,
-so that buffered state is released when a finite log ends.
+The log is cut by its arrival order into a few slices of about equal size.  Each
+slice is written into the folder that a stream watches, by as many tasks as it
+takes to read it, and the stream then handles all that is new in one micro-batch,
+however many files hold it.  ``end_of_log`` adds a marker row whose only purpose
+is to move the event-time watermark past the last event, so that buffered state is
+released when a finite log ends.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
-from ..operators.sequence import number_within
 
+def in_row_order(log: DataFrame, name: str = "_position") -> DataFrame:
+    """A stored log with every row's number in the order of its files and rows."""
+    rows = log.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    earlier = W.orderBy("_file").rowsBetween(W.unboundedPreceding, -1)
+    files = rows.groupBy("_file").agg((F.max("_row") + 1).alias("_rows")) \
+        .select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(files, "_file").withColumn(name, F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")
 
-def slice_log(df: DataFrame, order: Sequence[str], bucket: Column, folder: str, rows_per_file: int = 1_000_000,
-              min_files: int = 4) -> tuple[DataFrame, int]:
-    """Write ``df`` in ``order`` under ``folder`` as numbered slices of equal
-    size: at least ``min_files`` and at most ``rows_per_file`` rows each.
-    ``bucket`` never decreases along the order.
-    Returns the sliced log and the number of slices."""
-    n = df.count()
-    files = max(min_files, math.ceil(n / rows_per_file))
-    numbered = number_within(df, [], list(order), bucket, name="_pos")
-    sliced = numbered.withColumn("_slice", ((F.col("_pos") - 1) * files / F.greatest(F.lit(n), F.lit(1)))
-                                 .cast("int")).drop("_pos")
-    sliced.repartition("_slice").write.mode("errorifexists").partitionBy("_slice").parquet(folder)
-    return df.sparkSession.read.parquet(folder), files
 
+def slices(log: DataFrame, order: str, n: int) -> Iterator[DataFrame]:
+    """The log in at most ``n`` parts, one after the other in ``order``; rows that
+    are equal in it arrive together.  Only the parts' borders reach the driver."""
+    borders = log.agg(F.percentile_approx(order, [i / n for i in range(1, n)], 1000)).first()[0] or []
+    low = None
+    for high in [*sorted(set(borders)), None]:
+        part = log if low is None else log.where(F.col(order) > F.lit(low))
+        yield part if high is None else part.where(F.col(order) <= F.lit(high))
+        low = high
 
-def release(sliced: DataFrame, folder: str, start: int, stop: int) -> int:
-    """Copy slices ``start`` to ``stop`` (exclusive), in order, into ``folder``
-    as one file each.  Returns the number of slices released."""
-    for i in range(start, stop):
-        part = sliced.where(F.col("_slice") == i).drop("_slice")
-        part.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/arrival-{i:06d}")
-    return stop - start
 
-
-def end_of_log(spark: SparkSession, schema: str, ts_col: str, folder: str, after, name: str) -> None:
+def end_of_log(spark: SparkSession, schema: str, ts_col: str, folder: str, after) -> None:
     """Append a marker row with every column NULL except ``ts_col`` = ``after``."""
     row = spark.createDataFrame([(after,)], f"{ts_col} timestamp_ntz")
     full = spark.createDataFrame([], schema)
-    marker = full.unionByName(row, allowMissingColumns=True)
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{name}")
+    full.unionByName(row, allowMissingColumns=True).write.mode("errorifexists").parquet(folder)
 
 
-def source(spark: SparkSession, schema: str, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the arrival folder, ``files_per_batch`` files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
-        .option("recursiveFileLookup", "true").parquet(folder)
+def source(spark: SparkSession, schema: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the arrival folder: all new files in one micro-batch, or at
+    most ``files_per_batch`` of them, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def run_to_end(writer) -> object:

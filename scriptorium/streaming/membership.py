@@ -73,7 +73,7 @@ def starting_points(collections: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, arrivals_dir: str, collections: DataFrame, items: DataFrame, out: str,
-          checkpoint: str, cap: int = 50, delay: str = "12 hours", files_per_batch: int = 1):
+          checkpoint: str, cap: int = 50, delay: str = "12 hours", files_per_batch: int | None = None):
     """Run the membership stream over everything that has arrived, then stop."""
     cmds = arrivals.source(spark, SCHEMAS["membership_commands"], arrivals_dir, files_per_batch) \
         .withColumn("event_time", F.col("ts").cast("timestamp")) \

@@ -105,7 +105,7 @@ def price_batch(flagged: DataFrame, batch_id: int, out: str) -> None:
     flagged.unpersist()
 
 
-def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str, files_per_batch: int = 1):
+def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None):
     """Run the pricing stream over everything that has arrived, then stop."""
     stream = arrivals.source(spark, SCHEMAS["order_requests"], arrivals_dir, files_per_batch)
     writer = flag_repeats(stream).writeStream.option("checkpointLocation", checkpoint) \

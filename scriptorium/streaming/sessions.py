@@ -1,11 +1,17 @@
 """Refresh-token reuse alerts as a keyed stream.
 
-Events are grouped by the family of the token they present or issue, else by the
-family id the log gives them, and buffered in the
-family's state until the event-time watermark (12 hours behind the newest
-event) passes; they are then applied in (ts, seq) order with the batch
-replay's token store.  One alert row is emitted per reuse.  A family idle for
-the retention period (30 days after its last event) is dropped from state.
+An event names the token it presents, and only the event that issued this token
+tells whose it is.  So a first query gives every event its token's group, from the
+events that arrived so far: each micro-batch follows its own chains of tokens to
+their first one, and looks that up among the tokens named in earlier batches.  An
+event that arrives before the one that issued its token waits for it, as long as
+events may be late.
+
+A second query reads the named events, grouped by that key.  They are buffered in
+the group's state until the event-time watermark (12 hours behind the newest
+event) passes, then applied in (ts, seq) order with the batch replay's token
+store.  One alert row is emitted per reuse.  A group idle for the retention period
+(30 days after its last event) is dropped from state.
 """
 
 from __future__ import annotations
@@ -18,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..operators.replay import TokenStore, whole_numbers
+from ..operators.replay import TokenStore, session_groups, whole_numbers
+from ..sources.sinks import stage
 from ..sources.tables import SCHEMAS
 from . import arrivals
 
+NAMED_SCHEMA = f"{SCHEMAS['session_events']}, `group` string"
 ALERT_SCHEMA = "seq bigint, ts timestamp_ntz, family_id string, user_id bigint"
 STATE_SCHEMA = ("tokens array<struct<h:string,fam:string,user:bigint,exp:bigint,rev:bigint,rep:string>>, "
                 "buffer array<struct<seq:bigint,ts:bigint,op:string,user:bigint,h:string,new:string,fam:string>>, "
@@ -85,29 +93,50 @@ def _fold(ttl: dt.timedelta, retention: dt.timedelta):
     return fold
 
 
-def start(spark: SparkSession, arrivals_dir: str, families: DataFrame, out: str, checkpoint: str,
-          ttl: dt.timedelta = dt.timedelta(days=7), retention: dt.timedelta = dt.timedelta(days=30),
-          delay: str = "12 hours", files_per_batch: int = 1):
-    """Run the reuse-alert stream over everything that has arrived, then stop.
+def name_groups(new: DataFrame, batch_id: int, out: str, late: dt.timedelta) -> None:
+    """Write a micro-batch's events, and those still waiting, with the ``group`` of
+    their token, or NULL while it isn't known.
 
-    ``families`` is the register of issued tokens: ``issued_hash``, ``issued_family``.
-    An event without a family in either place concerns no token ever issued, so
-    it can't raise an alert.
+    A batch reads only what earlier ones wrote and replaces its own output, so
+    it may be repeated.  Of the tokens named before, it reads two columns.
     """
-    events = arrivals.source(spark, SCHEMAS["session_events"], arrivals_dir, files_per_batch) \
+    spark, table = new.sparkSession, f"{out}/named"
+    before = spark.read.schema(f"{NAMED_SCHEMA}, batch_id int").parquet(table).where(F.col("batch_id") < batch_id) if batch_id else None
+    events = new
+    if before is not None:
+        newest = new.agg(F.max("ts")).first()[0]
+        waiting = before.where((F.col("batch_id") == batch_id - 1) & F.col("group").isNull() & F.col("seq").isNotNull()
+                               & (F.col("ts") > F.lit(newest - late if newest else None)))
+        events = new.unionByName(waiting.select(*new.columns))
+    grouped = stage(session_groups(spark, events), out, f"chains-{batch_id}")
+    known = grouped.where(F.col("op") == "login").select(F.col("group").alias("_first"), F.col("group").alias("_group"))
+    if before is not None:
+        known = known.unionByName(before.where(F.col("group").isNotNull() & F.col("new_hash").isNotNull())
+                                  .select(F.col("new_hash").alias("_first"), F.col("group").alias("_group")))
+    grouped.join(known.dropDuplicates(["_first"]), F.col("group") == F.col("_first"), "left") \
+        .select(*new.columns, F.col("_group").alias("group")).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
+def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str,
+          ttl: dt.timedelta = dt.timedelta(days=7), retention: dt.timedelta = dt.timedelta(days=30),
+          late: dt.timedelta = dt.timedelta(hours=12), files_per_batch: int | None = None):
+    """Run the reuse-alert stream over everything that has arrived, then stop."""
+    arrived = arrivals.source(spark, SCHEMAS["session_events"], arrivals_dir, files_per_batch)
+    arrivals.run_to_end(arrived.writeStream.option("checkpointLocation", f"{checkpoint}/groups")
+                        .foreachBatch(lambda df, batch_id: name_groups(df, batch_id, out, late)))
+    # The end of a log has no seq; it only moves the watermark.
+    events = arrivals.source(spark, NAMED_SCHEMA, f"{out}/named") \
         .withColumn("event_time", F.col("ts").cast("timestamp")) \
-        .withWatermark("event_time", delay) \
+        .withWatermark("event_time", f"{int(late.total_seconds())} seconds") \
+        .where(F.col("group").isNotNull() | F.col("seq").isNull()) \
         .dropDuplicates(["seq", "event_time"])
-    token = F.when(F.col("op") == "login", F.col("new_hash")).otherwise(F.col("token_hash"))
-    keyed = events.where(F.col("seq").isNotNull()).withColumn("_token", token) \
-        .join(families, F.col("_token") == F.col("issued_hash"), "left") \
-        .withColumn("family", F.coalesce("issued_family", "family_id")).where(F.col("family").isNotNull()) \
-        .select("family", "family_id", "seq", "ts", "op", F.col("user_id").cast("string").alias("user_id"), "token_hash", "new_hash",
+    keyed = events.where(F.col("seq").isNotNull()) \
+        .select("group", "family_id", "seq", "ts", "op", F.col("user_id").cast("string").alias("user_id"), "token_hash", "new_hash",
                 "event_time")
-    alerts = keyed.groupBy("family").applyInPandasWithState(
+    alerts = keyed.groupBy("group").applyInPandasWithState(
         _fold(ttl, retention), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     writer = alerts.writeStream.format("parquet").option("path", f"{out}/alerts") \
-        .option("checkpointLocation", checkpoint).outputMode("append")
+        .option("checkpointLocation", f"{checkpoint}/alerts").outputMode("append")
     return arrivals.run_to_end(writer)
 
 

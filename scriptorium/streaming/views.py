@@ -25,7 +25,7 @@ def _add(new: DataFrame, batch_id: int, out: str) -> None:
         .write.mode("overwrite").parquet(f"{out}/increments/batch_id={batch_id}")
 
 
-def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str, files_per_batch: int = 1):
+def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None):
     """Count everything that has arrived, then stop; a later start goes on from there."""
     stream = arrivals.source(spark, SCHEMAS["quote_views"], arrivals_dir, files_per_batch)
     new = stream.select("view_id", "quote_id", "viewed_at", "dwell_seconds").dropDuplicates(["view_id"])

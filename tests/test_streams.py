@@ -62,7 +62,7 @@ def test_repeat_flags_across_micro_batches(spark, tmp_path):
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, body string") \
             .coalesce(1).write.parquet(str(src / f"arrival-{i:05d}"))
-    orders_stream.start(spark, str(src), str(tmp_path / "out"), str(tmp_path / "cp"))
+    orders_stream.start(spark, str(src), str(tmp_path / "out"), str(tmp_path / "cp"), files_per_batch=1)
     got = {r.request_id: r.review_required for r in orders_stream.results(spark, str(tmp_path / "out")).collect()}
 
     accepted = [(rid, ts, json.loads(b)["customerName"]) for f in files for rid, ts, b in f
@@ -71,3 +71,48 @@ def test_repeat_flags_across_micro_batches(spark, tmp_path):
             for rid, ts, n in accepted}
     assert got == want
     assert want == {1: False, 2: False, 4: True, 5: True, 6: False, 7: True, 8: False}
+
+
+def test_alerts_do_not_need_the_log_s_families_nor_order(spark, tmp_path):
+    """A made-up session log in four files whose rows often name no family, and of
+    which some present a token before the file that issues it.  Alerts equal
+    the brute-force replay of the whole log."""
+    import datetime as dt
+    import random
+
+    from scriptorium.streaming import arrivals
+    from scriptorium.streaming import sessions as sessions_stream
+
+    from .test_sessions import model_sessions
+
+    rng, t, rows = random.Random(3), dt.datetime(2026, 1, 1), []
+    for family in range(12):
+        tokens, at = [f"{family}-0"], t + dt.timedelta(minutes=rng.randrange(600))
+        rows.append((at, rng.choice([f"f{family}", None]), family, "login", None, tokens[0]))
+        for i in range(1, 9):
+            at += dt.timedelta(minutes=rng.randrange(1, 60))
+            token = rng.choice([tokens[-1], tokens[-1], rng.choice(tokens)])
+            tokens.append(f"{family}-{i}")
+            rows.append((at, rng.choice([f"f{family}", None]), None, "refresh", token, tokens[-1]))
+    rows += [(t + dt.timedelta(hours=3), None, None, "refresh", "never issued", "x"), (t + dt.timedelta(hours=4), None, None, "logout", None, None)]
+    rows = [(i, *r) for i, r in enumerate(sorted(rows, key=lambda r: (r[0] + dt.timedelta(minutes=rng.choice([0, 0, 200])), str(r[5]))))]
+    want = {seq for seq, (outcome, _) in model_sessions(rows).items() if outcome == "reused"}
+    schema = "seq bigint, ts timestamp_ntz, family_id string, user_id bigint, op string, token_hash string, new_hash string"
+    n = -(-len(rows) // 4)
+    for i in range(4):
+        spark.createDataFrame(rows[i * n:i * n + n], schema).write.parquet(f"{tmp_path}/in/slice-{i}")
+        if i == 3:
+            arrivals.end_of_log(spark, schema, "ts", f"{tmp_path}/in/end", dt.datetime(2026, 2, 1))
+        sessions_stream.start(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    found = [r.seq for r in sessions_stream.alerts(spark, f"{tmp_path}/out").collect()]
+    assert sorted(found) == sorted(want) and len(want) > 10
+
+
+def test_slices_hold_every_row_once_and_in_order(spark):
+    from scriptorium.streaming.arrivals import slices
+
+    log = spark.range(1000).selectExpr("id", "cast(sqrt(id) AS bigint) AS at")
+    parts = [sorted(r.at for r in part.collect()) for part in slices(log, "at", 4)]
+    assert len(parts) == 4 and sum(map(len, parts)) == 1000 and all(a[-1] < b[0] for a, b in zip(parts, parts[1:]))
+    assert max(map(len, parts)) < 400
+    assert [p.count() for p in slices(log.where("id < 0"), "at", 4)] == [0]
