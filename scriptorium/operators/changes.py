@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sequence import number_within
+from .sequence import number_in_order, number_within
 
 
 def append_with_identity(target: DataFrame, rows: DataFrame, id_col: str, order: Sequence[str],
@@ -30,15 +30,14 @@ def append_with_identity(target: DataFrame, rows: DataFrame, id_col: str, order:
 
 
 def insert_if_absent(table: DataFrame, candidates: DataFrame, key: str, table_key: Column,
-                     id_col: str, bucket: Column) -> DataFrame:
+                     id_col: str, base: str) -> DataFrame:
     """Distinct candidate keys with no equal ``table_key`` value in ``table``,
     each with a new id: the greatest ``id_col`` plus the key's rank in ascending
-    key order."""
+    key order.  Intermediate rows are written under ``base``."""
     present = table.select(table_key.alias("_k")).distinct()
     absent = candidates.select(key).distinct().join(present, F.col(key) == F.col("_k"), "left_anti")
     top = table.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    ranked = number_within(absent, [], [key], bucket, name="_rank")
-    return ranked.select((top + F.col("_rank")).cast("bigint").alias(id_col), key)
+    return number_in_order(absent, [key], base).select((top + F.col("place") + 1).cast("bigint").alias(id_col), key)
 
 
 def soft_delete(table: DataFrame, keys: DataFrame, key: str, flag: str = "is_deleted"

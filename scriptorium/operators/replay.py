@@ -2,7 +2,8 @@
 sessions with rotation and reuse detection.
 
 Whether a command succeeds depends on which earlier commands of the same key
-succeeded, so these are sequential by nature.  Each key's events are brought
+succeeded, so these are sequential by nature, but for collections that can't be
+full: there the command before on the same quote decides.  Each key's other events are brought
 together by one shuffle and sorted by (key, time, sequence); a pandas
 function then streams through its partition keeping state for the current
 key only, so memory stays bounded by one key's state (at most ``cap``
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .hierarchy import hierarchy_roots
+from .sequence import neighbours_within, number_within, time_bucket
 
 ADD, REMOVE = "add", "remove"
 
@@ -83,26 +85,62 @@ def _membership_partition(cap: int):
     return fold
 
 
+def foretell_membership(collections: DataFrame, items: DataFrame, commands: DataFrame, cap: int = 50) -> DataFrame:
+    """The distinct commands with ``outcome`` wherever it needs no replay, else NULL.
+
+    As long as a collection can't have been full, each of its quotes is on its
+    own: it is a member if the last command for it was an add.  How many quotes
+    were last added bounds the number of members, so a collection's commands up to
+    the first add that meets ``cap`` of them are told by the command before.
+    Both steps work in hours of a key, so no task sees all of a collection.
+    """
+    pair, order, hour = ["collection_id", "quote_id"], ["ts", "seq"], time_bucket("ts", 3600)
+    initial = items.select(*pair).distinct()
+    told = neighbours_within(commands.dropDuplicates(["seq"]).select("seq", "ts", *pair, "op"), pair, order, hour, {"last_op": ("op", 1)}) \
+        .join(initial.withColumn("initial", F.lit(True)), pair, "left") \
+        .join(collections.select("collection_id").distinct().withColumn("known", F.lit(True)), "collection_id", "left") \
+        .join(initial.groupBy("collection_id").agg(F.count("*").alias("members")), "collection_id", "left") \
+        .withColumn("member", F.coalesce(F.col("last_op") == ADD, "initial", F.lit(False)))
+    adds = F.col("op") == ADD
+    change = F.when(adds & ~F.col("member"), 1).when(~adds & F.col("member"), -1).otherwise(0)
+    told = number_within(told, ["collection_id"], order, hour, running={"changed": change})
+    full = F.coalesce("members", F.lit(0)) + F.col("changed") - change >= cap
+    told = told.withColumn("full", adds & full & F.col("known")).checkpoint()
+    first = told.where("full").groupBy("collection_id").agg(F.min(F.struct(*order)).alias("first_full"))
+    outcome = F.when(F.col("known").isNull(), "unknown_collection").when(F.struct(*order) >= F.col("first_full"), None) \
+        .when(adds, F.when(F.col("member"), "duplicate").otherwise("added")).when(F.col("member"), "removed").otherwise("not_member")
+    return told.join(first, "collection_id", "left").select("seq", "ts", *pair, "op", outcome.alias("outcome"))
+
+
 def replay_membership(collections: DataFrame, items: DataFrame, commands: DataFrame, cap: int = 50
                       ) -> DataFrame:
-    """Fold the commands per collection in (ts, seq) order, starting from the
+    """Apply the commands per collection in (ts, seq) order, starting from the
     distinct quote ids of its items.  Redelivered commands (same seq) count
     once.  Output rows of kind 'outcome' (one per distinct seq) and 'member'
-    (the final members)."""
+    (the final members).
+
+    Only what follows a collection's first chance of being full is folded in
+    order, from the members it has by then."""
+    pair = ["collection_id", "quote_id"]
+    told = foretell_membership(collections, items, commands, cap).checkpoint()
+    open_ = told.where("outcome IS NULL")
+    last = told.where("outcome IS NOT NULL").groupBy(*pair).agg(F.max_by("op", F.struct("ts", "seq")).alias("last_op"))
+    known = collections.select("collection_id").distinct()
+    members = items.select(*pair).distinct().withColumn("initial", F.lit(True)).join(last, pair, "full_outer") \
+        .where(F.coalesce(F.col("last_op") == ADD, "initial")).join(known, "collection_id").select(*pair)
+    full = open_.select("collection_id").distinct()
     # Unused ids are 0: a null would turn pandas' whole column into floats.
-    unused = F.lit(0).cast("bigint")
-    known = collections.select("collection_id", F.lit(0).alias("kind"), unused.alias("quote_id"),
-                               F.lit(None).cast("timestamp_ntz").alias("ts"), unused.alias("seq"),
-                               F.lit(None).cast("string").alias("op"))
-    members = items.select("collection_id", "quote_id").distinct().select(
-        "collection_id", F.lit(1).alias("kind"), "quote_id", F.lit(None).cast("timestamp_ntz").alias("ts"),
-        unused.alias("seq"), F.lit(None).cast("string").alias("op"))
-    cmds = commands.dropDuplicates(["seq"]).select("collection_id", F.lit(2).alias("kind"), "quote_id", "ts",
-                                                   "seq", "op")
-    events = known.unionByName(members).unionByName(cmds) \
-        .repartition("collection_id") \
-        .sortWithinPartitions("collection_id", "kind", "ts", "seq")
-    return events.mapInPandas(_membership_partition(cap), MEMBERSHIP_FOLD_SCHEMA)
+    unused, none = F.lit(0).cast("bigint"), F.lit(None)
+    events = full.select("collection_id", F.lit(0).alias("kind"), unused.alias("quote_id"), none.cast("timestamp_ntz").alias("ts"),
+                         unused.alias("seq"), none.cast("string").alias("op")) \
+        .unionByName(members.join(full, "collection_id", "left_semi").select(
+            "*", F.lit(1).alias("kind"), none.cast("timestamp_ntz").alias("ts"), unused.alias("seq"), none.cast("string").alias("op"))) \
+        .unionByName(open_.select(*pair, F.lit(2).alias("kind"), "ts", "seq", "op")) \
+        .repartition("collection_id").sortWithinPartitions("collection_id", "kind", "ts", "seq")
+    return events.mapInPandas(_membership_partition(cap), MEMBERSHIP_FOLD_SCHEMA) \
+        .unionByName(told.where("outcome IS NOT NULL").select(F.lit("outcome").alias("kind"), "seq", *pair, "op", "outcome")) \
+        .unionByName(members.join(full, "collection_id", "left_anti").select(
+            F.lit("member").alias("kind"), unused.alias("seq"), *pair, none.cast("string").alias("op"), none.cast("string").alias("outcome")))
 
 
 # ---------------------------------------------------------------------------

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from ..sources.sinks import stage
+
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds from 1970 to a timestamp without time zone, read as it
@@ -106,6 +108,25 @@ def _running_total(before: Column, local: Column) -> Column:
         .otherwise(F.coalesce(before, F.lit(0)) + F.coalesce(local, F.lit(0)))
 
 
+def number_in_order(df: DataFrame, order: Sequence[str], base: str, name: str = "place") -> DataFrame:
+    """Add ``name``, each row's number from 0 in ascending ``order``, nulls first.
+
+    For orders without an even bucket, such as names that share a prefix.  Spark
+    learns the borders of equal ranges from the rows, each task numbers its own
+    range, and the sizes of the ranges before are added.  Rows are written under
+    ``base`` twice: once because dealing by range reads them twice, and once
+    dealt, so that the numbers stay the same.
+    """
+    by = [F.col(c).asc_nulls_first() for c in order]
+    dealt = stage(stage(df, base, "unordered").repartitionByRange(*by).sortWithinPartitions(*by).select(
+        "*", F.spark_partition_id().alias("_range"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_row")), base, "ordered")
+    earlier = W.orderBy("_range").rowsBetween(W.unboundedPreceding, -1)
+    ranges = dealt.groupBy("_range").agg(F.count("*").alias("_n")) \
+        .select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return dealt.join(ranges, "_range").select(*df.columns, (F.col("_before") + F.col("_row")).alias(name))
+
+
 def attach_offset(numbered: DataFrame, keys: Sequence[str], ordinal: str, k: int,
                   values: dict[str, str]) -> DataFrame:
     """Add columns taken from the row ``k`` places earlier (``k`` > 0) or later

@@ -120,8 +120,8 @@ def insert_missing_authors(spark: SparkSession, root: str, out: str | None = Non
     authors = read_table(spark, root, "authors")
     names = read_table(spark, root, "quotes").select(trimmed_or_null("author").alias("full_name")) \
         .where(F.col("full_name").isNotNull())
-    added = sinks.stage(changes.insert_if_absent(authors, names, "full_name", trim_white("full_name"), "author_id",
-                                                 F.substring("full_name", 1, 2)), run, "added")
+    added = sinks.stage(changes.insert_if_absent(authors, names, "full_name", trim_white("full_name"), "author_id", run),
+                       run, "added")
     sinks.publish(spark, run, {
         "authors": authors.unionByName(added.withColumn("birth_year", F.lit(None).cast("int")))})
     return added

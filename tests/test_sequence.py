@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from scriptorium.operators.sequence import (attach_offset, neighbours_within, number_within, ranks_within,
+from scriptorium.operators.sequence import (attach_offset, neighbours_within, number_in_order, number_within, ranks_within,
                                            time_bucket)
 
 from .conftest import rows_of_spark
@@ -66,3 +66,18 @@ def test_neighbours_match_windows(spark, seconds):
     w = W.partitionBy("k").orderBy("ts", "id")
     want = df.select("*", F.lag("m").over(w), F.lag("id", 3).over(w), F.lead("id").over(w), F.lead("m", 2).over(w))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_order_of_names_that_share_a_prefix(spark, tmp_path):
+    """Every name starts alike; no range holds more than twice the mean, and
+    numbers follow the order of all names, a missing one first."""
+    names = [None] + [f"Saint {i * 7919 % 5000:05d}" for i in range(5000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = number_in_order(spark.createDataFrame([(n,) for n in names], "name string"), ["name"], str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r.name for r in sorted(found, key=lambda r: r.place)] == [None, *sorted(names[1:])]
+    assert sorted(r.place for r in found) == list(range(5001))
+    sizes = [r["count"] for r in spark.read.parquet(*map(str, tmp_path.glob("_staged-ordered-*"))).groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * 5001 / 8

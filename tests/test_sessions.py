@@ -165,3 +165,28 @@ def test_token_store_matches_model_on_random_logs():
         assert got == want
         assert {k: v[3] for k, v in store.tokens.items()} == {k: v["rev"] for k, v in ref.items()}
 
+
+def test_a_busy_collection_is_not_one_task(spark):
+    """A made-up log in which one collection gets 40% of all commands, on fewer
+    quotes than fit: all its outcomes are told without a replay in order.  The
+    others get fuller than they may, so part of them is replayed."""
+    import random
+
+    from scriptorium.operators.replay import foretell_membership, replay_membership
+
+    rng, t = random.Random(1), dt.datetime(2026, 1, 1)
+    commands = []
+    for seq in range(6000):
+        c = 0 if rng.random() < 0.4 else rng.randrange(1, 8)
+        commands.append((seq, t + dt.timedelta(minutes=seq + rng.choice([0, 0, 90])), c, rng.choice(["add", "add", "remove"]),
+                         rng.randrange(9 if c == 0 else 30)))
+    held = [(c, q) for c in range(8) for q in range(5)]
+    frames = (spark.createDataFrame([(c,) for c in range(7)], "collection_id bigint"), spark.createDataFrame(held, "collection_id bigint, quote_id bigint"),
+              spark.createDataFrame(commands, "seq bigint, ts timestamp_ntz, collection_id bigint, op string, quote_id bigint"))
+    told = foretell_membership(*frames, cap=10).collect()
+    assert {r.collection_id for r in told if r.outcome is None} == set(range(1, 7))
+    want, members = model_membership(range(7), held, commands, cap=10)
+    assert all(r.outcome in (None, want[r.seq]) for r in told)
+    found = replay_membership(*frames, cap=10).collect()
+    assert {r.seq: r.outcome for r in found if r.kind == "outcome"} == want and "full" in want.values()
+    assert sorted((r.collection_id, r.quote_id) for r in found if r.kind == "member") == sorted((c, q) for c, qs in members.items() for q in qs)
