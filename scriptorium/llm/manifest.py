@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql import Window as W
 
+from ..operators.sequence import number_in_order
+from ..session import output_root
 from .tables import read, staged
 
 FANOUT, PART_LEVELS = 3, 8
@@ -54,18 +55,6 @@ def _above(size: int) -> int:
     return -(-size // FANOUT)
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Rows with ``place``, their number from 0 in ascending order, nulls first.
-    They are dealt by range and counted, so no task sees more than its share."""
-    dealt = staged(rows.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
-                   .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
-                   .withColumn("__part", F.spark_partition_id())
-                   .withColumn("__row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))), "in-order")
-    earlier = W.orderBy("__part").rowsBetween(W.unboundedPreceding, -1)
-    parts = dealt.groupBy("__part").count().select("__part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
-    return dealt.join(parts, "__part").withColumn("place", F.col("__before") + F.col("__row")).drop("__part", "__row", "__before")
-
-
 def _grown(nodes: DataFrame, name: str) -> DataFrame:
     """All nodes of the trees whose leaves are given with their tree's ``size``."""
     def part(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
@@ -158,10 +147,10 @@ def proven(leaves: DataFrame, source: str = "source", doc_id: str = "doc_id", di
     id are ordered by digest.  Columns of those names are replaced.
     """
     kept = leaves.drop("subroot", "root", "siblings", "turns")
-    # Written first, since dealing by range reads its input twice.
-    rows = in_order(staged(kept.select(F.col(source).alias("source"), F.col(doc_id).alias("doc_id"), F.col(digest).alias("digest"),
-                                F.struct(*kept.columns).alias("row")), "digests"), "source", "doc_id", "digest")
-    trees = in_order(rows.groupBy("source").agg(F.min("place").alias("start"), F.count("*").alias("size")), "source") \
+    base = f"{output_root(leaves.sparkSession)}/llm"
+    rows = number_in_order(kept.select(F.col(source).alias("source"), F.col(doc_id).alias("doc_id"), F.col(digest).alias("digest"),
+                                F.struct(*kept.columns).alias("row")), ["source", "doc_id", "digest"], base)
+    trees = number_in_order(rows.groupBy("source").agg(F.min("place").alias("start"), F.count("*").alias("size")), ["source"], base) \
         .select(F.col("source").alias("__source"), F.col("place").alias("tree"), "start", "size")
     trees = staged(trees, "sources")
     sources = trees.count()
