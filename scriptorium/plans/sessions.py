@@ -87,13 +87,39 @@ SELECT token_id, family_id, revoked_at FROM after
 """
 
 
-def snapshot_diff(before: DataFrame, after: DataFrame, key: str, watch: str) -> DataFrame:
+def _digests(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """Per range of ``width`` keys: its rows, and the sums of two 64-bit hashes of
+    each row, in halves that can't overflow."""
+    values = [c for name in sorted(rows.columns) for c in (F.col(name), F.col(name).isNull())]
+    hashes = F.xxhash64(*values), F.xxhash64(F.lit("again"), *values)
+    halves = [half for h in hashes for half in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright(h, 32))]
+    return rows.groupBy(F.floor(F.col(key) / width).alias("range")).agg(
+        F.struct(F.count("*").alias("n"), *[F.sum(h).alias(f"h{i}") for i, h in enumerate(halves)]).alias("digest"))
+
+
+def changed_ranges(before: DataFrame, after: DataFrame, key: str, width: int) -> DataFrame:
+    """The ranges of keys in which two snapshots differ."""
+    old, new = _digests(before, key, width), _digests(after, key, width).withColumnRenamed("digest", "other")
+    return old.join(new, "range", "full_outer").where(~F.col("digest").eqNullSafe(F.col("other"))).select("range")
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame, key: str, watch: str, width: int = 10_000) -> DataFrame:
     """Rows only before ('removed'), only after ('added'), or in both with any
     column different, NULL equal to NULL ('changed'); with ``watch`` on each
-    side.  One full outer join on the key."""
+    side.
+
+    Digests of every ``width`` keys are compared first, and only rows of ranges
+    that differ are joined: two nearly equal snapshots shuffle little more than
+    their digests.  Both sides should be stored tables, since each is read twice.
+    """
     cols = [c for c in before.columns if c != key]
-    b = before.select(F.col(key).alias("_kb"), F.struct(*cols).alias("_b"))
-    a = after.select(F.col(key).alias("_ka"), F.struct(*cols).alias("_a"))
+    ranges = changed_ranges(before, after, key, width).checkpoint()
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("range", F.floor(F.col(key) / width)).join(ranges, "range", "left_semi")
+
+    b = touched(before).select(F.col(key).alias("_kb"), F.struct(*cols).alias("_b"))
+    a = touched(after).select(F.col(key).alias("_ka"), F.struct(*cols).alias("_a"))
     j = b.join(a, b["_kb"] == a["_ka"], "full_outer")
     change = F.when(F.col("_ka").isNull(), "removed").when(F.col("_kb").isNull(), "added") \
         .when(~F.col("_b").eqNullSafe(F.col("_a")), "changed")
@@ -103,11 +129,12 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str, watch: str) ->
         .where(F.col("change").isNotNull())
 
 
-def token_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Compare the token table before and after family revocation."""
-    before = read_table(spark, root, "refresh_tokens")
-    after = revoked_families(before, read_table(spark, root, "session_events"))
-    return snapshot_diff(before, after, "token_id", "revoked_at")
+def token_snapshot_diff(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compare the stored token table with the snapshot that family revocation writes."""
+    base = out or new_run_dir(spark, "tokens_snapshot")
+    revoke_reused_families(spark, root, base)
+    after = sinks.read_published(spark, base, "refresh_tokens")
+    return snapshot_diff(read_table(spark, root, "refresh_tokens"), after, "token_id", "revoked_at")
 
 
 TOKEN_SNAPSHOT_DIFF_SQL = _REVOKED_SQL + """

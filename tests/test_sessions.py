@@ -190,3 +190,13 @@ def test_a_busy_collection_is_not_one_task(spark):
     found = replay_membership(*frames, cap=10).collect()
     assert {r.seq: r.outcome for r in found if r.kind == "outcome"} == want and "full" in want.values()
     assert sorted((r.collection_id, r.quote_id) for r in found if r.kind == "member") == sorted((c, q) for c, qs in members.items() for q in qs)
+
+
+def test_only_ranges_that_differ_are_compared(spark):
+    before = spark.range(5000).selectExpr("id", "cast(id % 7 AS string) AS name", "nullif(id % 3, 0) AS seen_at")
+    changed = before.selectExpr("id", "name", "if(id = 2345, null, seen_at) AS seen_at")
+    assert [r[0] for r in s.changed_ranges(before, changed, "id", 100).collect()] == [23]
+    assert [tuple(r) for r in s.snapshot_diff(before, changed, "id", "seen_at", 100).collect()] == [(2345, "changed", 2, None)]
+    moved = before.where("id != 17").unionByName(before.where("id = 17").selectExpr("id + 5000 AS id", "name", "seen_at"))
+    assert {tuple(r)[:2] for r in s.snapshot_diff(before, moved, "id", "seen_at", 100).collect()} == {(17, "removed"), (5017, "added")}
+    assert s.snapshot_diff(before, before.select("*"), "id", "seen_at", 100).count() == 0
