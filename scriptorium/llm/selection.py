@@ -1,16 +1,17 @@
 """Choosing documents by cross-entropy difference.
 
-Two bigram models, of a target corpus and of the whole one, share vocabulary,
-order and smoothing.  The background's counts are scaled to the target's size,
-so that smoothing weighs on both alike.  A document's score is the mean over its
-tokens of the target's loss less the background's: the lower, the more it reads
-like the target.
-
-Both models know every word and every pair of neighbouring words.  Counts of
-pairs of the most frequent words fit a matrix that each task holds.  All others
-stay distributed: each occurrence of a rarer word goes, with its neighbours, to
-the task that holds all occurrences of that word, and so all counts it needs.
-No word there is frequent enough to outweigh the others.
+Two models, of a target corpus and of the whole one, share vocabulary, order and
+smoothing.  The whole corpus's counts are scaled to the target's size, so that
+smoothing weighs on both alike.  A document's score is the mean over its tokens of
+the target's loss less the background's: the lower, the more it reads like the
+target.  Its own words are taken out of both models first; otherwise every
+document of the target would read like it.
+
+Both are bigram models over classes of words.  Each frequent word is a class of its
+own; all others share one, in which each is told by its own count.  So every word
+of the corpus counts, while the table of neighbours fits in a task.  Counts of the
+rarer words stay distributed: they are summed by word, and joined to the words of
+each document.
 """
 
 from __future__ import annotations
@@ -28,192 +29,171 @@ from pyspark.sql import types as T
 
 from .tables import read, staged
 
-#: Numbers for frequent words, those of START and OTHER included.
-VOCABULARY = 2048
-#: Weight of the unigram model in counts, and words counted before they are passed on.
-SMOOTHING, COUNTED_WORDS = 20.0, 500_000
-#: Occurrences of rarer words that are packed, and later counted, at a time.
-BUCKET_TOKENS = 2_000_000
+#: Classes of words, those of a text's START and of all OTHER words included.
+CLASSES = 2048
+#: Weight in counts of the word's own share beside its neighbours', and of an unseen word.
+SMOOTHING, UNSEEN = 20.0, 0.5
+#: Different words that are held before they are passed on, and texts scored together.
+HELD_WORDS, TEXTS = 500_000, 256
 START, OTHER = 0, 1
-LOSSES = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("target_loss", T.DoubleType()),
-                       T.StructField("background_loss", T.DoubleType())])
+FOUND = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("n_rare", T.LongType()),
+                      T.StructField("target_loss", T.DoubleType()), T.StructField("background_loss", T.DoubleType()),
+                      T.StructField("rare", T.ArrayType(T.StructType([T.StructField("word", T.LongType()), T.StructField("n", T.IntegerType())])))])
 
 
-class _Numbers(dict):
-    """Numbers of the frequent words.  Any other word has a negative one, from
-    63 bits of its hash."""
-
-    def __missing__(self, word: str) -> int:
-        return ~(xxhash.xxh3_64_intdigest(word) >> 1)
-
-
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word``, ``n``: how often each lower-cased word occurs in all documents."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[str] = Counter()
-        for batch in batches:
-            for t in batch.column(0).to_pylist():
-                words.update((t or "").lower().split())
-                if len(words) > COUNTED_WORDS:
-                    yield pa.RecordBatch.from_pydict({"word": list(words), "n": list(words.values())})
-                    words.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())],
-                                         ["word", "n"])
-
-    return docs.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _numbered(text: str | None, numbers: _Numbers) -> np.ndarray:
-    """START and the numbers of a text's words."""
-    words = (text or "").lower().split()
-    return np.fromiter(chain([START], map(numbers.__getitem__, words)), np.int64, len(words) + 1)
+def _key(word: str) -> int:
+    """A negative number for a word, from 63 bits of its hash."""
+    return ~(xxhash.xxh3_64_intdigest(word) >> 1)
 
 
-def _pairs(ids: np.ndarray, size: int) -> np.ndarray:
-    """Each token with the one before it, as one number; rarer words are OTHER."""
-    ids = np.where(ids < 0, OTHER, ids)
-    return ids[:-1] * size + ids[1:]
-
-
-def _packed(columns: np.ndarray) -> bytes:
-    """Rows of 64-bit numbers, compressed with bytes of equal weight together."""
-    return pa.compress(np.ascontiguousarray(columns).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(packed: bytes, n: int) -> np.ndarray:
-    flat = np.frombuffer(pa.decompress(packed, n * 5 * 8, "zstd"), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(flat.T).view(np.int64).reshape(5, n)
+class _Numbers(dict):
+    """Classes of the frequent words by word.  Any other word is its key."""
 
+    def __init__(self, classes: dict[int, int]):
+        super().__init__()
+        self.classes = classes
 
-def _groups(*keys: np.ndarray) -> np.ndarray:
-    """For each row the number of its group of equal keys."""
-    order = np.lexsort(keys)
-    new = np.zeros(len(order), bool)
-    for key in keys:
-        new[1:] |= np.diff(key[order]) != 0
-    number = np.empty(len(order), np.int64)
-    number[order] = np.cumsum(new)
-    return number
+    def __missing__(self, word: str) -> int:
+        key = _key(word)
+        if len(self) > HELD_WORDS:
+            self.clear()
+        self[word] = found = self.classes.get(key, key)
+        return found
 
+    def of(self, text: str | None) -> np.ndarray:
+        words = (text or "").lower().split()
+        return np.fromiter(chain([START], map(self.__getitem__, words)), np.int64, len(words) + 1)
 
-def _rare_losses(tokens: np.ndarray, scale: float, total: float, unigrams: list[np.ndarray]) -> list[np.ndarray]:
-    """Both models' losses at all occurrences of some rarer words: of the word
-    itself, and what it adds to the loss of the word after it."""
-    word, before, after, _, aimed = tokens
-    same, pair, next_pair = _groups(word), _groups(word, before), _groups(word, after)
-    followed, frequent, found = after != START, after > OTHER, []
-    for weight, unigram in zip((aimed.astype(float), np.full(len(word), scale)), unigrams):
-        counts = np.bincount(same, weight)[same]
-        loss = -np.log(np.bincount(pair, weight)[pair] + SMOOTHING * (counts + 0.5) / total)
-        loss += followed * np.log(np.bincount(same, weight * followed)[same] + SMOOTHING)
-        loss -= frequent * np.log(np.bincount(next_pair, weight)[next_pair] + SMOOTHING * unigram[after])
-        found.append(loss)
-    return found
 
+def word_counts(docs: DataFrame, text: str, target: str) -> DataFrame:
+    """``word`` (its key), ``every`` and ``target``: how often each lower-cased
+    word occurs in all documents and in those of the target."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every, aimed = Counter(), Counter()
 
-def losses(docs: DataFrame, text: str = "text", target: str = "target", into: str = "losses",
-           size: int = VOCABULARY) -> DataFrame:
-    """Add column ``into``: number of tokens and both models' mean loss in nats.
+        def flushed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([_key(w) for w in every], pa.int64()), pa.array(every.values(), pa.int64()),
+                                               pa.array([aimed[w] for w in every], pa.int64())], ["word", "every", "target"])
 
-    ``target`` marks the rows of the target corpus; null counts as false.
-    Texts without words, and null ones, have no tokens and losses of 0.
-    ``size`` bounds what each task holds of the models; losses don't depend on it.
+        for batch in batches:
+            for t, member in zip(*(column.to_pylist() for column in batch.columns)):
+                words = (t or "").lower().split()
+                every.update(words)
+                if member:
+                    aimed.update(words)
+                if len(every) > HELD_WORDS:
+                    yield flushed()
+                    every, aimed = Counter(), Counter()
+        yield flushed()
+
+    return docs.select(text, target).mapInArrow(counted, "word long, every long, target long") \
+        .groupBy("word").agg(F.sum("every").alias("every"), F.sum("target").alias("target"))
+
+
+class Neighbours:
+    """How often each class follows each other one, in the target and in all."""
+
+    def __init__(self, counts: np.ndarray, size: int, scale: float):
+        self.size, self.scale = size, scale
+        self.pairs = counts  # target and every, by pair
+        table = counts.reshape(2, size, size)
+        self.before, self.after = table.sum(2, dtype=np.float64), table.sum(1, dtype=np.float64)
+        self.total = self.after.sum(1)
+
+    def losses(self, texts: list[np.ndarray], member: np.ndarray) -> np.ndarray:
+        """Both models' summed losses of the classes in each text."""
+        size, n = self.size, len(texts)
+        ids = [np.where(t < 0, OTHER, t) for t in texts]
+        keys = np.concatenate([np.empty(0, np.int64), *((i * size + t[:-1]) * size + t[1:] for i, t in enumerate(ids))])
+        keys, own = np.unique(keys, return_counts=True)
+        text, pair = np.divmod(keys, size * size)
+        first, second = np.divmod(pair, size)
+        length = np.bincount(text, own, n)
+        own_first, own_second = (np.bincount(text * size + x, own, n * size)[text * size + x] for x in (first, second))
+        found = []
+        for model, (out, scale) in enumerate(((member[text], 1.0), (1.0, self.scale))):
+            share = (scale * (self.after[model][second] - out * own_second) + UNSEEN) \
+                / (scale * (self.total[model] - out * length[text]) + UNSEEN * size)
+            likely = (scale * (self.pairs[model][pair] - out * own) + SMOOTHING * share) \
+                / (scale * (self.before[model][first] - out * own_first) + SMOOTHING)
+            found.append(np.bincount(text, -own * np.log(likely), n))
+        return np.stack(found)
+
+
+def losses(docs: DataFrame, text: str = "text", target: str = "target", into: str = "losses", size: int = CLASSES) -> DataFrame:
+    """The rows without their text, with column ``into``: number of tokens and
+    both models' mean loss in nats.
+
+    ``target`` marks the rows of the target corpus; null counts as false.  Texts
+    without words, and null ones, have no tokens and losses of 0.  Repeated rows
+    count each.  ``size`` is the number of word classes.
     """
-    # Written once, the rows have numbers that stay the same in every pass.
-    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "selection-rows")
-    words = staged(word_counts(rows, text), "words")
-    top = words.orderBy(F.desc("n"), "word").limit(size - 2).collect()
-    numbers = _Numbers((r["word"], i + 2) for i, r in enumerate(top))
-    n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    buckets = (n_tokens - sum(r["n"] for r in top)) // BUCKET_TOKENS + 1
+    words = staged(word_counts(docs, text, target), "words")
+    top = words.orderBy(F.desc("every"), "word").limit(size - 2).collect()
+    numbers = _Numbers({r["word"]: i + 2 for i, r in enumerate(top)})
+    n_words, n_every, n_target = (x or 0 for x in words.agg(F.count("*"), F.sum("every"), F.sum("target")).first())
+    scale = max(n_target, 1) / max(n_every, 1)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, size * size), np.int64)
         for batch in batches:
-            for t, aimed in zip(*(column.to_pylist() for column in batch.columns)):
-                pairs, n = np.unique(_pairs(_numbered(t, numbers), size), return_counts=True)
-                seen[0, pairs] += n
-                if aimed:
-                    seen[1, pairs] += n
-        for part in np.array_split(np.flatnonzero(seen[0]), max(1, np.count_nonzero(seen[0]) // 100_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, seen[:, part])],
-                                             ["pair", "every", "target"])
-
-    found = rows.select(text, target).mapInArrow(counted, "pair int, every long, target long") \
-        .groupBy("pair").agg(F.sum("every").cast("float").alias("every"), F.sum("target").cast("float").alias("target")).toArrow()
-    found = {name: found[name].to_numpy() for name in found.column_names}
-    models, unigrams = [], []
-    aimed_tokens = found["target"].sum(dtype=np.float64)
-    scale, total = float(aimed_tokens / max(n_tokens, 1)), float(aimed_tokens + 0.5 * max(n_words, 1))
-    for column, factor in (("target", 1.0), ("every", scale)):
-        counts = np.zeros(size * size, np.float32)
-        counts[found["pair"]] = found[column] * factor
-        counts = counts.reshape(size, size)
-        unigrams.append((counts.sum(0, dtype=np.float64) + 0.5) / total)
-        contexts = (counts.sum(1, dtype=np.float64) + SMOOTHING).astype(np.float32)
-        counts += (SMOOTHING * unigrams[-1]).astype(np.float32)
-        # Of a pair with a rarer word, only a frequent first word's share is known here.
-        counts[:, OTHER] = 1
-        counts /= contexts[:, None]
-        counts[OTHER] = 1
-        models.append(np.negative(np.log(counts, out=counts), out=counts).ravel())
-    # Broadcast once, the models are files to the driver, and each Python worker
-    # loads them once rather than with every task.
-    shared = docs.sparkSession.sparkContext.broadcast((numbers, models))
-
-    @F.arrow_udf(LOSSES)
-    def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbers, models = shared.value
-        for batch in texts:
-            tokens, sums = [], ([], [])
-            for t in batch.to_pylist():
-                pairs = _pairs(_numbered(t, numbers), size)
-                tokens.append(len(pairs))
-                for found, model in zip(sums, models):
-                    found.append(float(model[pairs].sum(dtype=np.float64)))
-            yield pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), *(pa.array(x, pa.float64()) for x in sums)],
-                                             LOSSES.names)
-
-    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Occurrences of rarer words: word, word before, word after, row, target."""
-        def packed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            tokens = np.concatenate(held, axis=1)
-            bucket = tokens[0] % buckets
-            order = np.lexsort((tokens[1], tokens[0], bucket))
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                yield pa.RecordBatch.from_pydict({"bucket": [int(bucket[part[0]])], "n": [len(part)], "packed": [_packed(tokens[:, part])]})
-
-        held, n = [], 0
-        for batch in batches:
-            for t, aimed, row in zip(*(column.to_pylist() for column in batch.columns)):
-                ids = _numbered(t, numbers)
-                at = np.flatnonzero(ids < 0)
-                if len(at):
-                    after = np.append(np.where(ids < 0, OTHER, ids), START)[at + 1]
-                    held.append(np.stack([ids[at], ids[at - 1], after, np.full(len(at), row), np.full(len(at), int(bool(aimed)))]))
-                    n += len(at)
-                if n >= BUCKET_TOKENS:
-                    yield from packed(held)
-                    held, n = [], 0
-        if held:
-            yield from packed(held)
-
-    def met(group: pa.Table) -> pa.Table:
-        tokens = np.concatenate([_unpacked(p, n) for p, n in zip(group["packed"].to_pylist(), group["n"].to_pylist())], axis=1)
-        own, at = np.unique(tokens[3], return_inverse=True)
-        return pa.table([own, *(np.bincount(at, x) for x in _rare_losses(tokens, scale, total, unigrams))],
-                        ["__row", "__target", "__every"])
-
-    rare = rows.select(text, target, "__row").mapInArrow(sent, "bucket long, n long, packed binary") \
-        .groupBy("bucket").applyInArrow(met, "__row long, __target double, __every double") \
-        .groupBy("__row").agg(F.sum("__target").alias("__target"), F.sum("__every").alias("__every"))
-
-    def mean(known: str, more: str) -> Column:
-        return (F.col(f"__known.{known}") + F.coalesce(more, F.lit(0.0))) / F.greatest("__known.n_tokens", F.lit(1))
-
-    return rows.withColumn("__known", scored(text)).join(rare, "__row", "left").withColumn(into, F.struct(
-        "__known.n_tokens", mean("target_loss", "__target").alias("target_loss"), mean("background_loss", "__every").alias("background_loss"))) \
-        .drop("__row", "__known", "__target", "__every")
+            for t, member in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = numbers.of(t)
+                ids = np.where(ids < 0, OTHER, ids)
+                pairs, n = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
+                seen[1, pairs] += n
+                if member:
+                    seen[0, pairs] += n
+        for part in np.array_split(np.flatnonzero(seen[1]), max(1, np.count_nonzero(seen[1]) // 100_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, seen[:, part])], ["pair", "target", "every"])
+
+    table = docs.select(text, target).mapInArrow(counted, "pair int, target long, every long") \
+        .groupBy("pair").agg(F.sum("target").cast("float").alias("target"), F.sum("every").cast("float").alias("every")).toArrow()
+    counts = np.zeros((2, size * size), np.float32)
+    for model, name in enumerate(("target", "every")):
+        counts[model, table["pair"].to_numpy()] = table[name].to_numpy()
+    neighbours = Neighbours(counts, size, scale)
+    # Broadcast once, the table is a file to the driver, and each Python worker
+    # loads it once rather than with every task.
+    shared = docs.sparkSession.sparkContext.broadcast((numbers, neighbours))
+
+    @F.arrow_udf(FOUND)
+    def scored(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        numbers, neighbours = shared.value
+        for texts, members in columns:
+            parts = []
+            for at in range(0, max(1, len(texts)), TEXTS):
+                ids = [numbers.of(t) for t in texts[at:at + TEXTS].to_pylist()]
+                member = np.array([bool(m) for m in members[at:at + TEXTS].to_pylist()], float)
+                rare = [np.unique(t[t < 0], return_counts=True) for t in ids]
+                ends = np.cumsum([0, *(len(w) for w, _ in rare)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([
+                    pa.array(np.concatenate([np.empty(0, np.int64), *(w for w, _ in rare)])),
+                    pa.array(np.concatenate([np.empty(0, np.int32), *(n.astype(np.int32) for _, n in rare)]))], ["word", "n"]))
+                lost = neighbours.losses(ids, member)
+                parts.append(pa.StructArray.from_arrays([
+                    pa.array([len(t) - 1 for t in ids], pa.int64()), pa.array([int(n.sum()) for _, n in rare], pa.int64()),
+                    pa.array(lost[0]), pa.array(lost[1]), lists], FOUND.names))
+            yield pa.concat_arrays(parts)
+
+    member = F.coalesce(F.col(target), F.lit(False)).cast("int")
+    rows = staged(docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("row"), member.alias("member"),
+                              scored(text, target).alias("found"), F.monotonically_increasing_id().alias("id")), "class-losses")
+    # Of a rarer word's chance within its class, what belongs to the word is
+    # summed over the join, and what belongs to the class is added for each document.
+    unseen = F.lit(UNSEEN / scale)
+    rare = rows.select("id", "member", F.inline("found.rare")).join(words, "word").groupBy("id").agg(
+        F.sum(-F.col("n") * F.log(F.col("target") - F.col("member") * F.col("n") + UNSEEN)).alias("target"),
+        F.sum(-F.col("n") * F.log(F.col("every") - F.col("n") + unseen)).alias("every"))
+    others, (in_target, in_every) = max(n_words - len(top), 1), neighbours.after[:, OTHER].tolist()
+    n_rare = F.col("found.n_rare")
+
+    def mean(known: str, word: str, among: Column) -> Column:
+        return (F.col(f"found.{known}") + F.coalesce(F.col(word) + n_rare * F.log(among), F.lit(0.0))) / F.greatest("found.n_tokens", F.lit(1))
+
+    return rows.join(rare, "id", "left").select("row.*", F.struct(
+        "found.n_tokens", mean("target_loss", "target", in_target - F.col("member") * n_rare + UNSEEN * others).alias("target_loss"),
+        mean("background_loss", "every", in_every - n_rare + unseen * others).alias("background_loss")).alias(into))
 
 
 def documents_like_good_ones(spark, root: str) -> DataFrame:
@@ -221,5 +201,6 @@ def documents_like_good_ones(spark, root: str) -> DataFrame:
     good = read(spark, root, "labels").where("quality = 1").select(F.col("doc_id").alias("__good")).distinct()
     docs = read(spark, root, "documents").select("doc_id", "text")
     # The good documents grow with the corpus, so they are never broadcast.
-    marked = docs.join(good.hint("merge"), docs["doc_id"] == good["__good"], "left").withColumn("target", F.col("__good").isNotNull())
+    marked = staged(docs.join(good.hint("merge"), docs["doc_id"] == good["__good"], "left")
+                    .select("doc_id", "text", F.col("__good").isNotNull().alias("target")), "marked-documents")
     return losses(marked).select("doc_id", "losses.*").withColumn("score", F.col("target_loss") - F.col("background_loss"))

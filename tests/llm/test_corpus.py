@@ -236,35 +236,52 @@ def test_insults_are_recognised_with_letters_inserted(spark):
 
 
 def test_losses_are_lower_for_the_target_s_kind(spark):
-    rows = [("red blue green " * 5, True)] * 9 + [("one two three " * 5, None)] * 20 + [("", False), (None, True)]
-    found = selection.losses(spark.createDataFrame(rows, "text string, target boolean")).collect()
-    gain = {r["text"]: r["losses"]["target_loss"] - r["losses"]["background_loss"] for r in found}
-    assert gain[rows[0][0]] < 0 < gain[rows[9][0]] and gain[None] == gain[""] == 0
+    rows = [(1, "red blue green " * 5, True)] * 9 + [(2, "one two three " * 5, None)] * 20 + [(3, "", False), (4, None, True)]
+    found = selection.losses(spark.createDataFrame(rows, "kind int, text string, target boolean")).collect()
+    gain = {r["kind"]: r["losses"]["target_loss"] - r["losses"]["background_loss"] for r in found}
+    assert len(found) == len(rows) and gain[1] < 0 < gain[2] and gain[3] == gain[4] == 0
 
 
-@pytest.mark.parametrize("size", [5, selection.VOCABULARY])
-def test_losses_count_every_word_and_pair(docs, rows, monkeypatch, size):
-    monkeypatch.setattr(selection, "BUCKET_TOKENS", 700)
+@pytest.mark.parametrize("size", [5, selection.CLASSES])
+def test_losses_equal_models_counted_without_the_document(docs, rows, size):
     texts = {i: ["", *(text or "").lower().split()] for i, text, *_ in rows}
-    pairs, words, starts = ([Counter(), Counter()] for _ in range(3))
-    for i, found in texts.items():
-        for model in (0, 1) if i % 3 == 0 else (1,):
-            pairs[model].update(zip(found, found[1:]))
-            words[model].update(found[1:])
-            starts[model].update(found[:-1])
-    aimed, every = (sum(w.values()) for w in words)
-
-    def loss(found: list[str], model: int) -> float:
-        scale = aimed / every if model else 1
-        likely = [(scale * pairs[model][a, b] + selection.SMOOTHING * (scale * words[model][b] + 0.5) / (aimed + 0.5 * len(words[1])))
-                  / (scale * starts[model][a] + selection.SMOOTHING) for a, b in zip(found, found[1:])]
-        return -float(np.mean(np.log(likely))) if likely else 0.0
-
-    found = selection.losses(docs.withColumn("target", F.col("doc_id") % 3 == 0), size=size).collect()
-    assert len(found) == len(rows)
-    for r in found:
-        words_of = texts[r["doc_id"]]
-        assert tuple(r["losses"]) == pytest.approx((len(words_of) - 1, loss(words_of, 0), loss(words_of, 1)), abs=1e-5)
+    counts = Counter(w for t in texts.values() for w in t[1:])
+    top = sorted(counts, key=lambda w: (-counts[w], selection._key(w)))[:size - 2]
+    classes = {"": "", **{w: w for w in top}}
+    aimed, every = (sum(len(t) - 1 for i, t in texts.items() if i % 3 == 0 or whole) for whole in (False, True))
+
+    def loss(own: int, whole: bool) -> float:
+        others = [t for i, t in texts.items() if i != own and (whole or i % 3 == 0)]
+        pairs = Counter((classes.get(a), classes.get(b)) for t in others for a, b in zip(t, t[1:]))
+        words, before, after = Counter(w for t in others for w in t[1:]), Counter(), Counter()
+        for (a, b), n in pairs.items():
+            before[a] += n
+            after[b] += n
+        scale, lost = aimed / every if whole else 1, []
+        for a, b in zip(texts[own], texts[own][1:]):
+            x, y = classes.get(a), classes.get(b)
+            share = (scale * after[y] + 0.5) / (scale * sum(after.values()) + 0.5 * size)
+            likely = (scale * pairs[x, y] + selection.SMOOTHING * share) / (scale * before[x] + selection.SMOOTHING)
+            if y is None:
+                likely *= (scale * words[b] + 0.5) / (scale * after[None] + 0.5 * (len(counts) - len(top)))
+            lost.append(-np.log(likely))
+        return float(np.mean(lost)) if lost else 0.0
+
+    found = selection.losses(docs.withColumn("target", F.col("doc_id") % 3 == 0).withColumn("word", F.lit("mine")), size=size).collect()
+    assert len(found) == len(rows) and found[0]["word"] == "mine"
+    for r in found[::7]:
+        i = r["doc_id"]
+        assert tuple(r["losses"]) == pytest.approx((len(texts[i]) - 1, loss(i, False), loss(i, True)), abs=1e-4)
+
+
+def test_a_random_target_scores_members_and_others_alike(spark):
+    """Made-up texts of one kind, a tenth of them drawn as the target."""
+    rng = random.Random(6)
+    words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(40_000)]
+    rows = [(" ".join(rng.choices(words, k=60)), i % 10 == 0) for i in range(1500)]
+    found = selection.losses(spark.createDataFrame(rows, "text string, target boolean"), size=64).collect()
+    scores = [[r["losses"]["target_loss"] - r["losses"]["background_loss"] for r in found if r["target"] == member] for member in (True, False)]
+    assert abs(np.mean(scores[0]) - np.mean(scores[1])) < 0.2 * np.std(scores[1])
 
 
 def test_empty_tables(spark, empty):
