@@ -138,6 +138,35 @@ FROM absent
 """
 
 
+def repair_author_links(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quotes whose author is missing, with the author that the name typed on them
+    points to, if it is exactly one; and how many it could be, for review.
+
+    Names are equal without the white space around them and ignoring case.
+    Writes the quotes with the links repaired.
+    """
+    quotes, authors = read_table(spark, root, "quotes"), read_table(spark, root, "authors")
+    name = F.lower(trim_white("full_name"))
+    named = authors.where(~is_blank("full_name")).groupBy(name.alias("_name")).agg(F.count("*").alias("_n"), F.min("author_id").alias("_match"))
+    broken = quotes.select("quote_id", "author_id", F.lower(trimmed_or_null("author")).alias("_name")) \
+        .join(authors.select("author_id"), "author_id", "left_anti")
+    run = out or new_run_dir(spark, "quotes_snapshot")
+    repairs = sinks.stage(broken.join(named, "_name", "left").select(
+        "quote_id", F.coalesce("_n", F.lit(0)).alias("candidates"), F.when(F.col("_n") == 1, F.col("_match")).alias("new_author_id")), run, "repairs")
+    known = repairs.where("new_author_id IS NOT NULL").select("quote_id", "new_author_id")
+    sinks.publish(spark, run, {"quotes": quotes.join(known, "quote_id", "left").select(*[
+        F.coalesce("new_author_id", c).alias(c) if c == "author_id" else F.col(c) for c in quotes.columns])})
+    return repairs
+
+
+REPAIR_AUTHOR_LINKS_SQL = f"""
+WITH a AS (SELECT author_id, lower({_trim_sql('full_name')}) AS name FROM authors WHERE {_trim_sql('full_name')} <> ''),
+b AS (SELECT quote_id, lower({_trim_sql('author')}) AS name FROM quotes WHERE author_id IS NULL OR author_id NOT IN (SELECT author_id FROM authors))
+SELECT quote_id, count(a.author_id) AS candidates, CASE WHEN count(a.author_id) = 1 THEN min(a.author_id) END AS new_author_id
+FROM b LEFT JOIN a ON a.name = b.name GROUP BY quote_id
+"""
+
+
 def evolve_quotes_schema(spark: SparkSession, root: str) -> DataFrame:
     """The quote table migrated: language defaults to 'und', reviewed_at is a
     NULL timestamp, like_count is dropped."""
@@ -186,6 +215,11 @@ def _claim(name: str) -> F.Column:
     return F.try_element_at(F.col("claims"), F.lit(name))
 
 
+def subject() -> F.Column:
+    """The user id that a logged request's claims name."""
+    return F.coalesce(_claim("sub"), _claim(NAME_IDENTIFIER_CLAIM))
+
+
 def authorize_quote_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Label each logged quote delete: no_write_scope, not_found, not_owner or
     allowed (first that applies).  A NULL or blank owner never matches."""
@@ -195,7 +229,7 @@ def authorize_quote_deletes(spark: SparkSession, root: str) -> DataFrame:
         "request_id",
         F.regexp_extract("path", DELETE_PATH, 1).try_cast("bigint").alias("quote_id"),
         F.coalesce(_claim("scope"), _claim("scp")).alias("_scope"),
-        F.coalesce(_claim("sub"), _claim(NAME_IDENTIFIER_CLAIM)).alias("_subject"))
+        subject().alias("_subject"))
     live = read_table(spark, root, "quotes").where(~F.col("is_deleted")) \
         .select(F.col("quote_id").alias("_qid"), "owner_id")
     j = reqs.join(live, reqs["quote_id"] == live["_qid"], "left")

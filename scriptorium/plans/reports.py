@@ -92,6 +92,53 @@ FROM p QUALIFY position <= 10
 """
 
 
+def recommend_quotes(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+    """For every user, the quotes they haven't seen that are most often kept
+    together with those they have.  A user's views are reduced to the quotes seen
+    before the join, and a quote brings at most ten others along."""
+    seen = read_table(spark, root, "quote_views").select("user_id", "quote_id").distinct()
+    related = related_quotes(spark, root).select("quote_id", "related_id", "together")
+    scores = seen.join(related, "quote_id").groupBy("user_id", F.col("related_id").alias("quote_id")).agg(F.sum("together").alias("score"))
+    best = W.partitionBy("user_id").orderBy(F.desc("score"), "quote_id")
+    return scores.join(seen, ["user_id", "quote_id"], "left_anti").withColumn("position", F.row_number().over(best)) \
+        .where(F.col("position") <= most).select("user_id", "position", "quote_id", "score")
+
+
+RECOMMEND_QUOTES_SQL = f"""
+WITH r AS ({RELATED_QUOTES_SQL}),
+seen AS (SELECT DISTINCT user_id, quote_id FROM quote_views),
+s AS (SELECT user_id, related_id AS quote_id, sum(together) AS score FROM seen JOIN r USING (quote_id) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, quote_id) AS INTEGER) AS position,
+  quote_id, CAST(score AS BIGINT) AS score
+FROM s ANTI JOIN seen USING (user_id, quote_id) QUALIFY position <= 10
+"""
+
+
+def trending_quotes(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+    """For every day, the live quotes whose views rose most above their average of
+    the seven days before.  Views are counted by quote and day first, so that what
+    is compared of a much viewed quote is one row a day."""
+    views = distinct_views(read_table(spark, root, "quote_views").select("view_id", "quote_id", "viewed_at"))
+    daily = views.groupBy("quote_id", F.to_date("viewed_at").alias("day")).agg(F.count("*").alias("views")) \
+        .join(live_quotes(spark, root).select("quote_id"), "quote_id", "left_semi")
+    week = W.partitionBy("quote_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    risen = daily.withColumn("views_before", F.coalesce(F.sum("views").over(week), F.lit(0))) \
+        .withColumn("_rise", F.col("views") * 7 - F.col("views_before")).where("_rise > 0")
+    best = W.partitionBy("day").orderBy(F.desc("_rise"), "quote_id")
+    return risen.withColumn("position", F.row_number().over(best)).where(F.col("position") <= most) \
+        .select("day", "position", "quote_id", "views", "views_before")
+
+
+TRENDING_QUOTES_SQL = """
+WITH v AS (SELECT DISTINCT view_id, quote_id, CAST(viewed_at AS DATE) AS day FROM quote_views),
+d AS (SELECT quote_id, day, count(*) AS views FROM v WHERE quote_id IN (SELECT quote_id FROM quotes WHERE NOT is_deleted) GROUP BY ALL),
+b AS (SELECT *, coalesce((SELECT sum(e.views) FROM d e WHERE e.quote_id = d.quote_id AND e.day BETWEEN d.day - 7 AND d.day - 1), 0) AS views_before FROM d)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY 7 * views - views_before DESC, quote_id) AS INTEGER) AS position,
+  quote_id, views, CAST(views_before AS BIGINT) AS views_before
+FROM b WHERE 7 * views > views_before QUALIFY position <= 10
+"""
+
+
 def viewer_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many of the users who first viewed a quote in one week came back in
     each later week.  A user is reduced to the set of their weeks, so copies of a

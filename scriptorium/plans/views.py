@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import rounded_ratio
 from ..operators import layout
-from ..operators.sequence import number_within, time_bucket
+from ..operators.sequence import epoch_micros, neighbours_within, number_within, time_bucket
 from ..session import new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -305,6 +305,30 @@ SELECT view_id, quote_id, user_id, viewed_at, country, device, dwell_seconds FRO
 """
 
 
+def user_visits(spark: SparkSession, root: str, pause: int = 1800) -> DataFrame:
+    """Every user's views cut into visits, which end with a pause of more than
+    ``pause`` seconds.  Views are compared and counted within hours of a user, so
+    even a crawler's views are spread over many tasks."""
+    v = distinct_views(_views(spark, root).select("view_id", "user_id", "quote_id", "viewed_at", "dwell_seconds", "referrer"))
+    order, hour = ["viewed_at", "view_id"], time_bucket("viewed_at", 3600)
+    v = neighbours_within(v, ["user_id"], order, hour, {"last_view": ("viewed_at", 1)})
+    starts = F.col("last_view").isNull() | (epoch_micros("viewed_at") - epoch_micros("last_view") > pause * 1_000_000)
+    v = number_within(v, ["user_id"], order, hour, running={"visit_no": F.when(starts, 1).otherwise(0)})
+    return v.groupBy("user_id", F.col("visit_no").cast("int").alias("visit_no")).agg(
+        F.min("viewed_at").alias("started_at"), F.max("viewed_at").alias("ended_at"), F.count("*").alias("views"),
+        F.count_distinct("quote_id").alias("quotes"), F.sum("dwell_seconds").alias("dwell_seconds"),
+        F.min_by(F.struct("referrer"), F.struct(*order))["referrer"].alias("referrer"))
+
+
+USER_VISITS_SQL = _VIEWS_SQL + """,
+s AS (SELECT *, coalesce(viewed_at > lag(viewed_at) OVER w + INTERVAL 30 MINUTE, true) AS starts FROM v WINDOW w AS (PARTITION BY user_id ORDER BY viewed_at, view_id)),
+n AS (SELECT *, CAST(count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY viewed_at, view_id) AS INTEGER) AS visit_no FROM s)
+SELECT user_id, visit_no, min(viewed_at) AS started_at, max(viewed_at) AS ended_at, count(*) AS views, count(DISTINCT quote_id) AS quotes,
+  CAST(sum(dwell_seconds) AS BIGINT) AS dwell_seconds, first(referrer ORDER BY viewed_at, view_id) AS referrer
+FROM n GROUP BY user_id, visit_no
+"""
+
+
 def save_counts(viewers: DataFrame, savers: DataFrame) -> DataFrame:
     """Per quote: its viewers, its savers, and how many users are both.  Each side
     names a quote and user once; bucketed by quote, neither is shuffled."""

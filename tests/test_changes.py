@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.plans import collections as c
+from scriptorium.plans import privacy
 from scriptorium.plans import quote_changes as q
+from scriptorium.sources.sinks import read_published
 
 from .conftest import assert_same, data_dir, duck
 
@@ -18,6 +20,8 @@ CASES = [
     (q.apply_like_increments, q.APPLY_LIKE_INCREMENTS_SQL),
     (q.authorize_quote_deletes, q.AUTHORIZE_QUOTE_DELETES_SQL),
     (q.soft_delete_quotes, q.SOFT_DELETE_QUOTES_SQL),
+    (q.repair_author_links, q.REPAIR_AUTHOR_LINKS_SQL),
+    (privacy.erase_users, privacy.ERASE_USERS_SQL),
 ]
 
 
@@ -74,3 +78,31 @@ def test_snapshot_is_published(spark, tmp_path):
     base = spark.read.parquet(f"{root}/quotes.parquet")
     assert snap.count() == base.count()
     assert snap.where(F.col("is_deleted")).count() >= base.where(F.col("is_deleted")).count()
+
+
+def as_stored(spark, published: str, to: str, names: list[str]) -> str:
+    """A folder with the newest published snapshots under the stored tables' names."""
+    for name in names:
+        read_published(spark, published, name).write.parquet(f"{to}/{name}.parquet")
+    return to
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_erased_users_stay_erased(spark, folder, tmp_path):
+    root = data_dir(folder)
+    first = {r.table_name: r for r in privacy.erase_users(spark, root, out=str(tmp_path / "a")).collect()}
+    again = as_stored(spark, str(tmp_path / "a"), str(tmp_path / "again"), list(first))
+    for r in privacy.erase_users(spark, again, out=str(tmp_path / "b")).collect():
+        assert (r.removed, r.cleared, r.kept) == (0, 0, first[r.table_name].cleared + first[r.table_name].kept)
+    assert first["quote_views"].removed and first["quotes"].cleared and first["api_requests"].cleared
+    quotes = read_published(spark, str(tmp_path / "a"), "quotes")
+    assert quotes.columns == spark.read.parquet(f"{root}/quotes.parquet").columns
+
+
+def test_repaired_links_are_not_repaired_again(spark, tmp_path):
+    root = data_dir("sf0.01")
+    first = q.repair_author_links(spark, root, out=str(tmp_path / "a")).collect()
+    again = as_stored(spark, str(tmp_path / "a"), str(tmp_path / "again"), ["quotes"])
+    spark.read.parquet(f"{root}/authors.parquet").write.parquet(f"{again}/authors.parquet")
+    left = {tuple(r) for r in q.repair_author_links(spark, again, out=str(tmp_path / "b")).collect()}
+    assert left == {tuple(r) for r in first if r.new_author_id is None} and len(left) < len(first)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.operators.hierarchy import ancestor_pairs
-from scriptorium.plans import orders, reports, streams
+from scriptorium.plans import orders, reports, search, streams
 from scriptorium.sources.sinks import read_published
 
 from .conftest import assert_same, data_dir, duck, rows_of_spark
@@ -11,6 +11,9 @@ CASES = [
     (reports.category_report, reports.CATEGORY_REPORT_SQL),
     (reports.related_quotes, reports.RELATED_QUOTES_SQL),
     (reports.viewer_retention, reports.VIEWER_RETENTION_SQL),
+    (reports.recommend_quotes, reports.RECOMMEND_QUOTES_SQL),
+    (reports.trending_quotes, reports.TRENDING_QUOTES_SQL),
+    (search.build_search_index, search.BUILD_SEARCH_INDEX_SQL),
     (reports.reference_audit, reports.REFERENCE_AUDIT_SQL),
     (orders.daily_sales, orders.DAILY_SALES_SQL),
     (streams.stream_view_totals, streams.STREAM_VIEW_TOTALS_SQL),
@@ -38,3 +41,18 @@ def test_broken_references_are_listed(spark, folder, tmp_path):
     listed = read_published(spark, str(tmp_path / "audit"), "broken_references").groupBy("reference") \
         .agg(F.sum("rows").alias("broken_rows"), F.count("key").alias("broken_keys"))
     assert rows_of_spark(listed) == rows_of_spark(report.where("broken_keys > 0").select(*listed.columns))
+
+
+def test_a_search_reads_few_files(spark, tmp_path):
+    """Files hold separate ranges of words, so a word's filter skips the others."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        index = search.build_search_index(spark, data_dir("sf0.01"), out=str(tmp_path / "i"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(tuple(r)[1:] for r in index.groupBy(F.col("_metadata.file_path")).agg(F.min("word"), F.max("word")).collect())
+    assert len(files) > 4 and all(a[1] <= b[0] for a, b in zip(files, files[1:]))
+    word, n = index.where("quotes_with_word BETWEEN 3 AND 9").select("word", "quotes_with_word").orderBy("word").first()
+    found = search.search(index, word.upper())
+    assert found.count() == n
+    assert "In(word" in (plan := found._jdf.queryExecution().executedPlan().toString()) or "EqualTo(word" in plan

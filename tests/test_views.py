@@ -20,6 +20,7 @@ CASES = [
     (v.write_views_covering, v.WRITE_VIEWS_COVERING_SQL),
     (v.write_views_partitioned, v.WRITE_VIEWS_PARTITIONED_SQL),
     (v.quote_save_rate, v.QUOTE_SAVE_RATE_SQL),
+    (v.user_visits, v.USER_VISITS_SQL),
 ]
 
 
