@@ -202,5 +202,5 @@ def documents_like_good_ones(spark, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     # The good documents grow with the corpus, so they are never broadcast.
     marked = staged(docs.join(good.hint("merge"), docs["doc_id"] == good["__good"], "left")
-                    .select("doc_id", "text", F.col("__good").isNotNull().alias("target")), "marked-documents")
+                    .select("doc_id", "text", F.col("__good").isNotNull().alias("target")), "marked-documents", "zstd")
     return losses(marked).select("doc_id", "losses.*").withColumn("score", F.col("target_loss") - F.col("background_loss"))

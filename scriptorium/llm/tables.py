@@ -13,10 +13,10 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written once to the session's shared folder and read back, so
     that later jobs and recomputations start from the files."""
-    return stage(df, f"{output_root(df.sparkSession)}/llm", name)
+    return stage(df, f"{output_root(df.sparkSession)}/llm", name, compression)
 
 
 def held_out(doc_id: Column) -> Column:
