@@ -3,15 +3,19 @@ soft and cascading deletes, counter updates and schema evolution.
 
 Parquet folders are not updated in place; each operator returns the new
 contents, and the caller writes them as a new snapshot (see ``sources.sinks``).
+A table stored in ranges of keys may instead have only those ranges replaced that
+a change touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.sinks import stage
+from .layout import RANGE, WIDTH
 from .sequence import number_in_order, number_within
 
 
@@ -40,6 +44,27 @@ def insert_if_absent(table: DataFrame, candidates: DataFrame, key: str, table_ke
     return number_in_order(absent, [key], base).select((top + F.col("place") + 1).cast("bigint").alias(id_col), key)
 
 
+def rewrite_ranges(spark: SparkSession, path: str, keys: DataFrame, key: str, change: Callable[[DataFrame], DataFrame],
+                   base: str) -> DataFrame:
+    """Apply ``change``, which keeps ``key``, to the ranges of the stored table that
+    hold one of ``keys``, and replace only their files.  Returns the table.
+
+    The new rows are written under ``base`` before they replace the old ones, so
+    a lost executor never has to read what is being replaced.  Ranges are
+    replaced one after the other: let readers wait for the end, and run the
+    change again if it was cut short before the first.
+    """
+    table = spark.read.parquet(path)
+    width = table.select(WIDTH).first()
+    if width:
+        touched = keys.select(F.floor(F.col(key) / width[0]).alias(RANGE)).distinct()
+        old = table.join(touched, RANGE, "left_semi")
+        new = change(old.drop(RANGE, WIDTH)).withColumn(WIDTH, F.lit(width[0])).withColumn(RANGE, F.floor(F.col(key) / width[0]))
+        stage(new, base, "ranges").hint("rebalance", RANGE).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(path)
+    return spark.read.parquet(path).drop(RANGE, WIDTH)
+
+
 def soft_delete(table: DataFrame, keys: DataFrame, key: str, flag: str = "is_deleted"
                 ) -> tuple[DataFrame, DataFrame]:
     """Flag live rows named by ``keys``.  Returns (one row per distinct key with

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 
+#: Columns that a table stored in ranges has beside its own.
+RANGE, WIDTH = "key_range", "range_width"
+
+
 class DuplicateKeyError(ValueError):
     """Raised when a clustered write meets a repeated key."""
 
@@ -69,6 +73,13 @@ def write_partitioned(df: DataFrame, key: str, path: str) -> str:
     return path
 
 
+def write_ranges(df: DataFrame, key: str, path: str, width: int = 1_000_000) -> str:
+    """Write one folder for every ``width`` values of a whole-number ``key``, so that
+    a change to a few keys has few files to replace (``changes.rewrite_ranges``)."""
+    ranged = df.withColumn(RANGE, F.floor(F.col(key) / width))
+    return write_partitioned(ranged.withColumn(WIDTH, F.lit(width)), RANGE, path)
+
+
 def write_bucketed(df: DataFrame, key: str, order: Sequence[str], table: str, path: str, buckets: int | None = None) -> DataFrame:
     """Store ``df`` under ``path`` as the catalogue's table ``table``, cut by
     ``key`` into ``buckets`` (else as many as the session's shuffles have parts)

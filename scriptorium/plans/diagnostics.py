@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes
-from ..session import new_run_dir
-from ..sources import sinks
 from ..sources.tables import read_table
+from .quote_changes import changed_quotes
 
 NO_WAITS, SYSTEM_SESSIONS = "(none)", 50
 DEADLOCK = "xml_deadlock_report"
@@ -108,9 +107,9 @@ def wait_for_edges(spark: SparkSession, root: str) -> DataFrame:
         F.array_contains("victims", F.col("e.waiter")).alias("waiter_is_victim"))
 
 
-def set_counter_values(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every quote's like count after the logged transactions, written as a new
-    quote snapshot.
+def set_counter_values(spark: SparkSession, root: str, out: str | None = None, stored: str | None = None) -> DataFrame:
+    """Every quote's like count after the logged transactions; writes the changed
+    quotes.
 
     What a transaction sets is stored when it commits, so of several on one quote
     the last to commit wins, with the last value it set.  Transactions that were
@@ -120,9 +119,8 @@ def set_counter_values(spark: SparkSession, root: str, out: str | None = None) -
     commits = log.where("op = 'commit'").groupBy("txn_id").agg(F.min("seq").alias("committed_at"))
     writes = log.where("op = 'set'").join(commits, "txn_id").select(
         "quote_id", "like_count", F.struct("committed_at", "seq").alias("written"), F.lit(True).alias("committed"))
-    updated = changes.keyed_update(read_table(spark, root, "quotes"), writes, "quote_id", "like_count", "written", "committed")
-    paths = sinks.publish(spark, out or new_run_dir(spark, "quotes_snapshot"), {"quotes": updated})
-    return spark.read.parquet(paths["quotes"]).select("quote_id", "like_count")
+    return changed_quotes(spark, root, writes, lambda quotes: changes.keyed_update(
+        quotes, writes, "quote_id", "like_count", "written", "committed"), out, stored).select("quote_id", "like_count")
 
 
 SET_COUNTER_VALUES_SQL = """

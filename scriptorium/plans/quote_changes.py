@@ -4,6 +4,8 @@ soft deletes.  Each writes a new snapshot and returns the job's report."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,18 +188,27 @@ LIKE_PATH = r"^/api/quotes/(\d+)/like$"
 DELETE_PATH = r"^/api/quotes/(\d+)$"
 
 
-def apply_like_increments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def changed_quotes(spark: SparkSession, root: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], out: str | None,
+                   stored: str | None) -> DataFrame:
+    """The quotes after ``change``, written as a new snapshot.  If ``stored`` names a
+    quote table kept in ranges of ids (``layout.write_ranges``), only the ranges that
+    hold one of ``keys`` are read and replaced there."""
+    run = out or new_run_dir(spark, "quotes_snapshot")
+    if stored:
+        return changes.rewrite_ranges(spark, stored, keys, "quote_id", change, run)
+    return spark.read.parquet(sinks.publish(spark, run, {"quotes": change(read_table(spark, root, "quotes"))})["quotes"])
+
+
+def apply_like_increments(spark: SparkSession, root: str, out: str | None = None, stored: str | None = None) -> DataFrame:
     """Add one like per committed (2xx) like request to each stored counter and
-    write the new quote snapshot; failed requests count as rolled back."""
-    quotes = read_table(spark, root, "quotes")
+    write the changed quotes; failed requests count as rolled back."""
     reqs = read_table(spark, root, "api_requests").where(
         (F.col("method") == "POST") & F.col("path").rlike(LIKE_PATH))
     deltas = reqs.select(F.regexp_extract("path", LIKE_PATH, 1).try_cast("bigint").alias("quote_id"),
                          F.lit(1).alias("delta"), "status")
-    updated = changes.apply_increments(quotes, deltas, "quote_id", "like_count", "delta",
-                                       F.col("status").between(200, 299))
-    paths = sinks.publish(spark, out or new_run_dir(spark, "quotes_snapshot"), {"quotes": updated})
-    return spark.read.parquet(paths["quotes"]).select("quote_id", "like_count")
+    committed = F.col("status").between(200, 299)
+    return changed_quotes(spark, root, deltas.where(committed), lambda quotes: changes.apply_increments(
+        quotes, deltas, "quote_id", "like_count", "delta", committed), out, stored).select("quote_id", "like_count")
 
 
 APPLY_LIKE_INCREMENTS_SQL = r"""
@@ -258,12 +269,12 @@ FROM r LEFT JOIN quotes q ON q.quote_id = r.quote_id AND NOT q.is_deleted
 """
 
 
-def soft_delete_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def soft_delete_quotes(spark: SparkSession, root: str, out: str | None = None, stored: str | None = None) -> DataFrame:
     """Flag as deleted the live quotes named by allowed delete requests, write
-    the new snapshot, and report each distinct key as deleted or not_found."""
+    the changed quotes, and report each distinct key as deleted or not_found."""
     keys = authorize_quote_deletes(spark, root).where(F.col("decision") == "allowed").select("quote_id")
-    results, updated = changes.soft_delete(read_table(spark, root, "quotes"), keys, "quote_id")
-    sinks.publish(spark, out or new_run_dir(spark, "quotes_snapshot"), {"quotes": updated})
+    results, _ = changes.soft_delete(read_table(spark, root, "quotes"), keys, "quote_id")
+    changed_quotes(spark, root, keys, lambda quotes: changes.soft_delete(quotes, keys, "quote_id")[1], out, stored)
     return results
 
 

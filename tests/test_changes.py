@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.plans import collections as c
-from scriptorium.plans import privacy
+from scriptorium.plans import diagnostics, privacy
 from scriptorium.plans import quote_changes as q
 from scriptorium.sources.sinks import read_published
 
@@ -106,3 +106,33 @@ def test_repaired_links_are_not_repaired_again(spark, tmp_path):
     spark.read.parquet(f"{root}/authors.parquet").write.parquet(f"{again}/authors.parquet")
     left = {tuple(r) for r in q.repair_author_links(spark, again, out=str(tmp_path / "b")).collect()}
     assert left == {tuple(r) for r in first if r.new_author_id is None} and len(left) < len(first)
+
+
+def test_a_change_replaces_only_the_ranges_it_touches(spark, tmp_path):
+    """One made-up like on one quote replaces one of many folders; all logged
+    changes together give what a whole new snapshot has."""
+    from scriptorium.operators.layout import write_ranges
+
+    root, stored = data_dir("sf0.01"), str(tmp_path / "stored")
+    write_ranges(spark.read.parquet(f"{root}/quotes.parquet"), "quote_id", stored, width=100)
+
+    def folders() -> dict:
+        return {f: f.stat().st_mtime_ns for f in (tmp_path / "stored").rglob("*.parquet")}
+
+    before = folders()
+    spark.read.parquet(f"{root}/api_requests.parquet").limit(1).withColumns({
+        "method": F.lit("POST"), "path": F.lit("/api/quotes/250/like"), "status": F.lit(200)}).write.parquet(f"{tmp_path}/one/api_requests.parquet")
+    liked = dict(map(tuple, q.apply_like_increments(spark, f"{tmp_path}/one", stored=stored).collect()))
+    changed = {f.parent.name for f in set(folders()) ^ set(before)}
+    assert changed == {"key_range=2"} and len(before) > 10
+    was = dict(map(tuple, spark.read.parquet(f"{root}/quotes.parquet").select("quote_id", "like_count").collect()))
+    assert liked == {**was, 250: was[250] + 1}
+
+    q.soft_delete_quotes(spark, root, stored=stored)
+    counters = diagnostics.set_counter_values(spark, root, stored=stored)
+    whole = diagnostics.set_counter_values(spark, root, out=str(tmp_path / "whole"))
+    differ = {tuple(r)[0] for r in counters.subtract(whole).collect()}
+    assert differ <= {250}
+    q.soft_delete_quotes(spark, root, out=str(tmp_path / "deleted"))
+    ids = [{r.quote_id for r in t.where("is_deleted").collect()} for t in (read_published(spark, str(tmp_path / "deleted"), "quotes"), spark.read.parquet(stored))]
+    assert ids[0] == ids[1]
