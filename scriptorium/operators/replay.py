@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .hierarchy import hierarchy_roots
+from .hierarchy import cut_lineage, hierarchy_roots
 from .sequence import neighbours_within, number_within, time_bucket
 
 ADD, REMOVE = "add", "remove"
@@ -105,7 +105,7 @@ def foretell_membership(collections: DataFrame, items: DataFrame, commands: Data
     change = F.when(adds & ~F.col("member"), 1).when(~adds & F.col("member"), -1).otherwise(0)
     told = number_within(told, ["collection_id"], order, hour, running={"changed": change})
     full = F.coalesce("members", F.lit(0)) + F.col("changed") - change >= cap
-    told = told.withColumn("full", adds & full & F.col("known")).checkpoint()
+    told = cut_lineage(told.sparkSession, told.withColumn("full", adds & full & F.col("known")))
     first = told.where("full").groupBy("collection_id").agg(F.min(F.struct(*order)).alias("first_full"))
     outcome = F.when(F.col("known").isNull(), "unknown_collection").when(F.struct(*order) >= F.col("first_full"), None) \
         .when(adds, F.when(F.col("member"), "duplicate").otherwise("added")).when(F.col("member"), "removed").otherwise("not_member")
@@ -122,7 +122,7 @@ def replay_membership(collections: DataFrame, items: DataFrame, commands: DataFr
     Only what follows a collection's first chance of being full is folded in
     order, from the members it has by then."""
     pair = ["collection_id", "quote_id"]
-    told = foretell_membership(collections, items, commands, cap).checkpoint()
+    told = cut_lineage(commands.sparkSession, foretell_membership(collections, items, commands, cap))
     open_ = told.where("outcome IS NULL")
     last = told.where("outcome IS NOT NULL").groupBy(*pair).agg(F.max_by("op", F.struct("ts", "seq")).alias("last_op"))
     known = collections.select("collection_id").distinct()

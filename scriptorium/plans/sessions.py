@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import replay
+from ..operators.hierarchy import cut_lineage
 from ..session import new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -113,7 +114,7 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str, watch: str, wid
     their digests.  Both sides should be stored tables, since each is read twice.
     """
     cols = [c for c in before.columns if c != key]
-    ranges = changed_ranges(before, after, key, width).checkpoint()
+    ranges = cut_lineage(before.sparkSession, changed_ranges(before, after, key, width))
 
     def touched(rows: DataFrame) -> DataFrame:
         return rows.withColumn("range", F.floor(F.col(key) / width)).join(ranges, "range", "left_semi")
