@@ -44,6 +44,7 @@ class LanguageModel:
     languages: list[str]
     vocabulary: np.ndarray  # the landmarks' n-grams, ascending
     weights: np.ndarray     # n-gram by language
+    constants: np.ndarray   # by language, added once a text
 
     def score(self, found: list[np.ndarray]) -> np.ndarray:
         """Texts by languages: the regressions' values, 1 for a sure member."""
@@ -57,7 +58,7 @@ class LanguageModel:
         at, text = at[known], text[known]
         for k in range(len(self.languages)):
             out[:, k] = np.bincount(text, self.weights[at, k], len(found))
-        return out / np.sqrt([[max(len(x), 1)] for x in found])
+        return (out + self.constants) / np.sqrt([[max(len(x), 1)] for x in found])
 
 
 def _kernel(found: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
@@ -79,7 +80,7 @@ def fit(examples: DataFrame, text: str = "text", lang: str = "lang") -> Language
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0)))
+        return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0)), np.empty(0))
 
     @F.arrow_udf(T.BinaryType())
     def packed(texts: pa.Array) -> pa.Array:
@@ -101,7 +102,7 @@ def fit(examples: DataFrame, text: str = "text", lang: str = "lang") -> Language
     wanted = (sample["lang"].to_numpy()[:, None] == np.array(languages)).astype(float)
     balance = (1 / wanted.sum(0))[wanted.argmax(1)][:, None] * len(found) / len(languages)
     solved = np.linalg.solve(mapped.T @ (balance * mapped) + RIDGE * np.eye(mapped.shape[1]), mapped.T @ (balance * wanted))
-    return LanguageModel(languages, vocabulary, basis.T @ (root @ solved[:-1]) + solved[-1] / max(1, len(vocabulary)))
+    return LanguageModel(languages, vocabulary, basis.T @ (root @ solved[:-1]), solved[-1])
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
