@@ -29,6 +29,8 @@ from .tables import read, staged
 SHINGLE_WORDS, MAX_BITS = 3, 3
 #: Variants sorted at a time, and fingerprints varied at a time.
 BUCKET_VARIANTS, VARIED = 2_000_000, 2_048
+#: Fingerprints whose variants one task emits, about 120 MB of them.
+TASK_PRINTS = 20_000
 #: Ways to flip two bits, one bit or none, as masks, and how many bits each flips.
 BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 PAIRS = np.bitwise_or(*(BITS[i] for i in np.triu_indices(64, 1)))
@@ -97,7 +99,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``print`` at most ``max_bits`` (0 to 3) apart, directly or through others."""
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be 0 to 3")
-    buckets = prints.count() * 600 // BUCKET_VARIANTS + 1
+    total = prints.count()
+    buckets = total * 600 // BUCKET_VARIANTS + 1
 
     def emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,10 +111,11 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 order = np.argsort(bucket.astype(np.uint32), kind="stable")
                 ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets)).tolist()
                 found, ways = found[order], ways[order]
+                parts = [(n, a, b) for n, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(range(buckets), pa.int32()),
-                    pa.array([found[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary()),
-                    pa.array([ways[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())],
+                    pa.array([n for n, _, _ in parts], pa.int32()),
+                    pa.array([found[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                    pa.array([ways[a:b].tobytes() for _, a, b in parts], pa.binary())],
                     ["bucket", "variants", "ways"])
 
     def met(rows: pa.Table) -> pa.Table:
@@ -120,7 +124,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         src, dst = meetings(found, ways, max_bits)
         return pa.table({"src": src.view(np.int64), "dst": dst.view(np.int64)}).group_by(["src", "dst"]).aggregate([])
 
-    return prints.select("print").mapInArrow(emitted, "bucket int, variants binary, ways binary") \
+    return prints.select("print").repartition(total // TASK_PRINTS + 1).mapInArrow(emitted, "bucket int, variants binary, ways binary") \
         .groupBy("bucket").applyInArrow(met, "src long, dst long")
 
 
