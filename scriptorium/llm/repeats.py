@@ -10,9 +10,10 @@ Neighbouring suffixes nearly always share one, so a run of them is one record.
 
 1. Anchors that occur once end the matter for nearly all suffixes.
 2. The next digit is the text of the whole run.  Of equal runs all but the first
-   are repeats from end to end.
+   are repeats from end to end.  Those that follow an equal one in the same task
+   are told there, so a passage that very many documents share is no hot key.
 3. Where runs with one anchor differ, at the ends of a repeated passage, the
-   suffixes themselves are compared.
+   suffixes themselves are compared, by 128-bit digests.
 
 Records travel packed, in buckets of like size; those of one anchor are sorted
 together but never joined with each other.
@@ -35,6 +36,8 @@ LENGTH, ANCHOR = 100, 48
 PIECE, BUCKET_ROWS = 1 << 22, 1_000_000
 BYTE_CODES = np.random.default_rng(5).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
+#: Added to the size of a record that was found to be a repeat before it was sent.
+TOLD = np.uint32(1 << 31)
 PACKED, FOUND = "bucket int, records binary", "doc long, removed binary, open binary"
 
 
@@ -84,15 +87,34 @@ def _records(doc: int, starts, sizes, keys, digests) -> np.ndarray:
     return rows
 
 
-def _dealt(parts: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+def _by_owner(rows: np.ndarray) -> np.ndarray:
+    """The records keyed by their document, to be sent back to it."""
+    rows["key"] = rows["doc"].copy().view(np.uint64) * np.uint64(BASE)
+    return rows
+
+
+def _told(rows: np.ndarray) -> np.ndarray:
+    """The records, with those that repeat an earlier one among them marked and
+    keyed by document: they needn't meet the others of their passage."""
+    order = np.argsort(rows["digest"])
+    same = np.diff(rows["digest"][order]) == 0
+    some = order[np.append(same, False) | np.append(False, same)[:len(order)]]
+    some = some[np.lexsort([rows[name][some] for name in ("start", "doc", "digest", "key")])]
+    again = some[1:][(np.diff(rows["key"][some]) == 0) & (np.diff(rows["digest"][some]) == 0)]
+    rows["size"][again] += TOLD
+    rows[again] = _by_owner(rows[again])
+    return rows
+
+
+def _dealt(rows: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Records by bucket, column by column, which compresses repeated ids."""
-    rows = np.concatenate([np.empty(0, RECORD), *parts])
     bucket = (rows["key"] >> np.uint64(20)) % np.uint64(buckets)
     order = np.argsort(bucket.astype(np.uint32), kind="stable")
     ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets)).tolist()
     rows = rows[order]
-    return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(
-        [b"".join(rows[name][a:b].tobytes() for name in RECORD.names) for a, b in zip([0, *ends], ends)], pa.binary())],
+    parts = [(n, a, b) for n, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+    return pa.RecordBatch.from_arrays([pa.array([n for n, _, _ in parts], pa.int32()), pa.array(
+        [b"".join(rows[name][a:b].tobytes() for name in RECORD.names) for _, a, b in parts], pa.binary())],
         ["bucket", "records"])
 
 
@@ -151,15 +173,18 @@ def _exchange(rows: DataFrame, records: Callable[..., list[np.ndarray]], buckets
                     parts.append(part)
                     held += len(part)
                     if held >= BUCKET_ROWS:
-                        yield _dealt(parts, buckets)
+                        yield _dealt(_told(np.concatenate(parts)), buckets)
                         parts, held = [], 0
             if held:
-                yield _dealt(parts, buckets)
+                yield _dealt(_told(np.concatenate(parts)), buckets)
 
     def returned(group: pa.Table) -> pa.Table:
-        found = _repeated(_received(group))
-        found["key"] = found["doc"].copy().view(np.uint64) * np.uint64(BASE)
-        return pa.Table.from_batches([_dealt([found], buckets)])
+        rows = _received(group)
+        told = rows[rows["size"] >= TOLD]
+        told["size"] -= TOLD
+        told["digest"] = 0
+        found = np.concatenate([_repeated(rows[rows["size"] < TOLD]), told])
+        return pa.Table.from_batches([_dealt(_by_owner(found), buckets)])
 
     return staged(rows.mapInArrow(sent, PACKED).groupBy("bucket").applyInArrow(returned, PACKED)
                   .groupBy("bucket").applyInArrow(_by_document, FOUND), name)
@@ -183,8 +208,8 @@ def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
     def by_suffix(doc: int, raw: bytes, left: bytes) -> Iterator[np.ndarray]:
         for start, size in _spans([left]).tolist():
-            digests = np.array([xxhash.xxh3_64_intdigest(raw[a:a + LENGTH]) for a in range(start, start + size)], np.uint64)
-            yield _records(doc, np.arange(start, start + size), 1, digests, 0)
+            digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(raw[a:a + LENGTH]) for a in range(start, start + size)), np.uint64)
+            yield _records(doc, np.arange(start, start + size), 1, digests[::2], digests[1::2])
 
     first = _exchange(rows, by_run, buckets, "repeated-runs")
     left = first.select(F.col("doc").alias("doc_id"), "open").where(F.octet_length("open") > 0)
