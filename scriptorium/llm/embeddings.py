@@ -15,6 +15,7 @@ and a few edges that connect the same groups, never the pairs themselves.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from .components import connected
 from .tables import read, staged
 
-COSINE, BLOCK = 0.95, 8
-#: Vectors for which a cell is one task; beyond, cells are split both ways.
-CELL_ROWS, MULTIPLIED = 200_000, 2048
+COSINE, BLOCK = 0.95, 16
+#: Vectors for which a cell is one task; fuller cells are split both ways.
+CELL_ROWS, MULTIPLIED = 50_000, 512
 AROUND = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 CELL = "dims int, block int, x int, y int, part int, other int"
 
@@ -43,7 +44,25 @@ def _blocks(dims: int) -> list[slice]:
     return [slice(i, min(i + BLOCK, dims)) for i in range(0, dims, BLOCK)]
 
 
+def _cells(turned: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """By block, the cell of each rotated vector."""
+    dims = turned.shape[1]
+    for p in _blocks(dims):
+        width = np.sqrt((2 - 2 * cosine) * (p.stop - p.start) / dims) * (1 + 1e-6) + 1e-9
+        x = np.floor(turned[:, p.start] / width).astype(np.int32)
+        yield x, np.floor(turned[:, p.start + 1] / width).astype(np.int32) if p.stop - p.start > 1 else 0 * x
+
+
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and the values of the vectors of each length."""
+    sizes = vectors.value_lengths().to_numpy()
+    for dims in np.unique(sizes).tolist():
+        own = np.flatnonzero(sizes == dims)
+        yield own, vectors.take(pa.array(own)).flatten().to_numpy().reshape(-1, dims)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -94,36 +113,55 @@ def linked(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_id", v
     compared once and count as often as they occur.  Rows that repeat an id are
     counted each; null ids are linked but name a group only if it has no other.
     """
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    # Vectors travel in the precision they are stored in.
+    kind = "float" if dict(vectors.dtypes)[vector] == "array<float>" else "double"
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast(f"array<{kind}>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists("vector", lambda x: x != 0)
     rows = staged(rows.withColumn("print", F.when(sound, F.sha2(F.array_join(F.col("vector").cast("array<string>"), " "), 256))), "vectors")
     distinct = staged(rows.where("print is not null").groupBy("print").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("smallest"), F.first("vector").alias("vector"))
         .withColumn("node", F.xxhash64("print")), "distinct-vectors")
-    parts = distinct.count() // CELL_ROWS + 1
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, packed in _by_length(batch.column(0)):
+                dims = packed.shape[1]
+                for block, cell in enumerate(_cells(_unit(packed) @ _rotation(dims), cosine)):
+                    found, n = np.unique(np.column_stack(cell), axis=0, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(n), dims, np.int32)), pa.array(np.full(len(n), block, np.int32)),
+                        pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(n)], ["dims", "block", "x", "y", "n"])
+
+    # Of the full cells there can be no more than one per block and CELL_ROWS vectors.
+    full = distinct.select("vector").mapInArrow(counted, "dims int, block int, x int, y int, n long") \
+        .groupBy("dims", "block", "x", "y").agg(F.sum("n").alias("n")).where(F.col("n") > CELL_ROWS).collect()
+    parts: dict[tuple[int, int], dict[tuple[int, int], int]] = defaultdict(lambda: defaultdict(int))
+    for dims, block, x, y, n in full:
+        for dx, dy in AROUND:
+            near = parts[dims, block]
+            near[x + dx, y + dy] = max(near[x + dx, y + dy], n // CELL_ROWS + 1)
+    parts = {block: dict(cells) for block, cells in parts.items()}
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, copies = (batch.column(i).to_numpy() for i in (0, 1))
-            sizes = batch.column(2).value_lengths().to_numpy()
-            for dims in np.unique(sizes).tolist():
-                own = np.flatnonzero(sizes == dims)
-                packed = np.array(batch.column(2).take(pa.array(own)).flatten().to_numpy()).reshape(-1, dims)
-                turned, text = _unit(packed) @ _rotation(dims), pa.array([x.tobytes() for x in packed], pa.binary())
-                for block, p in enumerate(_blocks(dims)):
-                    width = np.sqrt((2 - 2 * cosine) * (p.stop - p.start) / dims) * (1 + 1e-6) + 1e-9
-                    first = np.floor(turned[:, p.start] / width).astype(np.int32)
-                    second = np.floor(turned[:, p.start + 1] / width).astype(np.int32) if p.stop - p.start > 1 else 0 * first
+            for own, packed in _by_length(batch.column(2)):
+                dims, text = packed.shape[1], pa.array([x.tobytes() for x in packed], pa.binary())
+                for block, (x, y) in enumerate(_cells(_unit(packed) @ _rotation(dims), cosine)):
                     for home, dx, dy in [(True, 0, 0), *((False, *d) for d in AROUND)]:
-                        for other in range(parts):
-                            part, one = (nodes[own] % parts).astype(np.int32), np.full(len(own), other, np.int32)
-                            sending = pa.RecordBatch.from_arrays([
-                                pa.array(np.full(len(own), dims, np.int32)), pa.array(np.full(len(own), block, np.int32)),
-                                pa.array(first + dx), pa.array(second + dy), *map(pa.array, (part, one) if home else (one, part)),
-                                pa.array(np.full(len(own), home)), pa.array(nodes[own]), pa.array(copies[own]), text],
-                                ["dims", "block", "x", "y", "part", "other", "home", "node", "copies", "vector"])
+                        split = np.ones(len(own), np.int64)
+                        for (u, v), n in parts.get((dims, block), {}).items():
+                            split[(x + dx == u) & (y + dy == v)] = n
+                        for other in range(split.max()):
+                            part = nodes[own] % split
                             # Two parts of one cell meet once, not as home and guest both ways.
-                            yield sending if home or dx or dy else sending.filter(pa.array(one <= part))
+                            to = np.flatnonzero((split > other) & (home or dx != 0 or dy != 0 or other <= part))
+                            part, one = part[to].astype(np.int32), np.full(len(to), other, np.int32)
+                            yield pa.RecordBatch.from_arrays([
+                                pa.array(np.full(len(to), dims, np.int32)), pa.array(np.full(len(to), block, np.int32)),
+                                pa.array(x[to] + dx), pa.array(y[to] + dy), *map(pa.array, (part, one) if home else (one, part)),
+                                pa.array(np.full(len(to), home)), pa.array(nodes[own[to]]), pa.array(copies[own[to]]), text.take(pa.array(to))],
+                                ["dims", "block", "x", "y", "part", "other", "home", "node", "copies", "vector"])
 
     def met(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         dims, block = key[0].as_py(), key[1].as_py()
@@ -133,7 +171,7 @@ def linked(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_id", v
         empty = pa.table({c: pa.array([], pa.int64()) for c in ("src", "dst", "n")})
         if not len(nodes[0]) or not len(nodes[1]):
             return empty
-        values = np.frombuffer(b"".join(packed), np.float64).reshape(-1, dims)
+        values = np.frombuffer(b"".join(packed), np.float32 if kind == "float" else np.float64).reshape(-1, dims)
         order = np.argsort(nodes[0])
         at = np.minimum(np.searchsorted(nodes[0][order], nodes[1]), len(order) - 1)
         own = np.where(nodes[0][order][at] == nodes[1], order[at], -1)

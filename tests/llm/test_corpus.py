@@ -173,7 +173,9 @@ def test_shards_have_equal_bytes_and_gapless_slots(docs, rows):
     assert all(sorted(r["slot"] for r in s) == list(range(len(s))) for s in shards.values())
 
 
-def test_repeated_passages(docs, rows, spark):
+@pytest.mark.parametrize("together", [repeats.BUCKET_ROWS, 200])
+def test_repeated_passages(docs, rows, spark, monkeypatch, together):
+    monkeypatch.setattr(repeats, "BUCKET_ROWS", together)
     more = [(1000 + i, p, None, None, 0) for i, p in enumerate(["ab" * 90, "x" * 99, "x" * 100, "ab" * 49 + "c" * 120, None])]
     seen, want = set(), {}
     for i, text, *_ in sorted(rows + more, key=lambda r: r[0]):
@@ -187,18 +189,27 @@ def test_repeated_passages(docs, rows, spark):
     assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == want
 
 
-@pytest.mark.parametrize("cell_rows", [embeddings.CELL_ROWS, 70])
-def test_embedding_links(spark, monkeypatch, cell_rows):
+def test_runs_hold_every_suffix_once_across_pieces(monkeypatch):
+    monkeypatch.setattr(repeats, "PIECE", 1000)
+    text = random.Random(3).randbytes(2500) + b"-" * 1700
+    starts, sizes, _, digests = repeats.runs(text)
+    assert [a + i for a, n in zip(starts, sizes) for i in range(n)] == list(range(len(text) - repeats.LENGTH + 1))
+    assert all(d == xxhash.xxh3_64_intdigest(text[a:a + n + repeats.LENGTH - 1]) for a, n, d in zip(starts, sizes, digests))
+
+
+@pytest.mark.parametrize("kind, cell_rows", [("double", embeddings.CELL_ROWS), ("float", 9), ("double", 2)])
+def test_embedding_links(spark, monkeypatch, kind, cell_rows):
     monkeypatch.setattr(embeddings, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(1)
     base = rng.standard_normal((40, 19))
     vectors = [(i, (base[i % 40] + rng.standard_normal(19) * 0.2 * (i % 3)).tolist()) for i in range(200)]
     vectors += [(300, vectors[0][1]), (301, None), (302, [0.0] * 19), (303, [float("nan")] * 19), (304, [None, 1.0]),
                 (305, []), (306, [2 * x for x in vectors[0][1]]), (307, [1.0]), (308, [3.0])]
-    good = {i: np.array(v) / np.linalg.norm(v) for i, v in vectors if i < 301 or i > 305}
+    exact = {i: np.array(v, np.float32 if kind == "float" else np.float64).astype(float) for i, v in vectors if i < 301 or i > 305}
+    good = {i: v / np.linalg.norm(v) for i, v in exact.items()}
     links = {i: [j for j, b in good.items() if j != i and len(a) == len(b) and a @ b >= 0.95] for i, a in good.items()}
     groups = components(links)
-    found = embeddings.linked(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()
+    found = embeddings.linked(spark.createDataFrame(vectors, f"vec_id long, embedding array<{kind}>")).collect()
     assert {tuple(r) for r in found} == {(i, len(links.get(i, [])), groups.get(i, i)) for i, _ in vectors}
 
 
