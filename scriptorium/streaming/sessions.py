@@ -7,11 +7,15 @@ their first one, and looks that up among the tokens named in earlier batches.  A
 event that arrives before the one that issued its token waits for it, as long as
 events may be late.
 
-A second query reads the named events, grouped by that key.  They are buffered in
-the group's state until the event-time watermark (12 hours behind the newest
-event) passes, then applied in (ts, seq) order with the batch replay's token
-store.  One alert row is emitted per reuse.  A group idle for the retention period
+A second query reads the named events.  They are buffered in their group's state
+until the event-time watermark (12 hours behind the newest event) passes, then
+applied in (ts, seq) order with the batch replay's token store, a redelivered one
+once.  One alert row is emitted per reuse.  A group idle for the retention period
 (30 days after its last event) is dropped from state.
+
+Groups are small and many, and handing one to Python costs far more than its few
+events.  So the state's key is a bundle of groups, told by their hash, and each
+group keeps its own tokens, buffer and expiry in the bundle.
 """
 
 from __future__ import annotations
@@ -31,18 +35,13 @@ from . import arrivals
 
 NAMED_SCHEMA = f"{SCHEMAS['session_events']}, `group` string"
 ALERT_SCHEMA = "seq bigint, ts timestamp_ntz, family_id string, user_id bigint"
-STATE_SCHEMA = ("tokens array<struct<h:string,fam:string,user:bigint,exp:bigint,rev:bigint,rep:string>>, "
-                "buffer array<struct<seq:bigint,ts:bigint,op:string,user:bigint,h:string,new:string,fam:string>>, "
-                "last bigint")
+STATE_SCHEMA = ("groups array<struct<`group`:string,last:bigint,"
+                "tokens:array<struct<h:string,fam:string,user:bigint,exp:bigint,rev:bigint,rep:string>>,"
+                "buffer:array<struct<ts:bigint,seq:bigint,op:string,fam:string,user:bigint,h:string,new:string>>>>")
+# A checkpoint's state is keyed by it: changing it needs a new checkpoint.
+BUNDLES = 1024
 _EPOCH = dt.datetime(1970, 1, 1)
-
-
-def _us(t: dt.datetime | None):
-    return None if t is None else int((t - _EPOCH) / dt.timedelta(microseconds=1))
-
-
-def _dt(us):
-    return None if us is None else _EPOCH + dt.timedelta(microseconds=int(us))
+_US = dt.timedelta(microseconds=1)
 
 
 def _none(v):
@@ -50,44 +49,44 @@ def _none(v):
 
 
 def _fold(ttl: dt.timedelta, retention: dt.timedelta):
+    """Apply a bundle's events that the watermark has passed.  Times are whole
+    microseconds."""
+    ttl_us, retention_us = ttl // _US, retention // _US
+
     def fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        store = TokenStore(ttl)
-        buffer, last = [], None
-        if state.exists:
-            tokens, buf, last = state.get
-            for t in tokens or []:
-                store.load(t[0], t[1], t[2], _dt(t[3]), _dt(t[4]), t[5])
-            buffer = [tuple(b) for b in (buf or [])]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut and not buffer:
-            state.remove()
-            return
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for r in pdf.itertuples(index=False):
-                    user = _none(r.user_id)
-                    buffer.append((int(r.seq), _us(pd.Timestamp(r.ts).to_pydatetime()), r.op,
-                                   None if user is None else int(user), _none(r.token_hash), _none(r.new_hash),
-                                   _none(r.family_id)))
-        buffer.sort(key=lambda b: (b[1], b[0]))
-        ready = [b for b in buffer if b[1] < watermark_us]
-        buffer = [b for b in buffer if b[1] >= watermark_us]
-        alerts = []
-        for seq, ts, op, user, h, new, family in ready:
-            outcome, fam = store.apply(op, _dt(ts), family, user, h, new)
-            if outcome == "reused":
-                alerts.append((seq, _dt(ts), fam, store.tokens[h][1]))
-            last = ts if last is None else max(last, ts)
-        tokens = [(h, f, None if u is None else int(u), _us(e), _us(rv), rp) for h, f, u, e, rv, rp in store.rows()]
-        expiry = None if last is None else (last + int(retention / dt.timedelta(microseconds=1))) // 1000
-        if not buffer and expiry is not None and expiry <= watermark_us // 1000:
-            state.remove()
+        groups = {g: (last, tokens, list(buffer)) for g, last, tokens, buffer in state.get[0]} if state.exists else {}
+        watermark = state.getCurrentWatermarkMs() * 1000
+        for pdf in () if state.hasTimedOut else batches:
+            columns = [pdf[c].tolist() for c in ("group", "us", "seq", "op", "family_id", "user_id", "token_hash", "new_hash")]
+            for group, ts, seq, op, family, user, h, new in zip(*columns):
+                if _none(group) is None:
+                    continue
+                user = _none(user)
+                groups.setdefault(group, (None, [], []))[2].append(
+                    (int(ts), seq, op, _none(family), None if user is None else int(user), _none(h), _none(new)))
+        kept, wake, alerts = [], [], []
+        for group, (last, tokens, buffer) in groups.items():
+            ready = {(e[0], e[1]): e for e in buffer if e[0] < watermark}
+            if ready:
+                buffer = [e for e in buffer if e[0] >= watermark]
+                store = TokenStore(ttl_us)
+                for token in tokens:
+                    store.load(*token)
+                for ts, seq in sorted(ready):
+                    _, _, op, family, user, h, new = ready[ts, seq]
+                    outcome, fam = store.apply(op, ts, family, user, h, new)
+                    if outcome == "reused":
+                        alerts.append((seq, _EPOCH + ts * _US, fam, store.tokens[h][1]))
+                last, tokens = ts if last is None else max(last, ts), list(store.rows())
+            due = (min(e[0] for e in buffer) if buffer else last + retention_us) // 1000
+            if buffer or due > watermark // 1000:
+                kept.append((group, last, tokens, buffer))
+                wake.append(due)
+        if kept:
+            state.update((kept,))
+            state.setTimeoutTimestamp(min(wake))
         else:
-            state.update((tokens, buffer, last))
-            if buffer:
-                state.setTimeoutTimestamp(min(b[1] for b in buffer) // 1000)
-            elif expiry is not None:
-                state.setTimeoutTimestamp(expiry)
+            state.remove()
         if alerts:
             yield whole_numbers(alerts, ["seq", "ts", "family_id", "user_id"], "user_id")
     return fold
@@ -124,16 +123,16 @@ def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str,
     arrived = arrivals.source(spark, SCHEMAS["session_events"], arrivals_dir, files_per_batch)
     arrivals.run_to_end(arrived.writeStream.option("checkpointLocation", f"{checkpoint}/groups")
                         .foreachBatch(lambda df, batch_id: name_groups(df, batch_id, out, late)))
-    # The end of a log has no seq; it only moves the watermark.
+    # The end of a log has neither seq nor group; it only moves the watermark.  The
+    # fold skips it: Spark would move a filter that drops it before the watermark.
     events = arrivals.source(spark, NAMED_SCHEMA, f"{out}/named") \
         .withColumn("event_time", F.col("ts").cast("timestamp")) \
-        .withWatermark("event_time", f"{int(late.total_seconds())} seconds") \
-        .where(F.col("group").isNotNull() | F.col("seq").isNull()) \
-        .dropDuplicates(["seq", "event_time"])
-    keyed = events.where(F.col("seq").isNotNull()) \
-        .select("group", "family_id", "seq", "ts", "op", F.col("user_id").cast("string").alias("user_id"), "token_hash", "new_hash",
-                "event_time")
-    alerts = keyed.groupBy("group").applyInPandasWithState(
+        .withWatermark("event_time", f"{int(late.total_seconds())} seconds")
+    keyed = events.where(F.col("group").isNotNull() | F.col("seq").isNull()) \
+        .select(F.pmod(F.xxhash64("group"), F.lit(BUNDLES)).alias("bundle"),
+                F.when(F.col("seq").isNotNull(), F.col("group")).alias("group"), F.coalesce("seq", F.lit(0)).alias("seq"),
+                F.unix_micros("event_time").alias("us"), "op", "family_id", F.col("user_id").cast("string").alias("user_id"), "token_hash", "new_hash", "event_time")
+    alerts = keyed.groupBy("bundle").applyInPandasWithState(
         _fold(ttl, retention), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     writer = alerts.writeStream.format("parquet").option("path", f"{out}/alerts") \
         .option("checkpointLocation", f"{checkpoint}/alerts").outputMode("append")

@@ -108,6 +108,35 @@ def test_alerts_do_not_need_the_log_s_families_nor_order(spark, tmp_path):
     assert sorted(found) == sorted(want) and len(want) > 10
 
 
+def test_many_families_share_few_state_entries(spark, tmp_path):
+    """Made-up families that each present their first token twice, over three days;
+    then the whole log is delivered again.  Each reuse is told once, the state holds
+    bundles of families, and it is empty once all have been idle long enough."""
+    import datetime as dt
+
+    from scriptorium.sources.tables import SCHEMAS
+    from scriptorium.streaming import arrivals
+    from scriptorium.streaming import sessions as sessions_stream
+
+    families = 2 * sessions_stream.BUNDLES
+    log = spark.range(3 * families).selectExpr(
+        "id AS seq", f"timestamp_ntz'2026-01-01' + make_dt_interval(0, 0, 0, id % {families} * 120 + id div {families}) AS ts",
+        f"concat('f', id % {families}) AS family_id", f"id % {families} AS user_id",
+        f"if(id < {families}, 'login', 'refresh') AS op",
+        f"if(id < {families}, NULL, concat(id % {families}, '-0')) AS token_hash", f"concat(id % {families}, '-', id div {families}) AS new_hash")
+
+    def held(part):
+        log.write.parquet(f"{tmp_path}/in/{part}")
+        query = sessions_stream.start(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        return [sum(op.numRowsTotal for op in p.stateOperators) for p in query.recentProgress]
+
+    assert 0 < max(held("first")) <= sessions_stream.BUNDLES
+    arrivals.end_of_log(spark, SCHEMAS["session_events"], "ts", f"{tmp_path}/in/end", dt.datetime(2026, 3, 1))
+    assert held("again")[-1] == 0
+    found = sessions_stream.alerts(spark, f"{tmp_path}/out").collect()
+    assert sorted((r.seq, r.family_id, r.user_id) for r in found) == [(2 * families + i, f"f{i}", i) for i in range(families)]
+
+
 def test_slices_hold_every_row_once_and_in_order(spark):
     from scriptorium.streaming.arrivals import slices
 
