stream_orders: remember first arrivals in a streaming aggregate, not in Python

Symptom: stream_orders spent nearly all its CPU time in Python, and that time grew with the number of customers.
Evidence: On 80,000 requests (the large input) Python took 15,258 of 16,471 CPU seconds per GB: each customer name and each reject was handed to a pandas function of its own, with the request's whole body, twice for accepted ones.
Fix: A streaming aggregate keeps the first accepted arrival of each trimmed name, and a micro-batch joins its requests to the first arrivals of the names it carries. Checkpoints of this stream written before this change can't be resumed.
Effect: at 1 GB of input CPU 3185 -> 680 s, shuffle 0.17 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.14 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 34 -> 101 MB; at 6 GB of input CPU 10761 -> 1636 s, shuffle 1.02 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 6.68 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 35 -> 101 MB; with hot keys, at 1 GB of input CPU 3175 -> 961 s, shuffle 0.17 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.14 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 34 -> 101 MB.

@@ -110,16 +110,22 @@ def normalised_lines(items: Column) -> Column:
         F.coalesce(x["warehouse"], last_wh, F.lit("Z1")).alias("warehouse")))
 
 
-def repeat_flags(accepted: DataFrame, order: Sequence[str] = ("received_at", "request_id")) -> DataFrame:
+def first_arrivals(accepted: DataFrame, order: Sequence[str] = ("received_at", "request_id")) -> DataFrame:
+    """Each trimmed name, as ``customer``, with its earliest arrival ``_first``.
+    Names are a partial aggregate: a frequent customer costs one small row per task."""
+    return accepted.groupBy(trim_white("customer").alias("_name")).agg(F.min(F.struct(*order)).alias("_first")) \
+        .select(F.col("_name").alias("customer"), "_first")
+
+
+def repeat_flags(accepted: DataFrame, order: Sequence[str] = ("received_at", "request_id"),
+                 first_seen: DataFrame | None = None) -> DataFrame:
     """Add ``review_required``: an earlier accepted request's trimmed name equals
     this request's raw name exactly.
 
-    The earliest request per trimmed name is a partial aggregate (a frequent
-    customer costs one small row per task); it is joined back on the raw name.
+    The first arrivals are those of ``accepted`` itself, unless ``first_seen``
+    has them; they are joined back on the raw name.
     """
-    first_seen = accepted.groupBy(trim_white("customer").alias("_name")).agg(
-        F.min(F.struct(*order)).alias("_first"))
-    first_seen = first_seen.select(F.col("_name").alias("customer"), "_first")
+    first_seen = first_arrivals(accepted, order) if first_seen is None else first_seen
     flagged = join_on_keys(accepted, first_seen, ["customer"], how="left", keep=["_first"])
     return flagged.withColumn(
         "review_required",

@@ -1,114 +1,65 @@
 """Pricing order requests as they arrive.
 
 A request is flagged for review when an earlier accepted request's trimmed
-customer name equals its raw name.  The stream remembers, as keyed state, the
-first accepted arrival of every trimmed name: each accepted request enters a
-keyed step twice, once under its trimmed name to register its arrival and once
-under its raw name to ask whether an earlier arrival is registered there.  A
-micro-batch thus touches only the state of the names it carries; nothing is
-re-read from earlier batches.  Rejects pass through under their own request
-id and leave no state.
+customer name equals its raw name.  The stream remembers the first accepted
+arrival of every trimmed name in a streaming aggregate, and each micro-batch
+gets, beside its own requests, the first arrivals of the names it carries.  That
+is all it needs: a raw name that equals a trimmed one is its own trimmed name.  A
+micro-batch thus touches only the state of its names; nothing is re-read from
+earlier batches.  Rejects leave no state.
 
 Each micro-batch's outputs are written to folders named after the batch with
 overwrite, so a batch replayed after a failure replaces its own output
-instead of duplicating it; the checkpoint holds the keyed state and makes a
+instead of duplicating it; the checkpoint holds the first arrivals and makes a
 restarted query continue with the first uncommitted batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.text import trim_white
 from ..operators import pricing
 from ..plans.orders import price
-from ..sources.orders import parse_requests
+from ..sources.orders import accepted, parse_requests
 from ..sources.tables import SCHEMAS
 from . import arrivals
 
 STREAM_COLUMNS = ["request_id", "customer_name", "review_required", "line_count", "total", "order_number",
                   "summary"]
-FLAG_SCHEMA = ("request_id bigint, received_at timestamp_ntz, body string, reason string, "
-               "review_required boolean")
-FIRST_ARRIVAL_SCHEMA = "first_us bigint, first_id bigint"
-_FLAG_COLS = ["request_id", "received_at", "body", "reason", "review_required"]
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
-
-
-def _repeat_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """One name's requests of a micro-batch (or one reject).  Registers give
-    the earliest (received_at, request_id) seen for the name; a lookup is
-    flagged when that earliest arrival is before its own."""
-    kind, _ = key
-    rows = pd.concat(list(batches), ignore_index=True)
-    if kind == "reject":
-        rows["review_required"] = None
-        yield rows[_FLAG_COLS]
-        return
-    us, ids = _micros(rows["received_at"]), rows["request_id"].astype("int64")
-    first = tuple(int(x) for x in state.get) if state.exists else None
-    registers = rows["role"] == "register"
-    if registers.any():
-        mine = min(zip(us[registers], ids[registers]))
-        first = mine if first is None else min(first, (int(mine[0]), int(mine[1])))
-        state.update((int(first[0]), int(first[1])))
-    lookups = rows[rows["role"] == "lookup"].copy()
-    if lookups.empty:
-        return
-    if first is None:
-        lookups["review_required"] = False
-    else:
-        lu, li = us[lookups.index], ids[lookups.index]
-        lookups["review_required"] = (first[0] < lu) | ((first[0] == lu) & (first[1] < li))
-    yield lookups[_FLAG_COLS]
-
-
-def flag_repeats(requests: DataFrame) -> DataFrame:
-    """Raw requests (streaming or not) with their rejection reason and, for
-    accepted ones, ``review_required``; the first arrival of every trimmed name
-    is kept as keyed state between micro-batches."""
-    parsed = parse_requests(requests.where(F.col("request_id").isNotNull()), carry=("body",))
-    accepted = F.col("reason").isNull()
-    keyed = parsed.select(
-        "request_id", "received_at", "body", "reason",
-        F.explode(F.when(accepted, F.array(
-            F.struct(F.lit("name").alias("kind"), trim_white("customer").alias("name"),
-                     F.lit("register").alias("role")),
-            F.struct(F.lit("name").alias("kind"), F.col("customer").alias("name"),
-                     F.lit("lookup").alias("role"))))
-            .otherwise(F.array(
-                F.struct(F.lit("reject").alias("kind"), F.col("request_id").cast("string").alias("name"),
-                         F.lit("reject").alias("role"))))).alias("_k")
-    ).select("request_id", "received_at", "body", "reason", "_k.*")
-    return keyed.groupBy("kind", "name").applyInPandasWithState(
-        _repeat_step, FLAG_SCHEMA, FIRST_ARRIVAL_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def price_batch(flagged: DataFrame, batch_id: int, out: str) -> None:
-    """Price one micro-batch of flagged requests and write its outputs idempotently.
-    The batch is kept while it is written twice, so its keyed step runs once."""
-    flagged = flagged.persist()
-    flagged.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason") \
+
+
+def with_first_arrivals(requests: DataFrame) -> DataFrame:
+    """Raw requests, parsed, and below them a row for each trimmed name they
+    carry: ``customer`` and its ``first_arrival`` so far, without a ``request_id``."""
+    parsed = parse_requests(requests.where(F.col("request_id").isNotNull()))
+    names = pricing.first_arrivals(accepted(parsed)).withColumnRenamed("_first", "first_arrival")
+    return parsed.unionByName(names, allowMissingColumns=True)
+
+
+def flag_repeats(batch: DataFrame) -> DataFrame:
+    """The accepted requests of a micro-batch with ``review_required``."""
+    requests = batch.where(F.col("request_id").isNotNull()).drop("first_arrival")
+    names = batch.where(F.col("request_id").isNull()).select("customer", F.col("first_arrival").alias("_first"))
+    return pricing.repeat_flags(accepted(requests), first_seen=names)
+
+
+def price_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Price one micro-batch and write its outputs idempotently.  The batch is
+    kept while it is written twice, so its requests are parsed and its names
+    looked up once."""
+    batch = batch.persist()
+    batch.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
-    ok = parse_requests(flagged.where(F.col("reason").isNull()), carry=("review_required",)) \
-        .where(F.col("reason").isNull())
-    price(ok, flagged=True).select(*STREAM_COLUMNS) \
+    price(flag_repeats(batch), flagged=True).select(*STREAM_COLUMNS) \
         .write.mode("overwrite").parquet(f"{out}/priced/batch_id={batch_id}")
-    flagged.unpersist()
+    batch.unpersist()
 
 
 def start(spark: SparkSession, arrivals_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None):
     """Run the pricing stream over everything that has arrived, then stop."""
     stream = arrivals.source(spark, SCHEMAS["order_requests"], arrivals_dir, files_per_batch)
-    writer = flag_repeats(stream).writeStream.option("checkpointLocation", checkpoint) \
+    writer = with_first_arrivals(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(lambda df, bid: price_batch(df, bid, out))
     return arrivals.run_to_end(writer)
 

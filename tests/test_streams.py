@@ -73,6 +73,37 @@ def test_repeat_flags_across_micro_batches(spark, tmp_path):
     assert want == {1: False, 2: False, 4: True, 5: True, 6: False, 7: True, 8: False}
 
 
+def test_first_arrivals_are_kept_by_a_native_aggregate(spark, tmp_path):
+    """Made-up requests with odd rows in two micro-batches: a row that comes
+    twice, one without an id, two without an arrival time, which count as the
+    earliest, and rejects.  Only trimmed names of accepted requests are remembered,
+    and by Spark's own aggregate: no row passes through Python."""
+    import datetime as dt
+
+    from scriptorium.streaming import orders as orders_stream
+
+    t = dt.datetime(2026, 3, 1)
+
+    def body(name):
+        return f'{{"customerName": "{name}", "items": [{{"unitPrice": 1, "quantity": 1}}]}}'
+
+    files = [
+        [(1, t, body("Ada")), (1, t, body("Ada")), (None, t, body("Eve")), (2, None, body("Bob")), (3, t, "[]"), (4, t, "")],
+        [(5, t, body("Ada ")), (6, None, body("Ada")), (7, t, body("Ada")), (8, t, body("Eve")), (9, None, body("Bob")),
+         (10, t, body("Bob")), (11, t, '{"customerName": "Ada", "items": []}')],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, body string") \
+            .coalesce(1).write.parquet(str(tmp_path / f"arrivals/{i}"))
+    query = orders_stream.start(spark, str(tmp_path / "arrivals"), str(tmp_path / "out"), str(tmp_path / "cp"), files_per_batch=1)
+    got = orders_stream.results(spark, str(tmp_path / "out")).select("request_id", "review_required").collect()
+    assert sorted(map(tuple, got)) == [(1, False), (1, False), (2, False), (5, False), (6, False), (7, True), (8, False), (9, True), (10, True)]
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected")).select("request_id", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [(3, "no_payload"), (4, "no_payload"), (11, "no_items")]
+    (state,) = query.lastProgress["stateOperators"]
+    assert (state["operatorName"], state["numRowsTotal"]) == ("stateStoreSave", 3)
+
+
 def test_alerts_do_not_need_the_log_s_families_nor_order(spark, tmp_path):
     """A made-up session log in four files whose rows often name no family, and of
     which some present a token before the file that issues it.  Alerts equal
