@@ -68,14 +68,16 @@ LEFT JOIN seen s ON s.ancestor_id = t.topic_id
 def related_quotes(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
     """For every live quote, the live quotes most often kept in the same
     collections.  A collection holds at most 50 quotes, which bounds its pairs;
-    they are counted before they are shuffled, and each task passes on only its
-    best ``most`` for a quote."""
+    each is counted once, before it is shuffled, and stands for both its quotes
+    only then.  Each task passes on only its best ``most`` for a quote."""
     live = live_quotes(spark, root).select("quote_id")
     members = read_table(spark, root, "collection_items").select("collection_id", "quote_id") \
         .join(live, "quote_id", "left_semi").groupBy("collection_id").agg(F.collect_set("quote_id").alias("members"))
-    pairs = members.select("members", F.explode("members").alias("quote_id")) \
-        .select("quote_id", F.explode("members").alias("related_id")).where("quote_id != related_id") \
+    counted = members.select("members", F.explode("members").alias("quote_id")) \
+        .select("quote_id", F.explode("members").alias("related_id")).where("quote_id < related_id") \
         .groupBy("quote_id", "related_id").agg(F.count("*").alias("together"))
+    turned = F.struct(F.col("related_id").alias("quote_id"), F.col("quote_id").alias("related_id"))
+    pairs = counted.select(F.inline(F.array(F.struct("quote_id", "related_id"), turned)), "together")
     best = W.partitionBy("quote_id").orderBy(F.desc("together"), "related_id")
     return pairs.withColumn("position", F.row_number().over(best)).where(F.col("position") <= most) \
         .select("quote_id", "position", "related_id", "together")
@@ -95,12 +97,23 @@ FROM p QUALIFY position <= 10
 def recommend_quotes(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
     """For every user, the quotes they haven't seen that are most often kept
     together with those they have.  A user's views are reduced to the quotes seen
-    before the join, and a quote brings at most ten others along."""
+    before the join, and a quote brings at most ten others along, and itself
+    without a count, which tells a seen quote where its counts meet.  They meet
+    once, after the shuffle: one task's quotes rarely offer a user the same quote
+    twice, so sums before it would fill memory and save few rows."""
     seen = read_table(spark, root, "quote_views").select("user_id", "quote_id").distinct()
-    related = related_quotes(spark, root).select("quote_id", "related_id", "together")
-    scores = seen.join(related, "quote_id").groupBy("user_id", F.col("related_id").alias("quote_id")).agg(F.sum("together").alias("score"))
+    other = F.struct("related_id", "together")
+    itself = F.struct(F.col("quote_id").alias("related_id"), F.lit(None).cast("bigint").alias("together"))
+    related = related_quotes(spark, root).select(
+        "quote_id", F.inline(F.when(F.col("position") == 1, F.array(other, itself)).otherwise(F.array(other))))
+    offered = seen.join(related, "quote_id").select("user_id", F.col("related_id").alias("quote_id"), "together") \
+        .where("user_id IS NOT NULL OR together IS NOT NULL")
+    same = W.partitionBy("user_id", "quote_id")
+    scores = offered.select("*", F.sum("together").over(same).alias("score"),
+                            F.row_number().over(same.orderBy(F.asc_nulls_first("together"))).alias("_n")) \
+        .where("_n = 1 AND together IS NOT NULL")
     best = W.partitionBy("user_id").orderBy(F.desc("score"), "quote_id")
-    return scores.join(seen, ["user_id", "quote_id"], "left_anti").withColumn("position", F.row_number().over(best)) \
+    return scores.withColumn("position", F.row_number().over(best)) \
         .where(F.col("position") <= most).select("user_id", "position", "quote_id", "score")
 
 

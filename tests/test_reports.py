@@ -56,3 +56,21 @@ def test_a_search_reads_few_files(spark, tmp_path):
     found = search.search(index, word.upper())
     assert found.count() == n
     assert "In(word" in (plan := found._jdf.queryExecution().executedPlan().toString()) or "EqualTo(word" in plan
+
+
+def test_recommendations_read_the_view_log_once(spark, tmp_path):
+    """Made-up rows: repeated views, a view of no quote, one of a deleted quote,
+    and two without a user, who have seen nothing as far as anyone knows."""
+    rows = {
+        "quotes": ("quote_id bigint, is_deleted boolean", [(1, False), (2, False), (3, False), (4, False), (5, True)]),
+        "collection_items": ("collection_id bigint, quote_id bigint",
+                             [(1, 1), (1, 2), (1, 2), (1, 3), (2, 1), (2, 3), (2, 5), (3, 4), (None, 1), (None, 4), (4, None), (4, 2)]),
+        "quote_views": ("user_id bigint, quote_id bigint",
+                        [(7, 1), (7, 1), (7, 2), (8, 5), (9, 4), (9, None), (None, 1), (None, 3)]),
+    }
+    for name, (schema, held) in rows.items():
+        spark.createDataFrame(held, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = reports.recommend_quotes(spark, str(tmp_path))
+    assert sorted(map(tuple, got.where("user_id IS NOT NULL").collect())) == [(7, 1, 3, 3), (7, 2, 4, 1), (9, 1, 1, 1)]
+    assert sorted(tuple(r)[1:] for r in got.where("user_id IS NULL").collect()) == [(1, 1, 2), (2, 2, 2), (3, 3, 2), (4, 4, 1)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [view_id") == 1
