@@ -305,19 +305,47 @@ SELECT view_id, quote_id, user_id, viewed_at, country, device, dwell_seconds FRO
 """
 
 
-def user_visits(spark: SparkSession, root: str, pause: int = 1800) -> DataFrame:
-    """Every user's views cut into visits, which end with a pause of more than
-    ``pause`` seconds.  Views are compared and counted within hours of a user, so
-    even a crawler's views are spread over many tasks."""
-    v = distinct_views(_views(spark, root).select("view_id", "user_id", "quote_id", "viewed_at", "dwell_seconds", "referrer"))
-    order, hour = ["viewed_at", "view_id"], time_bucket("viewed_at", 3600)
-    v = neighbours_within(v, ["user_id"], order, hour, {"last_view": ("viewed_at", 1)})
-    starts = F.col("last_view").isNull() | (epoch_micros("viewed_at") - epoch_micros("last_view") > pause * 1_000_000)
-    v = number_within(v, ["user_id"], order, hour, running={"visit_no": F.when(starts, 1).otherwise(0)})
-    return v.groupBy("user_id", F.col("visit_no").cast("int").alias("visit_no")).agg(
+def _starts(pause: int) -> F.Column:
+    """Whether a view comes more than ``pause`` seconds after the user's last one, or is the first."""
+    return F.col("last_view").isNull() | (epoch_micros("viewed_at") - epoch_micros("last_view") > pause * 1_000_000)
+
+
+def _visits(numbered: DataFrame) -> DataFrame:
+    """One row per visit of views that carry their ``visit_no``."""
+    return numbered.groupBy("user_id", F.col("visit_no").cast("int").alias("visit_no")).agg(
         F.min("viewed_at").alias("started_at"), F.max("viewed_at").alias("ended_at"), F.count("*").alias("views"),
         F.count_distinct("quote_id").alias("quotes"), F.sum("dwell_seconds").alias("dwell_seconds"),
-        F.min_by(F.struct("referrer"), F.struct(*order))["referrer"].alias("referrer"))
+        F.min_by(F.struct("referrer"), F.struct("viewed_at", "view_id"))["referrer"].alias("referrer"))
+
+
+def visits_by_user(v: DataFrame, pause: int) -> DataFrame:
+    """Visits of users with few views: a user's views meet in one task, which
+    compares, numbers and sums them, so they are shuffled once."""
+    user = W.partitionBy("user_id").orderBy("viewed_at", "view_id")
+    v = v.withColumn("last_view", F.lag("viewed_at").over(user))
+    upto = user.rowsBetween(W.unboundedPreceding, W.currentRow)
+    return _visits(v.withColumn("visit_no", F.sum(F.when(_starts(pause), 1).otherwise(0)).over(upto)))
+
+
+def visits_by_hour(v: DataFrame, pause: int) -> DataFrame:
+    """Visits of users with any number of views, which are compared and counted
+    within hours of a user, so even a crawler's are spread over many tasks."""
+    order, hour = ["viewed_at", "view_id"], time_bucket("viewed_at", 3600)
+    v = neighbours_within(v, ["user_id"], order, hour, {"last_view": ("viewed_at", 1)})
+    return _visits(number_within(v, ["user_id"], order, hour, running={"visit_no": F.when(_starts(pause), 1).otherwise(0)}))
+
+
+def user_visits(spark: SparkSession, root: str, pause: int = 1800, busy: int = 100_000) -> DataFrame:
+    """Every user's views cut into visits, which end with a pause of more than
+    ``pause`` seconds.  Only users with more than ``busy`` rows in the log are
+    spread over tasks by the hour.  Their list is broadcast: it has at most one
+    user for every ``busy`` rows."""
+    v = distinct_views(_views(spark, root).select("view_id", "user_id", "quote_id", "viewed_at", "dwell_seconds", "referrer"))
+    crowd = F.broadcast(_views(spark, root).groupBy(F.col("user_id").alias("busy_id")).agg(F.count("*").alias("n"))
+                        .where(F.col("n") > busy).select("busy_id"))
+    is_busy = F.col("user_id").eqNullSafe(F.col("busy_id"))
+    return visits_by_user(v.join(crowd, is_busy, "left_anti"), pause) \
+        .unionByName(visits_by_hour(v.join(crowd, is_busy, "left_semi"), pause))
 
 
 USER_VISITS_SQL = _VIEWS_SQL + """,

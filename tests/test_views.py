@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,18 @@ def test_stored_day_stats_read_only_that_day(spark, folder, tmp_path):
         assert rows_of_spark(got) == rows_of_spark(v.day_view_stats(spark, root, day))
     plan = v.stored_day_view_stats(spark, path)._jdf.queryExecution().executedPlan().toString()
     assert "view_date" in plan[plan.index("PushedFilters"):]
+
+
+def test_visits_are_the_same_however_busy_a_user_is(spark, tmp_path):
+    """Made-up views with a copy, equal times, a missing time and a missing user.
+    Views of users who are not busy are shuffled once."""
+    t = dt.datetime(2026, 3, 1, 23, 50)
+    rows = [(i, i % 3, user, t + dt.timedelta(minutes=m), i if i % 2 else None, f"r{i}" if i % 4 else None)
+            for i, (user, m) in enumerate([(1, 0), (1, 30), (1, 61), (1, 61), (1, 20), (2, 5), (None, 0), (None, 10), (None, 90), (1, 200)])]
+    rows += [rows[1], (20, 1, 2, None, 5, "r"), (21, 1, 2, None, None, None)]
+    schema = "view_id bigint, quote_id bigint, user_id bigint, viewed_at timestamp_ntz, dwell_seconds int, referrer string"
+    views = spark.createDataFrame(rows, schema)
+    views.write.parquet(str(tmp_path / "quote_views.parquet"))
+    few, some, all_busy = (rows_of_spark(v.user_visits(spark, str(tmp_path), busy=n)) for n in (100, 4, 0))
+    assert few == some == all_busy and len(few) == 8
+    assert v.visits_by_user(views, 1800)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
